@@ -79,10 +79,10 @@ def with_group_row_number(df: DataFrame, group_cols: Sequence[str], order: Seque
                             "_global", partitions)
     starts = keyed.groupBy(*group_cols).agg(
         F.min("_global").alias("_start"), F.count(F.lit(1)).alias("_size")
-    )
-    out = keyed.join(F.broadcast(starts), [keyed[c].eqNullSafe(starts[c]) for c in group_cols])
-    out = out.select(
-        *[keyed[c] for c in df.columns],
+    ).select(*[F.col(c).alias(f"_group_{i}") for i, c in enumerate(group_cols)], "_start", "_size")
+    cond = [F.col(c).eqNullSafe(F.col(f"_group_{i}")) for i, c in enumerate(group_cols)]
+    out = keyed.join(F.broadcast(starts), cond).select(
+        *df.columns,
         (F.col("_global") - F.col("_start") + F.lit(1)).alias(name),
         F.col("_size").alias(size_name or "_size"),
     )
