@@ -155,7 +155,12 @@ def merge_into_star(spark: SparkSession, paths: dict[str, str], new_lines: DataF
     rebuilding it: dimension members not seen before are appended with keys after the
     current maximum, fact rows for the new lines are appended with order keys after the
     current maximum (into their order-year partitions), and new returned order ids are
-    appended to ``returns_path``. Nothing already written is rewritten or deleted."""
+    appended to ``returns_path``. Nothing already written is rewritten or deleted.
+
+    New lines are joined to all current dimension rows, old and new, so their facts
+    equal a full load's. Facts already written stay as they are: when new lines add a
+    second dimension row for an existing lookup key (a customer id under a new name),
+    a full reload would repeat the earlier lines too, the merge does not."""
     current = read_star(spark, paths)
     manager_new = wh.new_members(managers.select("person").distinct(), current["dim_sales_manager"],
                                  ["person"], "sales_manager_key")
