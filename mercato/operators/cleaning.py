@@ -9,10 +9,11 @@ whose number starts with C or c, neither filtered further nor de-duplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import is_cancellation, is_merchandise_text, is_valid_purchase
+from mercato.functions.ranking import with_row_number
 from mercato.sources.tables import INVOICE_CONTENT, SCHEMAS
 
 INVOICE_COLUMNS = [f.name for f in SCHEMAS["invoice_lines"].fields]
@@ -59,6 +60,21 @@ def merchandise_purchase_lines(invoices: DataFrame) -> DataFrame:
 def capped_purchase_sample(invoices: DataFrame, cap: int = 50_000) -> DataFrame:
     """The first ``cap`` valid purchase lines by invoice date and line id, then
     de-duplicated. The cap is the feature: it reproduces a bounded working sample.
-    ``orderBy().limit()`` runs as a per-task top-k merged once."""
-    first = valid_purchases(invoices).orderBy("invoice_date", "line_id").limit(cap)
+
+    A plain ``orderBy().limit(cap)`` would merge up to ``cap`` rows from every task in
+    one task. Instead, valid lines are counted per day (one row per calendar day), the
+    day on which the running count reaches ``cap`` is found, every line before that day
+    is kept (fewer than ``cap`` rows), and only that day's lines are ranked, with the
+    distributed row number, to fill the rest.
+    """
+    valid = valid_purchases(invoices).withColumn("_day", F.to_date("invoice_date"))
+    per_day = valid.groupBy("_day").agg(F.count(F.lit(1)).alias("_lines"))
+    running = per_day.withColumn("_upto", F.sum("_lines").over(
+        Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    cut_day = running.where(F.col("_upto") >= cap).select(F.min("_day")).scalar()
+    before = valid.where(cut_day.isNull() | (F.col("_day") < cut_day))
+    room = F.lit(cap) - before.select(F.count(F.lit(1))).scalar()
+    on_cut = with_row_number(valid.where(F.col("_day") == cut_day),
+                             [F.col("invoice_date").asc(), F.col("line_id").asc()], "_rank")
+    first = before.unionByName(on_cut.where(F.col("_rank") <= room).drop("_rank")).drop("_day")
     return drop_repeated_lines(first)

@@ -55,15 +55,13 @@ def product_groups(merch: DataFrame, top: int = 3) -> DataFrame:
         "product_group", F.when(F.col("revenue") >= threshold, TOP_PRODUCTS).otherwise(OTHER_PRODUCTS))
 
 
-def top_descriptions(merch: DataFrame, top: int = 3) -> DataFrame:
-    """Only the 'Top Products' descriptions: a handful of rows that a join can take to
-    every customer (Spark broadcasts it at run time once its size is known)."""
-    return product_groups(merch, top).where(F.col("product_group") == TOP_PRODUCTS).select(
+def with_product_group(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entry products labelled with their group. Only the 'Top Products' descriptions
+    (a handful of rows) are joined to the customers, so the join never shuffles
+    customers by a popular description."""
+    top = groups.where(F.col("product_group") == TOP_PRODUCTS).select(
         F.col("description").alias("entry_product"), F.lit(True).alias("_top"))
-
-
-def _with_group(entries: DataFrame, merch: DataFrame, top: int) -> DataFrame:
-    return entries.join(top_descriptions(merch, top), "entry_product", "left").withColumn(
+    return entries.join(top, "entry_product", "left").withColumn(
         "product_group", F.when(F.col("_top"), TOP_PRODUCTS).otherwise(OTHER_PRODUCTS)).drop("_top")
 
 
@@ -72,7 +70,8 @@ def cancelling_customers(invoices: DataFrame) -> DataFrame:
     return invoices.where(is_cancellation() & F.col("customer_id").isNotNull()).select("customer_id").distinct()
 
 
-def customer_base(merch: DataFrame, invoices: DataFrame, top: int = 3, fanout: bool = False) -> DataFrame:
+def customer_base(merch: DataFrame, invoices: DataFrame, top: int = 3, fanout: bool = False,
+                  entries: DataFrame | None = None, groups: DataFrame | None = None) -> DataFrame:
     """One row per merchandise customer: entry product and group, merchandise revenue,
     distinct merchandise invoices, last purchase date and cancelled revenue (Σ −revenue
     of every cancellation line with their id, 0 if none).
@@ -82,8 +81,10 @@ def customer_base(merch: DataFrame, invoices: DataFrame, top: int = 3, fanout: b
     cancellations on customer alone, which multiplies revenue by the customer's
     cancellation line count (at least one) and cancelled revenue by their purchase line
     count; the multiplication is applied to the per-customer sums, with no pairing of
-    lines.
+    lines. ``entries`` and ``groups`` may be passed when already computed.
     """
+    entries = entries if entries is not None else entry_products(merch)
+    groups = groups if groups is not None else product_groups(merch, top)
     per = merch.groupBy("customer_id").agg(
         F.sum(revenue()).cast(MONEY).alias("total_revenue"),
         F.count_distinct("invoice_no").alias("purchase_frequency"),
@@ -93,7 +94,7 @@ def customer_base(merch: DataFrame, invoices: DataFrame, top: int = 3, fanout: b
     cancels = invoices.where(is_cancellation() & F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.sum(-revenue()).alias("_cancelled"), F.count(F.lit(1)).alias("_cancel_lines"))
     joined = (
-        _with_group(entry_products(merch).drop("first_order_date"), merch, top)
+        with_product_group(entries.select("customer_id", "entry_product"), groups)
         .join(per, "customer_id")
         .join(cancels, "customer_id", "left")
     )
@@ -130,14 +131,20 @@ def next_month_retention(merch_lines: DataFrame) -> DataFrame:
         first.customer_id, "first_month", F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("retained"))
 
 
-def customer_behavior(merch: DataFrame, merch_lines: DataFrame, invoices: DataFrame, top: int = 3) -> DataFrame:
+def customer_behavior(merch: DataFrame, merch_lines: DataFrame, invoices: DataFrame, top: int = 3,
+                      entries: DataFrame | None = None, groups: DataFrame | None = None,
+                      retention: DataFrame | None = None) -> DataFrame:
     """Per merchandise customer: first month, entry-product group, retention flag and
-    ``cancelled_customers`` = 1 when any line with their id is a cancellation."""
-    groups = _with_group(entry_products(merch).select("customer_id", "entry_product"), merch, top)
+    ``cancelled_customers`` = 1 when any line with their id is a cancellation.
+    ``entries``, ``groups`` and ``retention`` may be passed when already computed."""
+    entries = entries if entries is not None else entry_products(merch)
+    groups = groups if groups is not None else product_groups(merch, top)
+    retention = retention if retention is not None else next_month_retention(merch_lines)
+    labelled = with_product_group(entries.select("customer_id", "entry_product"), groups)
     flags = cancelling_customers(invoices).withColumn("_cancel", F.lit(1))
     return (
-        next_month_retention(merch_lines)
-        .join(groups.select("customer_id", "product_group"), "customer_id", "left")
+        retention
+        .join(labelled.select("customer_id", "product_group"), "customer_id", "left")
         .join(flags, "customer_id", "left")
         .select("customer_id", "first_month", "product_group", "retained",
                 F.coalesce("_cancel", F.lit(0)).cast("int").alias("cancelled_customers"))

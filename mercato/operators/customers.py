@@ -143,10 +143,9 @@ def rfm_scores(purchases: DataFrame, scoring: str = "descending") -> DataFrame:
     if scoring not in ("descending", "conventional"):
         raise ValueError("scoring must be 'descending' or 'conventional'")
     act = customer_activity(purchases)
-    latest = purchases.select(F.to_date(F.max("invoice_date"))).scalar()
+    latest = act.select(F.to_date(F.max("last_purchase"))).scalar()
     metrics = act.withColumn(
         "recency_days", F.datediff(F.date_add(latest, 1), F.to_date("last_purchase")).cast("int"))
-    n = act.select(F.count(F.lit(1))).scalar()
     up = scoring == "conventional"
     cid = F.col("customer_id").asc()
     orders = {
@@ -154,9 +153,11 @@ def rfm_scores(purchases: DataFrame, scoring: str = "descending") -> DataFrame:
         "f": [F.col("frequency").asc() if up else F.col("frequency").desc(), cid],
         "m": [F.col("monetary").asc() if up else F.col("monetary").desc(), cid],
     }
-    scored = metrics
+    scored, n = metrics, None
     for tile, order in orders.items():
         scored = with_row_number(scored, order, f"_{tile}_rank")
+        if n is None:
+            n = scored.select(F.count(F.lit(1))).scalar()
         scored = scored.withColumn(tile, ntile(f"_{tile}_rank", n, 5)).drop(f"_{tile}_rank")
     return scored.select(
         "customer_id", "last_purchase", "frequency", "monetary", "recency_days", "r", "f", "m",

@@ -112,23 +112,26 @@ CUSTOMER_BEHAVIOR_SQL = f"WITH {_ENTRY_CTE} SELECT * FROM behavior"
 
 
 def entry_product_cohort_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the entry-product, product-group, customer-base, retention and behaviour
-    tables, write each, then summarize the written behaviour table into the final
-    cohort table; returns the final table as written."""
-    invoices, merch, merch_lines = _inputs(spark, data_dir)
+    """Stage the merchandise lines once, then build and write the entry-product,
+    product-group, retention, customer-base and behaviour tables, each step reading the
+    tables already written, and summarize behaviour into the final cohort table.
+    Repeats do not change a customer's months, so retention reads the staged lines.
+    Returns the final table as written."""
+    invoices = read_table(spark, data_dir, "invoice_lines")
     folder = fresh_folder(spark, "entry_product_cohort_run")
-    steps = {
-        "entry_products": cohorts.entry_products(merch),
-        "product_groups": cohorts.product_groups(merch),
-        "customer_base": cohorts.customer_base(merch, invoices),
-        "next_month_retention": cohorts.next_month_retention(merch_lines),
-        "customer_behavior": cohorts.customer_behavior(merch, merch_lines, invoices),
-    }
-    for name, df in steps.items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
-    behavior = spark.read.parquet(f"{folder}/customer_behavior")
-    cohorts.entry_product_cohorts(behavior).write.parquet(f"{folder}/entry_product_cohorts")
-    return spark.read.parquet(f"{folder}/entry_product_cohorts")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    merch = write("merchandise_lines", cleaning.merchandise_lines(invoices))
+    entries = write("entry_products", cohorts.entry_products(merch))
+    groups = write("product_groups", cohorts.product_groups(merch))
+    retention = write("next_month_retention", cohorts.next_month_retention(merch))
+    write("customer_base", cohorts.customer_base(merch, invoices, entries=entries, groups=groups))
+    behavior = write("customer_behavior", cohorts.customer_behavior(
+        merch, merch, invoices, entries=entries, groups=groups, retention=retention))
+    return write("entry_product_cohorts", cohorts.entry_product_cohorts(behavior))
 
 
 ENTRY_PRODUCT_COHORT_RUN_SQL = f"""

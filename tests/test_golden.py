@@ -167,3 +167,12 @@ def test_load_drops_and_multiplies(spark):
     assert sorted(r.order_id for r in fact.collect()) == ["O3", "O3", "O4", "O4"]
     audit = {r.row_id: r.status for r in warehouse.star_integrity(lines, mgr).collect()}
     assert audit == {1: "dropped", 2: "dropped", 3: "multiplied", 4: "multiplied"}
+
+
+def test_capped_sample_takes_the_first_lines_in_time(spark):
+    inv = fx.invoices(spark)
+    # Purchases ordered by time and line id: 1, 2, 3, 5, 6, 12, 8, 4, 7; line 2 repeats line 1.
+    for cap, expected in [(1, [1]), (2, [1]), (3, [1, 3]), (5, [1, 3, 5, 6]), (6, [1, 3, 5, 6, 12]),
+                          (100, [1, 3, 4, 5, 6, 7, 8, 12])]:
+        got = sorted(r.line_id for r in cleaning.capped_purchase_sample(inv, cap).collect())
+        assert got == expected, cap
