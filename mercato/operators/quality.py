@@ -150,11 +150,35 @@ def _order_rules() -> list[tuple[str, F.Column]]:
     ]
 
 
+def rule_counts(df: DataFrame, rules: list[tuple[str, F.Column]]) -> DataFrame:
+    """(metric, value) rows: the number of rows meeting each rule, from one aggregate.
+    A null never meets a comparison rule."""
+    wide = df.agg(*[F.count_if(F.coalesce(rule, F.lit(False))).alias(name) for name, rule in rules])
+    return wide.unpivot([], [name for name, _ in rules], "metric", "value")
+
+
 def order_rule_counts(lines: DataFrame) -> DataFrame:
     """(metric, value) rows counting lines that break each business rule; one scan."""
-    rules = _order_rules()
-    wide = lines.agg(*[F.count_if(rule).alias(name) for name, rule in rules])
-    return wide.unpivot([], [name for name, _ in rules], "metric", "value")
+    return rule_counts(lines, _order_rules())
+
+
+def _pick(names: tuple[str, ...]) -> list[tuple[str, F.Column]]:
+    return [(n, r) for n, r in _order_rules() if n in names]
+
+
+def sales_sanity(lines: DataFrame) -> DataFrame:
+    """Total lines, zero-sales and negative-sales lines."""
+    return rule_counts(lines, _pick(("TOTAL TRANSACTIONS", "ZERO SALES TRANSACTION", "NEGATIVE SALES TRANSACTION")))
+
+
+def quantity_sanity(df: DataFrame) -> DataFrame:
+    """Total rows and rows with negative quantity (order lines or invoice lines)."""
+    return rule_counts(df, _pick(("TOTAL TRANSACTIONS", "NEGATIVE QUANTITY")))
+
+
+def discount_sanity(lines: DataFrame) -> DataFrame:
+    """Total lines and lines with a discount above 100% or below 0."""
+    return rule_counts(lines, _pick(("TOTAL TRANSACTIONS", "INVALID DISCOUNT (> 100%)", "INVALID DISCOUNT (< 0)")))
 
 
 MEASURES = ("sales", "profit")

@@ -155,6 +155,43 @@ def star_integrity(lines: DataFrame, managers: DataFrame) -> DataFrame:
         "row_id", "fact_rows", F.when(F.col("fact_rows") == 0, "dropped").otherwise("multiplied").alias("status"))
 
 
+STAR_KEYS = {"dim_sales_manager": "sales_manager_key", "dim_location": "location_key",
+             "dim_product": "product_key", "dim_customer": "customer_key", "fact_orders": "order_key"}
+FOREIGN_KEYS = [("fact_orders", "location_key", "dim_location"), ("fact_orders", "product_key", "dim_product"),
+                ("fact_orders", "customer_key", "dim_customer"),
+                ("dim_location", "sales_manager_key", "dim_sales_manager")]
+
+
+def star_key_audit(star: dict[str, DataFrame]) -> DataFrame:
+    """The key constraints of the star as counts: (table, check, violations) for
+    repeated or null primary keys and for foreign keys that resolve to no row."""
+    parts = []
+    for table, key in STAR_KEYS.items():
+        df = star[table]
+        repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(
+            (F.col("_n") > 1) | F.col(key).isNull()).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
+        parts.append(repeated.select(F.lit(table).alias("table"), F.lit(f"duplicate_{key}").alias("check"),
+                                     "violations"))
+    for table, key, parent in FOREIGN_KEYS:
+        orphans = star[table].join(star[parent].select(key), key, "left_anti").agg(
+            F.count(F.lit(1)).alias("violations"))
+        parts.append(orphans.select(F.lit(table).alias("table"), F.lit(f"orphan_{key}").alias("check"),
+                                    "violations"))
+    out = reduce(DataFrame.unionByName, parts)
+    return out.select("table", "check", F.col("violations").cast("bigint").alias("violations"))
+
+
+def star_lines(star: dict[str, DataFrame]) -> DataFrame:
+    """The fact joined back to its dimensions as one wide order-line frame, so the sales
+    reports can run on a stored star. The dimensions are small next to the fact, and
+    each fact key matches one row."""
+    fact = star["fact_orders"]
+    loc = star["dim_location"].select("location_key", *LOCATION)
+    prod = star["dim_product"]
+    cust = star["dim_customer"]
+    return fact.join(loc, "location_key").join(prod, "product_key").join(cust, "customer_key")
+
+
 def new_members(candidates: DataFrame, existing: DataFrame, natural: list[str], key: str) -> DataFrame:
     """Candidate rows (distinct in ``natural``) whose natural tuple is not yet in the
     dimension (nulls equal), keyed after the dimension's largest key."""

@@ -91,6 +91,28 @@ def customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_BASE_SQL = f"WITH {_ENTRY_CTE} SELECT * FROM base"
 
 
+def customer_base_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer base with the figures of a line-level join of purchases to
+    cancellations on customer alone (revenue times cancellation lines, cancelled revenue
+    times purchase lines), computed from per-customer sums."""
+    invoices, merch, _ = _inputs(spark, data_dir)
+    return cohorts.customer_base(merch, invoices, fanout=True)
+
+
+CUSTOMER_BASE_FANOUT_SQL = f"""
+WITH {_ENTRY_CTE},
+canc AS (SELECT * FROM invoice_lines WHERE {sq.CANCELLATION} AND customer_id IS NOT NULL),
+fan AS (
+  SELECT m.customer_id, sum(m.unit_price * m.quantity) AS total_revenue,
+         coalesce(sum(-(c.unit_price * c.quantity)), 0) AS cancelled_revenue
+  FROM merch m LEFT JOIN canc c ON m.customer_id = c.customer_id GROUP BY 1
+)
+SELECT b.customer_id, b.entry_product, b.product_group, CAST(f.total_revenue AS DECIMAL(38,2)) AS total_revenue,
+       b.purchase_frequency, b.last_purchase_date, CAST(f.cancelled_revenue AS DECIMAL(38,2)) AS cancelled_revenue
+FROM base b JOIN fan f USING (customer_id)
+"""
+
+
 def next_month_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, merch_lines = _inputs(spark, data_dir)
     return cohorts.next_month_retention(merch_lines)

@@ -52,3 +52,10 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(query(spark, data_dir), duck_connection(data_dir), sql)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_fanout_equals_line_level_join(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(cohorts.customer_base_fanout(spark, data_dir), duck_connection(data_dir),
+                cohorts.CUSTOMER_BASE_FANOUT_SQL)

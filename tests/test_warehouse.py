@@ -34,3 +34,35 @@ def test_rerun_replaces_views_and_keys_resolve(spark, sf_small):
         table = spark.table(dim)
         assert table.count() == table.select(key).distinct().count()
         assert fact.join(table, key, "left_anti").count() == 0
+
+
+def test_stored_star_has_no_key_violations(spark, odd_dir):
+    from mercato.operators import warehouse as wh
+    from mercato.plans.warehouse import read_star, write_star
+    from mercato.sources.storage import fresh_folder
+    from mercato.sources.tables import read_table
+    lines, managers = read_table(spark, odd_dir, "order_lines"), read_table(spark, odd_dir, "region_managers")
+    star = read_star(spark, write_star(spark, lines, managers, fresh_folder(spark, "key_audit_test")))
+    assert {r.check: r.violations for r in wh.star_key_audit(star).collect()} == {
+        **{f"duplicate_{k}": 0 for k in wh.STAR_KEYS.values()},
+        **{f"orphan_{k}": 0 for _, k, _ in wh.FOREIGN_KEYS},
+    }
+
+
+def test_reports_agree_from_star_and_from_lines(spark, sf_small):
+    """On lines the load neither drops nor multiplies, the star route and the direct
+    route give the same reports."""
+    from mercato.operators import sales as ops
+    from mercato.operators import warehouse as wh
+    from mercato.plans.warehouse import read_star, write_star
+    from mercato.sources.storage import fresh_folder
+    from mercato.sources.tables import read_table
+    lines, managers = read_table(spark, sf_small, "order_lines"), read_table(spark, sf_small, "region_managers")
+    returns = read_table(spark, sf_small, "order_returns")
+    clean = lines.join(wh.star_integrity(lines, managers), "row_id", "left_anti")
+    star = read_star(spark, write_star(spark, clean, managers, fresh_folder(spark, "route_test")))
+    wide = wh.star_lines(star)
+    for report in (ops.kpi_summary, ops.best_ship_mode, ops.yoy_growth, ops.net_breakdown):
+        a = sorted(map(str, report(clean, returns).collect()))
+        b = sorted(map(str, report(wide, returns).collect()))
+        assert a == b, report.__name__
