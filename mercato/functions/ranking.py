@@ -8,8 +8,9 @@ helpers here number rows in a total order across the cluster instead:
 2. tag each row with ``monotonically_increasing_id`` (partition index in the upper bits,
    position in the partition in the lower ones) and checkpoint to the shared checkpoint
    folder, because range bounds are sampled and could differ between two evaluations;
-3. count rows per partition, turn the counts into offsets with a window over at most
-   ``partitions`` rows, broadcast that small table and add the offset to each position.
+3. count rows (or sum a weight) per partition, turn the totals into offsets with a
+   window over at most ``partitions`` rows, broadcast that small table and add the
+   offset to each position (or to the running total within the partition).
 
 The broadcast side has one row per range partition, so its size is bounded by the
 partition count and not by the data.
@@ -34,10 +35,9 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
     return max(int(conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
-                    partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..n following ``order``, which must be a total order (end it with
-    a unique key) so that the numbering is repeatable."""
+def _range_tagged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``, tagged with their partition and
+    position, frozen in the checkpoint folder."""
     work_root(df.sparkSession)
     n = _partition_count(df, partitions)
     tagged = (
@@ -46,20 +46,27 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
         .withColumn("_position", F.monotonically_increasing_id())
     )
     frozen = tagged.checkpoint(eager=True)
-    frozen = frozen.withColumn("_range", F.shiftright("_position", _POSITION_BITS))
-    offsets = (
-        frozen.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_rows").over(
-                    Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("_range", "_offset")
+    return frozen.withColumn("_range", F.shiftright("_position", _POSITION_BITS))
+
+
+def _offsets(frozen: DataFrame, amount: Column, name: str) -> DataFrame:
+    """Per range partition, the total of ``amount`` over all earlier partitions: a
+    window over one row per partition."""
+    return (
+        frozen.groupBy("_range").agg(F.sum(amount).alias("_part"))
+        .withColumn(name, F.coalesce(
+            F.sum("_part").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)))
+        .select("_range", name)
     )
+
+
+def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
+                    partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1..n following ``order``, which must be a total order (end it with
+    a unique key) so that the numbering is repeatable."""
+    frozen = _range_tagged(df, order, partitions)
+    offsets = _offsets(frozen, F.lit(1), "_offset")
     local = F.col("_position").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     return (
         frozen.join(F.broadcast(offsets), "_range")
@@ -68,6 +75,24 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
     )
 
 
+def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name: str = "running_total",
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = the sum of ``weight`` over all rows up to and including this one in
+    the total order ``order``. Within a range partition the sum is a window over that
+    partition alone (balanced by the range split); across partitions the broadcast
+    offsets carry it on."""
+    frozen = _range_tagged(df, order, partitions)
+    offsets = _offsets(frozen, F.col(weight), "_offset")
+    local = F.sum(weight).over(
+        Window.partitionBy("_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        frozen.withColumn("_local", local)
+        .join(F.broadcast(offsets), "_range")
+        .withColumn(name, F.col("_offset") + F.col("_local"))
+        .drop("_range", "_offset", "_position", "_local")
+    )
+
+
 def with_group_row_number(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                           name: str = "row_number", size_name: str | None = None,
                           partitions: int | None = None) -> DataFrame:
@@ -107,24 +132,37 @@ def exact_quantiles(df: DataFrame, group_col: str, value_col: str, tie_col: str,
     """Exact quantiles per group by linear interpolation between order statistics
     (position p·(n−1) counted from 0), as doubles; nulls are ignored.
 
-    Ranks with :func:`with_group_row_number`, so no task holds a whole group; only the
-    two order statistics around each position are kept. For a small set of groups.
+    Values are first counted per (group, value), so only distinct values are ranked:
+    a running total of the counts over (group, value) gives each distinct value the
+    range of order statistics it covers, and only the values covering the positions
+    around each p are kept. No task holds a whole group. For a small set of groups.
+    ``tie_col`` is not needed for exactness and is kept for call compatibility.
     """
-    values = df.where(F.col(value_col).isNotNull()).select(
-        F.col(group_col), F.col(value_col).cast("double").alias("_v"), F.col(tie_col)
+    counts = (
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(F.col(group_col).alias(group_col), F.col(value_col).cast("double").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_w"))
     )
-    ranked = with_group_row_number(values, [group_col], [F.col("_v").asc(), F.col(tie_col).asc()],
-                                   "_rank", "_n")
+    ranked = with_running_total(counts, [F.col(group_col).asc_nulls_first(), F.col("_v").asc()], "_w", "_upto")
+    groups = ranked.groupBy(F.col(group_col).alias("_g")).agg(
+        F.min(F.col("_upto") - F.col("_w")).alias("_start"), F.sum("_w").alias("_n"))
+    located = ranked.join(F.broadcast(groups), F.col(group_col).eqNullSafe(F.col("_g"))).select(
+        group_col, "_v", (F.col("_upto") - F.col("_w") - F.col("_start")).alias("_first"),
+        (F.col("_upto") - F.col("_start")).alias("_end"), "_n")
+
+    def covers(k: Column) -> Column:
+        return (F.col("_first") <= k) & (k < F.col("_end"))
+
     pos = {p: (F.col("_n") - 1) * F.lit(p) for p in probabilities}
     wanted = None
     for p in probabilities:
-        near = (F.col("_rank") - 1 == F.floor(pos[p])) | (F.col("_rank") - 1 == F.ceil(pos[p]))
+        near = covers(F.floor(pos[p])) | covers(F.ceil(pos[p]))
         wanted = near if wanted is None else wanted | near
-    picked = ranked.where(wanted)
+    picked = located.where(wanted)
     aggs = []
     for p in probabilities:
-        lo_v = F.max(F.when(F.col("_rank") - 1 == F.floor(pos[p]), F.col("_v")))
-        hi_v = F.max(F.when(F.col("_rank") - 1 == F.ceil(pos[p]), F.col("_v")))
+        lo_v = F.max(F.when(covers(F.floor(pos[p])), F.col("_v")))
+        hi_v = F.max(F.when(covers(F.ceil(pos[p])), F.col("_v")))
         frac = F.max(pos[p] - F.floor(pos[p]))
         aggs.append((lo_v + frac * (hi_v - lo_v)).alias(f"{prefix}{int(round(p * 100))}"))
     return picked.groupBy(group_col).agg(*aggs)

@@ -56,3 +56,30 @@ def test_rfm_does_not_depend_on_partitioning(spark, sf_small):
     a = customers.rfm_scores(cleaning.purchases(invoices.repartition(1)))
     b = customers.rfm_scores(cleaning.purchases(invoices.repartition(7, "stock_code")))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.integers(min_value=-3, max_value=3), min_size=1, max_size=50),
+       partitions=st.integers(min_value=1, max_value=5))
+def test_running_total_equals_window(spark, values, partitions):
+    from mercato.functions.ranking import with_running_total
+    df = spark.createDataFrame([(i, v, abs(v) + 1) for i, v in enumerate(values)], "id int, v int, w int")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    ours = with_running_total(df, order, "w", "run", partitions=partitions)
+    builtin = df.select("id", F.sum("w").over(Window.orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)).alias("run"))
+    assert sorted(tuple(r) for r in ours.select("id", "run").collect()) == sorted(tuple(r) for r in builtin.collect())
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=6)), min_size=1, max_size=40))
+def test_exact_quantiles_equal_percentile(spark, values):
+    from mercato.functions.ranking import exact_quantiles
+    df = spark.createDataFrame([("g", i, v) for i, v in enumerate(values)], "g string, id int, v int")
+    ours = exact_quantiles(df, "g", "v", "id", [0.25, 0.5, 0.75]).collect()
+    exact = df.groupBy("g").agg(F.percentile(F.col("v").cast("double"), [0.25, 0.5, 0.75]).alias("p")).collect()
+    if all(v is None for v in values):
+        assert ours == []
+        return
+    for got, want in zip((ours[0].q25, ours[0].q50, ours[0].q75), exact[0].p):
+        assert abs(got - want) < 1e-9
