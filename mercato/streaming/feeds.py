@@ -65,13 +65,13 @@ class UpsertLog:
         self.path = path
 
     def _written(self, spark: SparkSession, batch_id: int) -> bool:
-        try:
-            done = spark.read.parquet(self.path).where(F.col(BATCH) == batch_id).limit(1).count()
-        except Exception as err:  # no batch has been written yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return False
-            raise
-        return done > 0
+        """Whether this batch's partition already exists. Spark's default output
+        committer moves a job's files into place only when the job commits, so an
+        existing partition is a committed batch."""
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{BATCH}={batch_id}")
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(folder)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self._written(batch.sparkSession, batch_id):

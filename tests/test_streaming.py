@@ -107,3 +107,15 @@ def test_whole_table_entry_points(spark, sf_small):
     con = duck_connection(sf_small)
     assert_same(merchant_feed.merchant_fee_stream(spark, sf_small), con, merchant_feed.MERCHANT_FEE_STREAM_SQL)
     assert_same(merchant_plans.top_merchants(spark, sf_small), con, merchant_plans.TOP_MERCHANTS_SQL)
+
+
+def test_replayed_batch_is_written_once(spark):
+    from mercato.streaming.feeds import UpsertLog, latest_rows
+    path = tempfile.mkdtemp(prefix="mercato-upsert-") + "/log"
+    sink = UpsertLog(path)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    sink(first, 0)
+    sink(first, 0)
+    sink(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
+    assert spark.read.parquet(path).count() == 3
+    assert sorted(tuple(r) for r in latest_rows(spark, path, ["k"]).collect()) == [("a", 5), ("b", 2)]
