@@ -86,16 +86,20 @@ def dimension_distribution(lines: DataFrame) -> DataFrame:
     ])
 
 
+def date_range(df: DataFrame, col: str, first: str, last: str, label: str | None = None) -> DataFrame:
+    """The earliest and latest ``col``: one row with columns ``first`` and ``last``, or,
+    with ``label``, two rows (label, col) labelled ``first`` and ``last``."""
+    bounds = df.agg(F.min(col).alias(first), F.max(col).alias(last))
+    return bounds.unpivot([], [first, last], label, col) if label else bounds
+
+
 def order_date_range(lines: DataFrame) -> DataFrame:
     """Two labelled rows: the first and the last order date."""
-    bounds = lines.agg(F.min("order_date").alias("FIRST_ORDER_DATE"),
-                       F.max("order_date").alias("LAST_ORDER_DATE"))
-    return bounds.unpivot([], ["FIRST_ORDER_DATE", "LAST_ORDER_DATE"], "label", "order_date")
+    return date_range(lines, "order_date", "FIRST_ORDER_DATE", "LAST_ORDER_DATE", label="label")
 
 
 def invoice_date_range(invoices: DataFrame) -> DataFrame:
-    return invoices.agg(F.min("invoice_date").alias("first_invoice_date"),
-                        F.max("invoice_date").alias("last_invoice_date"))
+    return date_range(invoices, "invoice_date", "first_invoice_date", "last_invoice_date")
 
 
 def years_covered(lines: DataFrame) -> DataFrame:

@@ -85,23 +85,30 @@ def product_name_conflicts(lines: DataFrame) -> DataFrame:
                                 "count_of_products", require_lhs=False)
 
 
+def missing_key_rows(df: DataFrame, key: str, line_key: str, source: str) -> DataFrame:
+    """(source, line_key) of the rows whose ``key`` is null; empty text is not null."""
+    return df.where(F.col(key).isNull()).select(F.lit(source).alias("source"), F.col(line_key).alias("line_key"))
+
+
 def missing_customer_rows(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Order lines and invoice lines with no customer id, tagged by source."""
-    orders = lines.where(F.col("customer_id").isNull()).select(
-        F.lit("order_lines").alias("source"), F.col("row_id").alias("line_key"))
-    inv = invoices.where(F.col("customer_id").isNull()).select(
-        F.lit("invoice_lines").alias("source"), F.col("line_id").alias("line_key"))
-    return orders.unionByName(inv)
+    return missing_key_rows(lines, "customer_id", "row_id", "order_lines").unionByName(
+        missing_key_rows(invoices, "customer_id", "line_id", "invoice_lines"))
 
 
 def ship_before_order_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("ship_date") < F.col("order_date")).select("row_id", "order_date", "ship_date")
 
 
+def padded_text_rows(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Rows whose text in ``col`` begins or ends with a space (U+0020); other white
+    space does not count."""
+    text = F.col(col)
+    return df.where(text.startswith(" ") | text.endswith(" ")).select(key, col)
+
+
 def padded_customer_names(lines: DataFrame) -> DataFrame:
-    """Lines whose customer name begins or ends with a space (U+0020)."""
-    name = F.col("customer_name")
-    return lines.where(name.startswith(" ") | name.endswith(" ")).select("row_id", "customer_name")
+    return padded_text_rows(lines, "row_id", "customer_name")
 
 
 DOMAIN_COLUMNS = ("region", "ship_mode", "segment", "category", "sub_category", "state", "city")
@@ -126,16 +133,29 @@ def incomplete_id_name_rows(lines: DataFrame) -> DataFrame:
     return lines.select("row_id", F.explode(F.filter(kinds, lambda k: k.isNotNull())).alias("kind"))
 
 
+def _parent_keys(parent: DataFrame, key: str) -> DataFrame:
+    return parent.select(key).where(F.col(key).isNotNull()).distinct()
+
+
+def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Child rows whose ``key`` equals no parent key (an anti join; a null key is an
+    orphan). Parent keys are made distinct first, so the join side is one row per key."""
+    return child.join(_parent_keys(parent, key), key, "left_anti")
+
+
+def matched_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Distinct child keys that equal some parent key (a semi join)."""
+    return child.select(key).distinct().join(_parent_keys(parent, key), key, "left_semi")
+
+
 def orphan_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:
     """Return notices whose order id matches no order line (repeats repeat)."""
-    ids = lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    return returns.join(ids, "order_id", "left_anti").select("returned", "order_id")
+    return orphan_rows(returns, lines, "order_id").select("returned", "order_id")
 
 
 def matched_return_ids(returns: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct returned order ids that match at least one order line."""
-    ids = lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    return returns.select("order_id").distinct().join(ids, "order_id", "left_semi")
+    return matched_keys(returns, lines, "order_id")
 
 
 def _order_rules() -> list[tuple[str, F.Column]]:
