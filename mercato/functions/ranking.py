@@ -29,10 +29,27 @@ _POSITION_BITS = 33
 
 
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
+    """Range partitions for ``df``: enough for the optimizer's size estimate at Spark's
+    advisory partition size, at most ``spark.sql.shuffle.partitions``. The estimate is an
+    upper bound for aggregated inputs, so partitions err on the small side."""
     if partitions:
         return partitions
     conf = df.sparkSession.conf
-    return max(int(conf.get("spark.sql.shuffle.partitions")), 1)
+    ceiling = max(int(conf.get("spark.sql.shuffle.partitions")), 1)
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        target = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    except Exception:  # estimates unavailable (for example on a remote session)
+        return ceiling
+    return max(1, min(ceiling, -(-size // max(target, 1))))
+
+
+def _bytes(text: str) -> int:
+    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    t = text.strip().lower().rstrip("b") or "0"
+    if t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(t)
 
 
 def _range_tagged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
