@@ -36,9 +36,9 @@ def pareto_point(purchases: DataFrame, at: float = 20.0) -> DataFrame:
     pct(rank, n) reaches ``at`` percent, with its revenue share, the cumulative share of
     ranks 1..i and the rank share."""
     per = customer_revenue(purchases)
-    n = per.select(F.count(F.lit(1))).scalar()
-    total = per.select(F.sum("revenue")).scalar()
     ranked = with_row_number(per, [F.col("revenue").desc(), F.col("customer_id").asc()], "rank")
+    n = ranked.select(F.count(F.lit(1))).scalar()
+    total = ranked.select(F.sum("revenue")).scalar()
     point = ranked.where(pct("rank", n) >= F.lit(at)).orderBy("rank").limit(1)
     cutoff = point.select("rank").scalar()
     cumulative = ranked.where(F.col("rank") <= cutoff).select(F.sum("revenue")).scalar()
@@ -142,22 +142,23 @@ def rfm_scores(purchases: DataFrame, scoring: str = "descending") -> DataFrame:
     """
     if scoring not in ("descending", "conventional"):
         raise ValueError("scoring must be 'descending' or 'conventional'")
-    act = customer_activity(purchases)
-    latest = act.select(F.to_date(F.max("last_purchase"))).scalar()
-    metrics = act.withColumn(
-        "recency_days", F.datediff(F.date_add(latest, 1), F.to_date("last_purchase")).cast("int"))
+    act = customer_activity(purchases).withColumn("_last_day", F.to_date("last_purchase"))
     up = scoring == "conventional"
     cid = F.col("customer_id").asc()
+    # Recency descending is the last purchase day ascending, so r needs no scalar first.
     orders = {
-        "r": [F.col("recency_days").desc(), cid],
+        "r": [F.col("_last_day").asc(), cid],
         "f": [F.col("frequency").asc() if up else F.col("frequency").desc(), cid],
         "m": [F.col("monetary").asc() if up else F.col("monetary").desc(), cid],
     }
-    scored, n = metrics, None
+    scored, n = act, None
     for tile, order in orders.items():
         scored = with_row_number(scored, order, f"_{tile}_rank")
         if n is None:
             n = scored.select(F.count(F.lit(1))).scalar()
+            latest = scored.select(F.max("_last_day")).scalar()
+            scored = scored.withColumn(
+                "recency_days", F.datediff(F.date_add(latest, 1), F.col("_last_day")).cast("int"))
         scored = scored.withColumn(tile, ntile(f"_{tile}_rank", n, 5)).drop(f"_{tile}_rank")
     return scored.select(
         "customer_id", "last_purchase", "frequency", "monetary", "recency_days", "r", "f", "m",
