@@ -1,4 +1,4 @@
-"""SQL text for the reference queries that state each report's result in DuckDB.
+"""SQL text for the DuckDB statements that state each report's result independently.
 
 The reports compute percentages and means in exact integer arithmetic; these helpers
 write the same arithmetic as DuckDB SQL (``HUGEINT`` and ``//``), because DuckDB turns

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL and with expected rows."""
+"""Comparison of Spark results with DuckDB statements of the same reports and with expected rows."""
 
 from __future__ import annotations
 
