@@ -220,3 +220,29 @@ def customer_360(scores: DataFrame, behavior: DataFrame, cancelled_value: DataFr
                 "cancelled_customers",
                 F.coalesce("cancelled_value", F.lit(0).cast(MONEY)).cast(MONEY).alias("cancelled_value"))
     )
+
+
+def entry_product_retention_matrix(merch: DataFrame, merch_lines: DataFrame, top: int = 3,
+                                   entries: DataFrame | None = None,
+                                   groups: DataFrame | None = None) -> DataFrame:
+    """The cohort retention matrix split by entry-product group: per (group, acquisition
+    month, month offset) the active customers, the size of that group's cohort and the
+    retention rate. Each customer's group is joined once per customer, so every side of
+    every join holds at most one row per customer and month."""
+    entries = entries if entries is not None else entry_products(merch)
+    groups = groups if groups is not None else product_groups(merch, top)
+    labelled = with_product_group(entries.select("customer_id", "entry_product"), groups).select(
+        "customer_id", "product_group")
+    months = customer_months(merch_lines)
+    cohort = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month")).join(labelled, "customer_id")
+    active = months.join(cohort, "customer_id").withColumn(
+        "month_offset",
+        ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")).cast("int"),
+    )
+    cells = active.groupBy("product_group", "cohort_month", "month_offset").agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    sizes = cohort.groupBy("product_group", "cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return cells.join(sizes, ["product_group", "cohort_month"]).select(
+        "product_group", "cohort_month", "month_offset", "active_customers", "cohort_size",
+        pct("active_customers", "cohort_size").alias("retention_rate"),
+    )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.expressions import (MONEY, is_cancellation, is_merchandise_text, pct,
+from mercato.functions.expressions import (MONEY, is_cancellation, is_merchandise_text, pct, ratio,
                                            revenue)
 from mercato.functions.ranking import exact_quantiles, ntile, with_row_number
 
@@ -267,3 +267,23 @@ def customer_cancelled_value(invoices: DataFrame) -> DataFrame:
         .groupBy("customer_id").agg(F.sum(-revenue()).cast(MONEY).alias("cancelled_value"))
     )
 
+
+
+def segment_cancellation_rate(scores: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per RFM segment: customers, customers with any cancellation line (any date or
+    description), their share, the cancelled value of all their cancellation lines and
+    that value per segment customer. Cancellations are summed per customer before the
+    join to the scored customers."""
+    cancelled = customer_cancelled_value(invoices).withColumn("_cancelling", F.lit(1))
+    joined = scores.select("customer_id", "segment").join(cancelled, "customer_id", "left")
+    per = joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("_cancelling").alias("cancelling_customers"),
+        F.coalesce(F.sum("cancelled_value"), F.lit(0)).cast(MONEY).alias("cancelled_value"),
+    )
+    return per.select(
+        "segment", "customers", "cancelling_customers",
+        pct("cancelling_customers", "customers").alias("cancel_rate"),
+        "cancelled_value",
+        ratio("cancelled_value", "customers", 2).alias("value_per_customer"),
+    )

@@ -190,6 +190,28 @@ FROM cells JOIN sizes USING (cohort_month)
 """
 
 
+def entry_product_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, merch, merch_lines = _inputs(spark, data_dir)
+    return cohorts.entry_product_retention_matrix(merch, merch_lines)
+
+
+ENTRY_PRODUCT_RETENTION_MATRIX_SQL = f"""
+WITH {_ENTRY_CTE},
+grp AS (SELECT e.customer_id, l.product_group FROM entry e JOIN labelled l ON e.entry_product = l.description),
+cohort AS (SELECT m.customer_id, min(m.month) AS cohort_month, any_value(g.product_group) AS product_group
+           FROM months m JOIN grp g USING (customer_id) GROUP BY 1),
+cells AS (
+  SELECT c.product_group, c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS month_offset,
+         count(*) AS active_customers
+  FROM months m JOIN cohort c USING (customer_id) GROUP BY 1, 2, 3
+),
+sizes AS (SELECT product_group, cohort_month, count(*) AS cohort_size FROM cohort GROUP BY 1, 2)
+SELECT product_group, cohort_month, month_offset, active_customers, cohort_size,
+       {sq.pct('active_customers', 'cohort_size')} AS retention_rate
+FROM cells JOIN sizes USING (product_group, cohort_month)
+"""
+
+
 def entry_product_value(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices, merch, merch_lines = _inputs(spark, data_dir)
     return cohorts.entry_product_value(cohorts.customer_base(merch, invoices),

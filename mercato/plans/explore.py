@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.functions import sql_text as sq
 from mercato.operators import explore as ops
 from mercato.sources.tables import SOURCE_TABLES, read_table, table_path
 
@@ -106,10 +107,9 @@ def years_covered(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.years_covered(_lines(spark, data_dir))
 
 
-YEARS_COVERED_SQL = """
-SELECT CAST(round(CAST(date_diff('day', min(order_date), max(order_date)) AS DECIMAL(18,0)) * 100 / 36525, 2)
-            AS DECIMAL(18,2)) AS years
-FROM order_lines
+YEARS_COVERED_SQL = f"""
+WITH d AS (SELECT date_diff('day', min(order_date), max(order_date)) AS days FROM order_lines)
+SELECT {sq.ratio('days', '36525', 2, 100)} AS years FROM d
 """
 
 

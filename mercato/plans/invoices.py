@@ -317,3 +317,23 @@ per AS (
 t AS (SELECT sum(cancelled_value) AS total FROM per)
 SELECT segment, cancelled_value, cancel_customers, {sq.pct('cancelled_value', 'total')} AS value_share FROM per, t
 """
+
+
+def segment_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    invoices = _invoices(spark, data_dir)
+    return customers.segment_cancellation_rate(customers.rfm_scores(cleaning.purchases(invoices)), invoices)
+
+
+SEGMENT_CANCELLATION_RATE_SQL = f"""
+WITH {SCORED_CTE},
+cv AS (SELECT customer_id, sum(-(unit_price * quantity)) AS v FROM invoice_lines
+       WHERE {sq.CANCELLATION} AND customer_id IS NOT NULL GROUP BY 1),
+per AS (
+  SELECT s.segment, count(*) AS customers, count(cv.customer_id) AS cancelling_customers,
+         CAST(coalesce(sum(cv.v), 0) AS DECIMAL(38,2)) AS cancelled_value
+  FROM scored s LEFT JOIN cv ON s.customer_id = cv.customer_id GROUP BY 1
+)
+SELECT segment, customers, cancelling_customers, {sq.pct('cancelling_customers', 'customers')} AS cancel_rate,
+       cancelled_value, {sq.ratio('cancelled_value', 'customers', 2)} AS value_per_customer
+FROM per
+"""

@@ -2,7 +2,8 @@
 
 Adaptive execution re-plans joins from measured sizes (broadcasting small sides and
 splitting skewed partitions) and coalesces small shuffle partitions; the RocksDB state
-store keeps streaming de-duplication state off the JVM heap. ``spark.checkpoint.dir``
+store keeps streaming de-duplication state off the JVM heap; checkpoint files of the
+distributed rankings are removed by Spark once their DataFrames are gone. ``spark.checkpoint.dir``
 must name a folder every executor can reach (HDFS or an object store) on a cluster.
 """
 
@@ -14,6 +15,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

@@ -23,6 +23,7 @@ CASES = [
     (invoices.rfm_scores_conventional, invoices.RFM_SCORES_CONVENTIONAL_SQL),
     (invoices.rfm_segment_counts, invoices.RFM_SEGMENT_COUNTS_SQL),
     (invoices.segment_value, invoices.SEGMENT_VALUE_SQL),
+    (invoices.segment_cancellation_rate, invoices.SEGMENT_CANCELLATION_RATE_SQL),
     (invoices.product_cancellations, invoices.PRODUCT_CANCELLATIONS_SQL),
     (invoices.top_cancelled_products, invoices.TOP_CANCELLED_PRODUCTS_SQL),
     (invoices.cancellation_trend, invoices.CANCELLATION_TREND_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (cohorts.customer_behavior, cohorts.CUSTOMER_BEHAVIOR_SQL),
     (cohorts.entry_product_cohort_run, cohorts.ENTRY_PRODUCT_COHORT_RUN_SQL),
     (cohorts.cohort_retention_matrix, cohorts.COHORT_RETENTION_MATRIX_SQL),
+    (cohorts.entry_product_retention_matrix, cohorts.ENTRY_PRODUCT_RETENTION_MATRIX_SQL),
     (cohorts.entry_product_value, cohorts.ENTRY_PRODUCT_VALUE_SQL),
     (cohorts.customer_360, cohorts.CUSTOMER_360_SQL),
     (merchants.merchant_interchange_report, merchants.MERCHANT_INTERCHANGE_REPORT_SQL),
