@@ -18,7 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mercato.sources.tables import SCHEMAS
 
@@ -37,24 +37,28 @@ def checkpoint_of(out_folder: str, name: str) -> str:
     return f"{out_folder.rstrip('/')}/_checkpoints/{name}"
 
 
-def run_available(writer: DataStreamWriter, out_folder: str, name: str) -> None:
-    """Process every file available now, in as many micro-batches as the source allows,
-    then stop; progress is kept in the checkpoint for the next run."""
-    query = (
+def run_stream(writer: DataStreamWriter, out_folder: str, name: str,
+               interval: str | None = None) -> StreamingQuery | None:
+    """Without ``interval``: process every file available now, in as many micro-batches
+    as the source allows, then stop. With ``interval`` (e.g. ``"1 minute"``): start the
+    query on a processing-time trigger and return it, running until stopped. Either way
+    progress is kept in the checkpoint, so the next start resumes where this one ended."""
+    named = (
         writer.option("checkpointLocation", checkpoint_of(out_folder, name))
         .queryName(f"{name}_{os.path.basename(out_folder.rstrip('/'))}".replace("-", "_"))
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if interval:
+        return named.trigger(processingTime=interval).start()
+    named.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
-def append_files(stream: DataFrame, out_folder: str, name: str) -> str:
+def append_files(stream: DataFrame, out_folder: str, name: str, interval: str | None = None) -> str:
     """Append a stream to a Parquet table with Spark's file sink, whose commit log makes
-    every micro-batch land exactly once."""
+    every micro-batch land exactly once. Returns the table's path."""
     path = f"{out_folder.rstrip('/')}/{name}"
-    run_available(stream.writeStream.format("parquet").option("path", path).outputMode("append"),
-                  out_folder, name)
+    run_stream(stream.writeStream.format("parquet").option("path", path).outputMode("append"),
+               out_folder, name, interval)
     return path
 
 
@@ -79,10 +83,10 @@ class UpsertLog:
         batch.withColumn(BATCH, F.lit(batch_id)).write.mode("append").partitionBy(BATCH).parquet(self.path)
 
 
-def upsert_stream(stream: DataFrame, out_folder: str, name: str) -> str:
+def upsert_stream(stream: DataFrame, out_folder: str, name: str, interval: str | None = None) -> str:
     """Run an aggregating stream in update mode into an upsert log; returns its path."""
     path = f"{out_folder.rstrip('/')}/{name}"
-    run_available(stream.writeStream.outputMode("update").foreachBatch(UpsertLog(path)), out_folder, name)
+    run_stream(stream.writeStream.outputMode("update").foreachBatch(UpsertLog(path)), out_folder, name, interval)
     return path
 
 

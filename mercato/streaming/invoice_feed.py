@@ -20,15 +20,17 @@ from mercato.streaming.feeds import append_files, latest_rows, read_feed, upsert
 
 
 def stage_invoice_feed(spark: SparkSession, feed_folder: str, out_folder: str,
-                       files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+                       files_per_trigger: int | None = None,
+                       interval: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Stage the files of the feed available now: cancellation lines are appended to
     ``cancellations``; valid purchases keep one row per content, with the smallest
     ``line_id`` seen (a streaming ``min`` per content key in update mode). Returns the
-    purchases and cancellations tables as they stand."""
+    purchases and cancellations tables as they stand (with ``interval`` the two
+    queries keep running in the background and the tables grow as files arrive)."""
     feed = read_feed(spark, feed_folder, "invoice_lines", files_per_trigger)
-    cancels = append_files(feed.where(is_cancellation()), out_folder, "cancellations")
+    cancels = append_files(feed.where(is_cancellation()), out_folder, "cancellations", interval)
     firsts = feed.where(is_valid_purchase()).groupBy(*INVOICE_CONTENT).agg(F.min("line_id").alias("line_id"))
-    log = upsert_stream(firsts, out_folder, "purchases_log")
+    log = upsert_stream(firsts, out_folder, "purchases_log", interval)
     purchases = latest_rows(spark, log, INVOICE_CONTENT).select(*INVOICE_COLUMNS)
     return purchases, spark.read.schema(SCHEMAS["invoice_lines"]).parquet(cancels)
 
@@ -45,7 +47,7 @@ FROM purchases"""
 
 
 def maintain_monthly_revenue(spark: SparkSession, feed_folder: str, out_folder: str,
-                             files_per_trigger: int | None = None) -> DataFrame:
+                             files_per_trigger: int | None = None, interval: str | None = None) -> DataFrame:
     """Keep monthly purchase revenue current: repeats are dropped with exact streaming
     de-duplication on content, then revenue is summed per 'yyyy-MM' month of the invoice
     date in update mode. Returns the table as it stands."""
@@ -53,7 +55,7 @@ def maintain_monthly_revenue(spark: SparkSession, feed_folder: str, out_folder:
     unique = feed.where(is_valid_purchase()).dropDuplicates(INVOICE_CONTENT)
     monthly = unique.groupBy(F.date_format("invoice_date", "yyyy-MM").alias("month")).agg(
         F.sum(revenue()).cast(MONEY).alias("revenue"))
-    log = upsert_stream(monthly, out_folder, "monthly_revenue_log")
+    log = upsert_stream(monthly, out_folder, "monthly_revenue_log", interval)
     return latest_rows(spark, log, ["month"])
 
 

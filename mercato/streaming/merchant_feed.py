@@ -18,7 +18,7 @@ from mercato.streaming.feeds import append_files, latest_rows, read_feed, upsert
 
 
 def maintain_merchant_daily_fees(spark: SparkSession, feed_folder: str, out_folder: str,
-                                 files_per_trigger: int | None = None) -> DataFrame:
+                                 files_per_trigger: int | None = None, interval: str | None = None) -> DataFrame:
     """Keep per-merchant daily counts, volume and fees current, counting each
     transaction once and late postings on their day of use. Returns the table."""
     feed = read_feed(spark, feed_folder, "merchant_txns", files_per_trigger)
@@ -27,7 +27,7 @@ def maintain_merchant_daily_fees(spark: SparkSession, feed_folder: str, out_fold
         F.sum("amount").cast(MONEY).alias("volume"),
         F.sum("interchange_fee").cast(MONEY).alias("fees"),
     )
-    log = upsert_stream(daily, out_folder, "merchant_daily_fees_log")
+    log = upsert_stream(daily, out_folder, "merchant_daily_fees_log", interval)
     return latest_rows(spark, log, ["merchant_id", "txn_date"])
 
 
@@ -42,10 +42,10 @@ FROM txns GROUP BY 1, 2"""
 
 
 def write_distinct_transactions(spark: SparkSession, feed_folder: str, out_folder: str,
-                                files_per_trigger: int | None = None) -> DataFrame:
+                                files_per_trigger: int | None = None, interval: str | None = None) -> DataFrame:
     """Append each transaction once to the ``transactions`` table. Returns the table."""
     feed = read_feed(spark, feed_folder, "merchant_txns", files_per_trigger)
-    path = append_files(feed.dropDuplicates(["txn_id"]), out_folder, "transactions")
+    path = append_files(feed.dropDuplicates(["txn_id"]), out_folder, "transactions", interval)
     return spark.read.schema(SCHEMAS["merchant_txns"]).parquet(path)
 
 

@@ -19,13 +19,14 @@ from mercato.streaming.feeds import append_files, read_feed
 
 
 def maintain_return_flags(spark: SparkSession, feed_folder: str, out_folder: str,
-                          files_per_trigger: int | None = None) -> DataFrame:
+                          files_per_trigger: int | None = None, interval: str | None = None) -> DataFrame:
     """Append newly arrived order lines and returned order ids (each id once), then
     return every stored line with its current status."""
     lines = read_feed(spark, feed_folder, "order_lines", files_per_trigger)
     notices = read_feed(spark, feed_folder, "order_returns", files_per_trigger)
-    lines_path = append_files(lines, out_folder, "order_lines")
-    ids_path = append_files(notices.select("order_id").dropDuplicates(["order_id"]), out_folder, "returned_orders")
+    lines_path = append_files(lines, out_folder, "order_lines", interval)
+    ids_path = append_files(notices.select("order_id").dropDuplicates(["order_id"]), out_folder,
+                            "returned_orders", interval)
     stored_lines = spark.read.schema(SCHEMAS["order_lines"]).parquet(lines_path)
     ids_schema = T.StructType([T.StructField("order_id", T.StringType(), True)])
     returned = spark.read.schema(ids_schema).parquet(ids_path).selectExpr("'Yes' AS returned", "order_id")

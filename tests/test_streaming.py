@@ -119,3 +119,19 @@ def test_replayed_batch_is_written_once(spark):
     sink(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
     assert spark.read.parquet(path).count() == 3
     assert sorted(tuple(r) for r in latest_rows(spark, path, ["k"]).collect()) == [("a", 5), ("b", 2)]
+
+
+def test_continuous_trigger_keeps_running_and_resumes(spark, sf_small):
+    """Started with an interval, the staging queries run in the background; once they
+    are stopped, a run to completion over the same folder adds nothing twice."""
+    files = _split_feed(sf_small, "merchant_txns", 2, "posted_ts")
+    feed = _stage(files, 2)
+    out = tempfile.mkdtemp(prefix="mercato-stream-out-")
+    merchant_feed.write_distinct_transactions(spark, feed, out, interval="1 second")
+    running = [q for q in spark.streams.active if q.name and os.path.basename(out).replace("-", "_") in q.name]
+    assert running
+    for q in running:
+        q.processAllAvailable()
+        q.stop()
+    txns = merchant_feed.write_distinct_transactions(spark, feed, out)
+    assert_same(txns, duck_connection(sf_small), merchant_feed.MERCHANT_TXN_DEDUP_STREAM_SQL)
