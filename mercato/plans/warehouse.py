@@ -115,6 +115,20 @@ def register_star(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def publish_star(spark: SparkSession, paths: dict[str, str], database: str) -> None:
+    """Point external catalog tables ``database.<table>`` at a written load, replacing
+    the tables of an earlier load. Dropping an external table removes only its catalog
+    entry; the files of every load stay where they are. The fact's order-year
+    partitions are discovered after the table is created."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, path in paths.items():
+        qualified = f"{database}.{name}"
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(qualified, path=path, source="parquet")
+        if name == "fact_orders":
+            spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+
+
 def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw order lines into the star schema and return the fact as written."""
     lines, managers = _lines_managers(spark, data_dir)

@@ -23,6 +23,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="mercato-test-ckpt-")
+    warehouse = tempfile.mkdtemp(prefix="mercato-test-warehouse-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("mercato-tests")
@@ -30,6 +31,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", warehouse)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -66,3 +66,18 @@ def test_reports_agree_from_star_and_from_lines(spark, sf_small):
         a = sorted(map(str, report(clean, returns).collect()))
         b = sorted(map(str, report(wide, returns).collect()))
         assert a == b, report.__name__
+
+
+def test_publish_replaces_catalog_tables(spark, sf_small):
+    from mercato.plans.warehouse import publish_star, write_star
+    from mercato.sources.storage import fresh_folder
+    from mercato.sources.tables import read_table
+    lines, managers = read_table(spark, sf_small, "order_lines"), read_table(spark, sf_small, "region_managers")
+    first = write_star(spark, lines.where("order_date < '2022-01-01'"), managers, fresh_folder(spark, "publish_a"))
+    publish_star(spark, first, "mercato_publish_test")
+    before = spark.table("mercato_publish_test.fact_orders").count()
+    second = write_star(spark, lines, managers, fresh_folder(spark, "publish_b"))
+    publish_star(spark, second, "mercato_publish_test")
+    after = spark.table("mercato_publish_test.fact_orders").count()
+    assert 0 < before < after
+    assert spark.read.parquet(first["fact_orders"]).count() == before
