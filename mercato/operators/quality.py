@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import has_noise, is_blank, is_cancellation
@@ -158,7 +158,7 @@ def matched_return_ids(returns: DataFrame, lines: DataFrame) -> DataFrame:
     return matched_keys(returns, lines, "order_id")
 
 
-def _order_rules() -> list[tuple[str, F.Column]]:
+def _order_rules() -> list[tuple[str, Column]]:
     # Metric names of the order-line business rules, as reported.
     return [
         ("TOTAL TRANSACTIONS", F.lit(True)),
@@ -170,7 +170,7 @@ def _order_rules() -> list[tuple[str, F.Column]]:
     ]
 
 
-def rule_counts(df: DataFrame, rules: list[tuple[str, F.Column]]) -> DataFrame:
+def rule_counts(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
     """(metric, value) rows: the number of rows meeting each rule, from one aggregate.
     A null never meets a comparison rule."""
     wide = df.agg(*[F.count_if(F.coalesce(rule, F.lit(False))).alias(name) for name, rule in rules])
@@ -182,7 +182,7 @@ def order_rule_counts(lines: DataFrame) -> DataFrame:
     return rule_counts(lines, _order_rules())
 
 
-def _pick(names: tuple[str, ...]) -> list[tuple[str, F.Column]]:
+def _pick(names: tuple[str, ...]) -> list[tuple[str, Column]]:
     return [(n, r) for n, r in _order_rules() if n in names]
 
 

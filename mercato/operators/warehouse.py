@@ -79,7 +79,7 @@ def dim_sales_manager(managers: DataFrame) -> DataFrame:
     return with_surrogate_key(managers.select("person").distinct(), "sales_manager_key", ["person"])
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     """Join on ``cols`` treating nulls as equal (for joining a dimension back to the
     tuples it was built from)."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
@@ -98,7 +98,7 @@ def location_manager_pairs(lines: DataFrame, managers: DataFrame) -> DataFrame:
 
 def dim_location(lines: DataFrame, managers: DataFrame, manager_dim: DataFrame | None = None) -> DataFrame:
     manager_dim = manager_dim if manager_dim is not None else dim_sales_manager(managers)
-    pairs = _null_safe_join(location_manager_pairs(lines, managers), manager_dim, ["person"], "left")
+    pairs = null_safe_join(location_manager_pairs(lines, managers), manager_dim, ["person"], "left")
     keyed = with_surrogate_key(pairs, "location_key", LOCATION + ["person"])
     return keyed.select("location_key", *LOCATION, "person", "sales_manager_key")
 
@@ -195,6 +195,6 @@ def star_lines(star: dict[str, DataFrame]) -> DataFrame:
 def new_members(candidates: DataFrame, existing: DataFrame, natural: list[str], key: str) -> DataFrame:
     """Candidate rows (distinct in ``natural``) whose natural tuple is not yet in the
     dimension (nulls equal), keyed after the dimension's largest key."""
-    fresh = _null_safe_join(candidates, existing.select(*natural), natural, "left_anti")
+    fresh = null_safe_join(candidates, existing.select(*natural), natural, "left_anti")
     start = existing.select(F.coalesce(F.max(key), F.lit(0)) + F.lit(1)).scalar()
     return with_surrogate_key(fresh, key, natural, start)

@@ -181,7 +181,7 @@ def merge_into_star(spark: SparkSession, paths: dict[str, str], new_lines: DataF
     manager_new.to(wh.DIMENSION_SCHEMAS["dim_sales_manager"]).write.mode("append").parquet(paths["dim_sales_manager"])
     managers_now = spark.read.parquet(paths["dim_sales_manager"])
 
-    pairs = wh._null_safe_join(wh.location_manager_pairs(new_lines, managers), managers_now, ["person"], "left")
+    pairs = wh.null_safe_join(wh.location_manager_pairs(new_lines, managers), managers_now, ["person"], "left")
     appended = {
         "dim_location": wh.new_members(pairs, current["dim_location"], wh.LOCATION + ["person"], "location_key"),
         "dim_product": wh.new_members(new_lines.select(*wh.PRODUCT).distinct(), current["dim_product"],

@@ -72,10 +72,17 @@ class UpsertLog:
         """Whether this batch's partition already exists. Spark's default output
         committer moves a job's files into place only when the job commits, so an
         existing partition is a committed batch."""
-        jvm = spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{BATCH}={batch_id}")
-        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(folder)
+        partition = f"{self.path}/{BATCH}={batch_id}"
+        try:
+            jvm = spark.sparkContext._jvm
+            folder = jvm.org.apache.hadoop.fs.Path(partition)
+            fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            return bool(fs.exists(folder))
+        except Exception:  # no JVM handle (a remote session): ask the data source instead
+            try:
+                return spark.read.parquet(self.path).where(F.col(BATCH) == batch_id).limit(1).count() > 0
+            except Exception:  # nothing written yet
+                return False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self._written(batch.sparkSession, batch_id):
