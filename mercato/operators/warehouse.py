@@ -118,12 +118,14 @@ def _lookup(lines: DataFrame, dim: DataFrame, on: list[str], key: str) -> DataFr
     return lines.join(right, cond).drop(*[f"_d_{c}" for c in on])
 
 
-def fact_rows(lines: DataFrame, location: DataFrame, product: DataFrame, customer: DataFrame) -> DataFrame:
-    """Fact rows without their own key: one per line and matching dimension rows."""
+def fact_rows(lines: DataFrame, location: DataFrame, product: DataFrame, customer: DataFrame,
+              keep: list[str] | None = None) -> DataFrame:
+    """Fact rows without their own key: one per line and matching dimension rows
+    (plus the line's ``row_id`` and any ``keep`` columns)."""
     looked = _lookup(lines, customer, CUSTOMER_LOOKUP, "customer_key")
     looked = _lookup(looked, product, PRODUCT_LOOKUP, "product_key")
     looked = _lookup(looked, location, LOCATION, "location_key")
-    return looked.select("row_id", *[c for c in FACT_COLUMNS if c != "order_key"])
+    return looked.select("row_id", *[c for c in FACT_COLUMNS if c != "order_key"], *(keep or []))
 
 
 def fact_orders(lines: DataFrame, location: DataFrame, product: DataFrame, customer: DataFrame,

@@ -164,23 +164,32 @@ FROM f WHERE fact_rows <> 1
 
 
 def merge_into_star(spark: SparkSession, paths: dict[str, str], new_lines: DataFrame, managers: DataFrame,
-                    new_returns: DataFrame | None = None, returns_path: str | None = None) -> dict[str, DataFrame]:
+                    new_returns: DataFrame | None = None, returns_path: str | None = None,
+                    previous_lines: DataFrame | None = None) -> dict[str, DataFrame]:
     """Merge newly arrived order lines (and return notices) into a written star without
     rebuilding it: dimension members not seen before are appended with keys after the
-    current maximum, fact rows for the new lines are appended with order keys after the
-    current maximum (into their order-year partitions), and new returned order ids are
-    appended to ``returns_path``. Nothing already written is rewritten or deleted.
-
-    New lines are joined to all current dimension rows, old and new, so their facts
-    equal a full load's. Facts already written stay as they are: when new lines add a
-    second dimension row for an existing lookup key (a customer id under a new name),
-    a full reload would repeat the earlier lines too, the merge does not."""
+    current maximum, fact rows are appended with order keys after the current maximum
+    (into their order-year partitions), and new returned order ids are appended to
+    ``returns_path``. Nothing already written is rewritten or deleted.
+
+    New lines are joined to all current dimension rows, old and new. When new lines add
+    a dimension row for a lookup key that earlier lines already use (a customer id under
+    a second name), a full reload would repeat those earlier lines too; pass the lines
+    loaded before as ``previous_lines`` and the merge appends those facts as well, so the
+    star then holds exactly the facts of a full reload. Only earlier lines whose lookup
+    keys meet a new dimension row are read for this (semi joins), and of their matches
+    only the combinations with a new dimension row are appended.
+    """
     current = read_star(spark, paths)
+    old_max = current["fact_orders"].select(F.coalesce(F.max("order_key"), F.lit(0))).scalar()
+    key_max = {name: current[name].select(F.coalesce(F.max(key), F.lit(0))).first()[0]
+               for name, key in (("dim_location", "location_key"), ("dim_product", "product_key"),
+                                 ("dim_customer", "customer_key"))}
+
     manager_new = wh.new_members(managers.select("person").distinct(), current["dim_sales_manager"],
                                  ["person"], "sales_manager_key")
     manager_new.to(wh.DIMENSION_SCHEMAS["dim_sales_manager"]).write.mode("append").parquet(paths["dim_sales_manager"])
     managers_now = spark.read.parquet(paths["dim_sales_manager"])
-
     pairs = wh.null_safe_join(wh.location_manager_pairs(new_lines, managers), managers_now, ["person"], "left")
     appended = {
         "dim_location": wh.new_members(pairs, current["dim_location"], wh.LOCATION + ["person"], "location_key"),
@@ -190,15 +199,36 @@ def merge_into_star(spark: SparkSession, paths: dict[str, str], new_lines: DataF
                                        wh.CUSTOMER, "customer_key"),
     }
     for name, df in appended.items():
-        df.select(*wh.DIMENSION_SCHEMAS[name].fieldNames()).to(wh.DIMENSION_SCHEMAS[name]).write.mode("append").parquet(paths[name])
+        df.select(*wh.DIMENSION_SCHEMAS[name].fieldNames()).to(wh.DIMENSION_SCHEMAS[name]) \
+            .write.mode("append").parquet(paths[name])
     dims = read_star(spark, {n: paths[n] for n in ("dim_location", "dim_product", "dim_customer")})
-    start = current["fact_orders"].select(F.coalesce(F.max("order_key"), F.lit(0)) + F.lit(1)).scalar()
-    fact = wh.fact_orders(new_lines, dims["dim_location"], dims["dim_product"], dims["dim_customer"], start)
-    write_fact(fact, paths["fact_orders"], mode="append")
+
+    candidates = new_lines.withColumn("_new_line", F.lit(True))
+    if previous_lines is not None:
+        fresh = {name: dims[name].where(F.col(key) > F.lit(key_max[name]))
+                 for name, key in (("dim_location", "location_key"), ("dim_product", "product_key"),
+                                   ("dim_customer", "customer_key"))}
+        touched = (
+            previous_lines.join(fresh["dim_customer"].select(*wh.CUSTOMER_LOOKUP).distinct(), wh.CUSTOMER_LOOKUP, "left_semi")
+            .unionByName(previous_lines.join(fresh["dim_product"].select(*wh.PRODUCT_LOOKUP).distinct(),
+                                             wh.PRODUCT_LOOKUP, "left_semi"))
+            .unionByName(previous_lines.join(fresh["dim_location"].select(*wh.LOCATION).distinct(),
+                                             wh.LOCATION, "left_semi"))
+            .dropDuplicates(["row_id"])
+        )
+        candidates = candidates.unionByName(touched.withColumn("_new_line", F.lit(False)))
+    rows = wh.fact_rows(candidates, dims["dim_location"], dims["dim_product"], dims["dim_customer"],
+                        keep=["_new_line"])
+    is_delta = (F.col("_new_line") | (F.col("location_key") > key_max["dim_location"])
+                | (F.col("product_key") > key_max["dim_product"]) | (F.col("customer_key") > key_max["dim_customer"]))
+    delta = rows.where(is_delta).drop("_new_line")
+    keyed = wh.with_surrogate_key(delta, "order_key", ["row_id", "customer_key", "product_key", "location_key"],
+                                  F.lit(old_max + 1))
+    write_fact(keyed.select(*wh.FACT_COLUMNS), paths["fact_orders"], mode="append")
     if new_returns is not None and returns_path is not None:
         known = spark.read.parquet(returns_path)
-        fresh = new_returns.select("order_id").distinct().join(known, "order_id", "left_anti")
-        fresh.write.mode("append").parquet(returns_path)
+        fresh_ids = new_returns.select("order_id").distinct().join(known, "order_id", "left_anti")
+        fresh_ids.write.mode("append").parquet(returns_path)
     return read_star(spark, paths)
 
 
