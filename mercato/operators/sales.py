@@ -71,10 +71,16 @@ KPI_MEASURES = (
 
 
 def kpi_summary(lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """Ten (measure_name, measure_value) rows from one scan and one aggregate: order
-    count, then gross, returned and net sales, profit and quantity. Empty sums are 0."""
+    """Ten (measure_name, measure_value) rows: order count, then gross, returned and net
+    sales, profit and quantity. Empty sums are 0.
+
+    The nine sums are one global aggregate over the return-flagged lines, so each task
+    ships one partial row. The distinct order count is a separate aggregate over the
+    order id column alone: kept in the same aggregate it would make Spark shuffle every
+    partial sum by order id."""
     flagged = flag_returns(lines, returns)
-    aggs = [F.count_distinct("order_id").cast(MONEY).alias("TOTAL_ORDERS")]
+    orders = lines.select(F.count_distinct("order_id")).scalar()
+    aggs = []
     for measure in ("sales", "profit", "quantity"):
         tag = measure.upper()
         aggs += [
@@ -83,7 +89,7 @@ def kpi_summary(lines: DataFrame, returns: DataFrame) -> DataFrame:
                        F.lit(0).cast(MONEY)).alias(f"RETURNED_{tag}"),
             F.coalesce(F.sum(_net(measure)).cast(MONEY), F.lit(0).cast(MONEY)).alias(f"NET_{tag}"),
         ]
-    wide = flagged.agg(*aggs)
+    wide = flagged.agg(*aggs).withColumn("TOTAL_ORDERS", orders.cast(MONEY))
     return wide.unpivot([], list(KPI_MEASURES), "measure_name", "measure_value")
 
 

@@ -31,9 +31,15 @@ def test_purchase_filters_reach_the_scan(spark, sf_small):
     assert re.search(r"PushedFilters: \[.*IsNotNull\(customer_id\).*GreaterThan\(quantity,0\)", plan)
 
 
-def test_kpi_summary_scans_lines_once(spark, sf_small):
-    plan = _plan(sales.kpi_summary(spark, sf_small))
-    assert plan.count("order_lines.parquet") == 1
+def test_kpi_summary_shuffles_only_order_ids(spark, sf_small):
+    """The sums ship one partial row per task; only the order count groups by order id,
+    and it reads the order id column alone."""
+    df = sales.kpi_summary(spark, sf_small)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    grouped_by_order = [line for line in plan.split("\n") if "HashAggregate(keys=[order_id" in line]
+    assert grouped_by_order and not any("sum(" in line for line in grouped_by_order)
+    assert "FileScan parquet [order_id" in plan and "ReadSchema: struct<order_id:string>" in plan
 
 
 def test_rfm_has_no_window_over_all_customers(spark, sf_small):
