@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.functions import sql_text as sq
 from mercato.operators import cleaning, cohorts, customers
+from mercato.plans.invoices import scored_sql
 from mercato.sources.storage import fresh_folder
 from mercato.sources.tables import read_table
 
@@ -121,15 +122,11 @@ def next_month_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 NEXT_MONTH_RETENTION_SQL = f"WITH {_ENTRY_CTE} SELECT customer_id, CAST(first_month AS DATE) AS first_month, retained FROM retention"
 
 
-def _behavior(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices, merch, merch_lines = _inputs(spark, data_dir)
     return cohorts.customer_behavior(merch, merch_lines, invoices)
 
 
-def customer_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _behavior(spark, data_dir)
-
-
 CUSTOMER_BEHAVIOR_SQL = f"WITH {_ENTRY_CTE} SELECT * FROM behavior"
 
 
@@ -239,11 +236,9 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _customer_360_sql() -> str:
-    from mercato.plans.invoices import _scored_sql
-    scored = _scored_sql().replace(sq.PURCHASES_CTE + ",", "", 1)
     return f"""
 WITH {_ENTRY_CTE},
-{scored}
+{scored_sql(with_purchases=False)}
 SELECT s.customer_id, s.segment, s.monetary, h.first_month, h.product_group, h.retained, h.cancelled_customers,
        CAST(coalesce(cv.v, 0) AS DECIMAL(38,2)) AS cancelled_value
 FROM scored s LEFT JOIN behavior h ON s.customer_id = h.customer_id

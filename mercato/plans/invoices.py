@@ -168,10 +168,12 @@ FROM purchases, lat GROUP BY customer_id
 """
 
 
-def _scored_sql(conventional: bool = False) -> str:
+def scored_sql(conventional: bool = False, with_purchases: bool = True) -> str:
+    """CTEs ending in ``scored``: the RFM table, over the ``purchases`` CTE (included
+    unless the caller defines it)."""
     f_dir, m_dir = ("ASC", "ASC") if conventional else ("DESC", "DESC")
-    return f"""{sq.PURCHASES_CTE},
-act AS (SELECT customer_id, max(invoice_date) AS last_purchase, count(DISTINCT invoice_no) AS frequency,
+    head = f"{sq.PURCHASES_CTE},\n" if with_purchases else ""
+    return head + f"""act AS (SELECT customer_id, max(invoice_date) AS last_purchase, count(DISTINCT invoice_no) AS frequency,
                CAST(sum(unit_price * quantity) AS DECIMAL(38,2)) AS monetary FROM purchases GROUP BY 1),
 lat AS (SELECT CAST(max(invoice_date) AS DATE) AS d FROM purchases),
 met AS (SELECT act.*, CAST(date_diff('day', CAST(last_purchase AS DATE), lat.d + 1) AS INTEGER) AS recency_days
@@ -192,7 +194,7 @@ scored AS (
 )"""
 
 
-SCORED_CTE = _scored_sql()
+SCORED_CTE = scored_sql()
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +220,7 @@ def rfm_scores_conventional(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RFM_SCORES_CONVENTIONAL_SQL = f"""
-WITH {_scored_sql(conventional=True)}
+WITH {scored_sql(conventional=True)}
 SELECT customer_id, r, f, m, rfm_score, segment FROM scored
 """
 
