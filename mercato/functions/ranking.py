@@ -52,9 +52,9 @@ def _bytes(text: str) -> int:
     return int(t)
 
 
-def _range_tagged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+def _range_tagged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> tuple[DataFrame, int]:
     """Rows range-partitioned and sorted on ``order``, tagged with their partition and
-    position, frozen in the checkpoint folder."""
+    position, frozen in the checkpoint folder; also the number of range partitions."""
     work_root(df.sparkSession)
     n = _partition_count(df, partitions)
     tagged = (
@@ -63,7 +63,7 @@ def _range_tagged(df: DataFrame, order: Sequence[Column], partitions: int | None
         .withColumn("_position", F.monotonically_increasing_id())
     )
     frozen = tagged.checkpoint(eager=True)
-    return frozen.withColumn("_range", F.shiftright("_position", _POSITION_BITS))
+    return frozen.withColumn("_range", F.shiftright("_position", _POSITION_BITS)), n
 
 
 def _offsets(frozen: DataFrame, amount: Column, name: str) -> DataFrame:
@@ -82,9 +82,11 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n following ``order``, which must be a total order (end it with
     a unique key) so that the numbering is repeatable."""
-    frozen = _range_tagged(df, order, partitions)
-    offsets = _offsets(frozen, F.lit(1), "_offset")
+    frozen, n = _range_tagged(df, order, partitions)
     local = F.col("_position").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    if n == 1:  # one range partition: every offset is 0
+        return frozen.withColumn(name, local + F.lit(1)).drop("_range", "_position")
+    offsets = _offsets(frozen, F.lit(1), "_offset")
     return (
         frozen.join(F.broadcast(offsets), "_range")
         .withColumn(name, F.col("_offset") + local + F.lit(1))
@@ -98,10 +100,12 @@ def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name
     the total order ``order``. Within a range partition the sum is a window over that
     partition alone (balanced by the range split); across partitions the broadcast
     offsets carry it on."""
-    frozen = _range_tagged(df, order, partitions)
-    offsets = _offsets(frozen, F.col(weight), "_offset")
+    frozen, n = _range_tagged(df, order, partitions)
     local = F.sum(weight).over(
         Window.partitionBy("_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    if n == 1:  # one range partition: every offset is 0
+        return frozen.withColumn(name, local).drop("_range", "_position")
+    offsets = _offsets(frozen, F.col(weight), "_offset")
     return (
         frozen.withColumn("_local", local)
         .join(F.broadcast(offsets), "_range")
