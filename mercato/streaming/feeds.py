@@ -9,7 +9,8 @@ and reads only files that arrived since.
 Aggregates are stateful streaming aggregations in update mode. ``UpsertLog`` appends
 each micro-batch's changed rows, tagged with the batch id, to a table partitioned by
 batch; a replayed batch that was already written is skipped, so each batch lands once.
-The current value of every key is its row from the latest batch (``latest_rows``).
+The current value of every key is its row from the latest batch (``latest_rows``);
+``compact_log`` writes those rows to a snapshot so that later reads skip old batches.
 """
 
 from __future__ import annotations
@@ -97,9 +98,33 @@ def upsert_stream(stream: DataFrame, out_folder: str, name: str, interval: str |
     return path
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current row of every key (nulls are keys too): its row from the latest batch."""
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != BATCH]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, F.col(BATCH)), F.col(BATCH)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values + [BATCH]])
+
+
+def latest_rows(spark: SparkSession, path: str, keys: list[str], snapshot: str | None = None) -> DataFrame:
+    """The current row of every key (nulls are keys too): its row from the latest batch.
+    With a ``snapshot`` written by :func:`compact_log`, only the log's batches after the
+    snapshot are read (the batch partitions prune the rest)."""
+    log = spark.read.parquet(path)
+    if snapshot is not None:
+        snap = spark.read.parquet(snapshot)
+        upto = snap.select(F.max(BATCH)).scalar()
+        log = snap.unionByName(log.where(F.col(BATCH) > upto))
+    return _latest(log, keys).drop(BATCH)
+
+
+def compact_log(spark: SparkSession, path: str, keys: list[str], snapshot: str,
+                previous: str | None = None) -> str:
+    """Write the latest row of every key, with its batch id, to a new ``snapshot``
+    folder, starting from an earlier snapshot when given. Later reads start from it
+    instead of the whole log; nothing is deleted."""
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    if previous is not None:
+        snap = spark.read.parquet(previous)
+        upto = snap.select(F.max(BATCH)).scalar()
+        log = snap.unionByName(log.where(F.col(BATCH) > upto))
+    _latest(log, keys).write.parquet(snapshot)
+    return snapshot

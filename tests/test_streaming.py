@@ -135,3 +135,19 @@ def test_continuous_trigger_keeps_running_and_resumes(spark, sf_small):
         q.stop()
     txns = merchant_feed.write_distinct_transactions(spark, feed, out)
     assert_same(txns, duck_connection(sf_small), merchant_feed.MERCHANT_TXN_DEDUP_STREAM_SQL)
+
+
+def test_compacted_log_reads_the_same(spark):
+    from mercato.streaming.feeds import UpsertLog, compact_log, latest_rows
+    base = tempfile.mkdtemp(prefix="mercato-upsert-")
+    sink = UpsertLog(base + "/log")
+    sink(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int"), 0)
+    sink(spark.createDataFrame([("a", 4)], "k string, v int"), 1)
+    first = compact_log(spark, base + "/log", ["k"], base + "/snap-1")
+    sink(spark.createDataFrame([("b", 7), ("c", 8)], "k string, v int"), 2)
+    second = compact_log(spark, base + "/log", ["k"], base + "/snap-2", previous=first)
+    sink(spark.createDataFrame([(None, 9)], "k string, v int"), 3)
+    def rows(snapshot=None):
+        return sorted(map(str, (tuple(r) for r in latest_rows(spark, base + "/log", ["k"], snapshot).collect())))
+
+    assert rows() == rows(first) == rows(second) == sorted(map(str, [("a", 4), ("b", 7), ("c", 8), (None, 9)]))
