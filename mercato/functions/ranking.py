@@ -94,6 +94,24 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
     )
 
 
+def with_dense_number(df: DataFrame, name: str, start: int | Column = 1) -> DataFrame:
+    """Add ``name`` = start..start+n−1 in the order the rows already have, with no
+    shuffle: positions are tagged in place and frozen in the checkpoint folder, then
+    per-partition counts become offsets (one row per partition, broadcast). For keys
+    whose order is open, this avoids sorting the whole table."""
+    work_root(df.sparkSession)
+    frozen = df.withColumn("_position", F.monotonically_increasing_id()).checkpoint(eager=True)
+    frozen = frozen.withColumn("_range", F.shiftright("_position", _POSITION_BITS))
+    offsets = _offsets(frozen, F.lit(1), "_offset")
+    first = start if isinstance(start, Column) else F.lit(start)
+    local = F.col("_position").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return (
+        frozen.join(F.broadcast(offsets), "_range")
+        .withColumn(name, (F.col("_offset") + local + first).cast("long"))
+        .drop("_range", "_offset", "_position")
+    )
+
+
 def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name: str = "running_total",
                        partitions: int | None = None) -> DataFrame:
     """Add ``name`` = the sum of ``weight`` over all rows up to and including this one in

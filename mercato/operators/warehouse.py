@@ -2,7 +2,8 @@
 
 Dimensions are the distinct tuples of the lines (nulls equal, exact text). Each gets a
 dense surrogate key 1..n from a distributed row number over all of its natural
-columns, so the keys are repeatable for the same input. The fact looks dimensions up
+columns, so dimension keys are repeatable for the same input. Fact keys are dense too,
+numbered in place without sorting the fact. The fact looks dimensions up
 with plain inner equi-joins, exactly like a warehouse load: a line whose lookup finds
 no row is dropped, and one that finds several rows is repeated. ``star_integrity``
 reports both effects per line.
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.functions.ranking import with_row_number
+from mercato.functions.ranking import with_dense_number, with_row_number
 
 LOCATION = ["city", "state", "region", "country", "postal_code"]
 PRODUCT = ["product_id", "product_name", "category", "sub_category"]
@@ -130,10 +131,11 @@ def fact_rows(lines: DataFrame, location: DataFrame, product: DataFrame, custome
 
 def fact_orders(lines: DataFrame, location: DataFrame, product: DataFrame, customer: DataFrame,
                 start: int | F.Column = 1) -> DataFrame:
-    """The order-line fact with ``order_key`` numbered from ``start`` in line order."""
+    """The order-line fact with a dense ``order_key`` numbered from ``start``. The order
+    of fact keys is open, so they follow the rows as the lookup joins leave them: the
+    largest table of the star is never sorted just to be numbered."""
     rows = fact_rows(lines, location, product, customer)
-    keyed = with_surrogate_key(rows, "order_key", ["row_id", "customer_key", "product_key", "location_key"], start)
-    return keyed.select(*FACT_COLUMNS)
+    return with_dense_number(rows, "order_key", start).select(*FACT_COLUMNS)
 
 
 def star_integrity(lines: DataFrame, managers: DataFrame) -> DataFrame:

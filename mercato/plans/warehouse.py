@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.functions.ranking import with_dense_number
 from mercato.operators import warehouse as wh
 from mercato.sources.storage import fresh_folder
 from mercato.sources.tables import read_table
@@ -222,8 +223,7 @@ def merge_into_star(spark: SparkSession, paths: dict[str, str], new_lines: DataF
     is_delta = (F.col("_new_line") | (F.col("location_key") > key_max["dim_location"])
                 | (F.col("product_key") > key_max["dim_product"]) | (F.col("customer_key") > key_max["dim_customer"]))
     delta = rows.where(is_delta).drop("_new_line")
-    keyed = wh.with_surrogate_key(delta, "order_key", ["row_id", "customer_key", "product_key", "location_key"],
-                                  F.lit(old_max + 1))
+    keyed = with_dense_number(delta, "order_key", old_max + 1)
     write_fact(keyed.select(*wh.FACT_COLUMNS), paths["fact_orders"], mode="append")
     if new_returns is not None and returns_path is not None:
         known = spark.read.parquet(returns_path)
@@ -246,9 +246,9 @@ rows AS (
   JOIN loc ON o.city = loc.city AND o.state = loc.state AND o.region = loc.region AND o.country = loc.country
           AND o.postal_code = loc.postal_code
 )
-SELECT CAST(row_number() OVER (ORDER BY row_id, customer_key, product_key, location_key) AS BIGINT) AS order_key,
-       order_id, order_date, ship_date, ship_mode, sales, quantity, discount, profit, location_key, product_key,
+SELECT order_id, order_date, ship_date, ship_mode, sales, quantity, discount, profit, location_key, product_key,
        customer_key
 FROM rows
 """
-STAR_SCHEMA_LOAD_SQL = FACT_ORDERS_SQL
+# The fact rows of a load without their keys, whose order is open.
+STAR_SCHEMA_LOAD_ROWS_SQL = FACT_ORDERS_SQL

@@ -12,7 +12,6 @@ CASES = [
     (warehouse.dim_location, warehouse.DIM_LOCATION_SQL),
     (warehouse.dim_product, warehouse.DIM_PRODUCT_SQL),
     (warehouse.dim_customer, warehouse.DIM_CUSTOMER_SQL),
-    (warehouse.star_schema_load, warehouse.STAR_SCHEMA_LOAD_SQL),
     (warehouse.star_integrity_audit, warehouse.STAR_INTEGRITY_AUDIT_SQL),
 ]
 
@@ -24,10 +23,21 @@ def test_matches_duckdb_statement(spark, request, which, query, sql):
     assert_same(query(spark, data_dir), duck_connection(data_dir), sql)
 
 
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_fact_rows_and_dense_keys(spark, request, which):
+    from pyspark.sql import functions as F
+    data_dir = request.getfixturevalue(which)
+    fact = warehouse.star_schema_load(spark, data_dir)
+    assert_same(fact.drop("order_key"), duck_connection(data_dir), warehouse.STAR_SCHEMA_LOAD_ROWS_SQL)
+    n = fact.count()
+    assert fact.select("order_key").distinct().count() == n
+    assert tuple(fact.agg(F.min("order_key"), F.max("order_key")).first()) == (1, n)
+
+
 def test_rerun_replaces_views_and_keys_resolve(spark, sf_small):
     first = warehouse.star_schema_load(spark, sf_small)
     second = warehouse.star_schema_load(spark, sf_small)
-    assert sorted(first.collect()) == sorted(second.collect())
+    assert sorted(map(str, first.drop("order_key").collect())) == sorted(map(str, second.drop("order_key").collect()))
     fact = spark.table("fact_orders")
     for dim, key in [("dim_location", "location_key"), ("dim_product", "product_key"),
                      ("dim_customer", "customer_key")]:
