@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,16 +17,41 @@ from mercato.streaming import invoice_feed, merchant_feed, return_flags
 from tests.helpers import assert_same, duck_connection
 
 
-def _split_feed(src_dir: str, table: str, parts: int, order_col: str) -> list[str]:
-    """Cut one source table into ``parts`` arrival files in feed order, written under
-    a new folder, one file per arrival."""
-    data = pq.read_table(os.path.join(src_dir, f"{table}.parquet")).sort_by(order_col)
+def _split_feed(src_dir: str, table: str, parts: int, order_col: str | None) -> list[str]:
+    """Cut one source table into ``parts`` arrival files, written under a new folder,
+    one file per arrival: in ``order_col`` order, or in stored row order when None."""
+    data = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
+    if order_col:
+        data = data.sort_by(order_col)
     size = -(-data.num_rows // parts)
     folder = tempfile.mkdtemp(prefix="mercato-feed-")
     files = []
+    arrived = time.time() - parts * 60
     for i in range(parts):
         path = os.path.join(folder, f"{table}-{i:03d}.parquet")
         pq.write_table(data.slice(i * size, size), path)
+        # Arrival times a minute apart: the file source takes files oldest first.
+        os.utime(path, (arrived + 60 * i, arrived + 60 * i))
+        files.append(path)
+    return files
+
+
+def _redelivery_feed(src_dir: str, parts: int) -> list[str]:
+    """Card-feed arrival files in posting order, with every repeated copy of a txn_id
+    moved after the first delivery of all rows (a late redelivery)."""
+    table = pq.read_table(os.path.join(src_dir, "merchant_txns.parquet"))
+    keys = table.select(["posted_ts", "txn_id"]).to_pandas().sort_values(["posted_ts", "txn_id"], kind="stable")
+    repeat = keys.duplicated("txn_id", keep="first")
+    order = list(keys.index[~repeat]) + list(keys.index[repeat])
+    ordered = table.take(pa.array(order))
+    folder = tempfile.mkdtemp(prefix="mercato-feed-")
+    size = -(-ordered.num_rows // parts)
+    arrived = time.time() - parts * 60
+    files = []
+    for i in range(parts):
+        path = os.path.join(folder, f"merchant_txns-{i:03d}.parquet")
+        pq.write_table(ordered.slice(i * size, size), path)
+        os.utime(path, (arrived + 60 * i, arrived + 60 * i))
         files.append(path)
     return files
 
@@ -151,3 +178,21 @@ def test_compacted_log_reads_the_same(spark):
         return sorted(map(str, (tuple(r) for r in latest_rows(spark, base + "/log", ["k"], snapshot).collect())))
 
     assert rows() == rows(first) == rows(second) == sorted(map(str, [("a", 4), ("b", 7), ("c", 8), (None, 9)]))
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_bounded_redelivery_state_still_counts_once(spark, request, which):
+    """Arrivals in posting order with redeliveries later, and a one-hour redelivery
+    window: copies older than the window are dropped as late, newer ones by state; the
+    result equals the exact one."""
+    src = request.getfixturevalue(which)
+    files = _redelivery_feed(src, 6)
+    feed = _stage(files, 6)
+    out = tempfile.mkdtemp(prefix="mercato-stream-out-")
+    daily = merchant_feed.maintain_merchant_daily_fees(spark, feed, out, files_per_trigger=1,
+                                                       redelivery_window="1 hour")
+    txns = merchant_feed.write_distinct_transactions(spark, feed, out, files_per_trigger=1,
+                                                     redelivery_window="1 hour")
+    con = duck_connection(src)
+    assert_same(daily, con, merchant_feed.MERCHANT_FEE_STREAM_SQL)
+    assert_same(txns, con, merchant_feed.MERCHANT_TXN_DEDUP_STREAM_SQL)
