@@ -46,3 +46,15 @@ def test_rfm_has_no_window_over_all_customers(spark, sf_small):
     scores = customers.rfm_scores(cleaning.purchases(read_table(spark, sf_small, "invoice_lines")))
     plan = _plan(scores)
     assert "Window [ntile" not in plan and "Window [row_number" not in plan
+
+
+def test_no_report_has_a_cross_product_or_python(spark, sf_small):
+    """Every report and job: no cartesian or nested-loop join, no Python evaluation."""
+    from mercato.__main__ import reports
+    flagged = {}
+    for name, fn in sorted(reports().items()):
+        plan = fn(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        hits = [k for k in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "EvalPython") if k in plan]
+        if hits:
+            flagged[name] = hits
+    assert len(reports()) >= 100 and flagged == {}
