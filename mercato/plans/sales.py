@@ -420,3 +420,26 @@ def excess_loss_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 EXCESS_LOSS_LINES_SQL = """
 SELECT row_id, sales, profit, discount FROM order_lines WHERE profit < -sales
 """
+
+
+def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.return_rate_by_category(*_lines_returns(spark, data_dir))
+
+
+RETURN_RATE_BY_CATEGORY_SQL = f"""
+WITH {sq.FLAGGED_CTE},
+long AS (
+  SELECT 'category' AS dimension, category AS value, order_id, sales, is_returned FROM flagged
+  UNION ALL SELECT 'sub_category', sub_category, order_id, sales, is_returned FROM flagged
+),
+per AS (
+  SELECT dimension, value, count(DISTINCT order_id) AS orders,
+         count(DISTINCT CASE WHEN is_returned THEN order_id END) AS returned_orders,
+         CAST(sum(sales) AS DECIMAL(38,2)) AS gross_sales,
+         CAST(coalesce(sum(sales) FILTER (WHERE is_returned), 0) AS DECIMAL(38,2)) AS returned_sales
+  FROM long GROUP BY dimension, value
+)
+SELECT dimension, value, orders, returned_orders, {sq.pct('returned_orders', 'orders')} AS order_return_rate,
+       gross_sales, returned_sales, {sq.pct('returned_sales', 'gross_sales')} AS sales_return_rate
+FROM per
+"""

@@ -28,6 +28,7 @@ CASES = [
     (sales.yoy_growth, sales.YOY_GROWTH_SQL),
     (sales.best_ship_mode, sales.BEST_SHIP_MODE_SQL),
     (sales.return_cost_impact, sales.RETURN_COST_IMPACT_SQL),
+    (sales.return_rate_by_category, sales.RETURN_RATE_BY_CATEGORY_SQL),
     (sales.discount_by_customer_value, sales.DISCOUNT_BY_CUSTOMER_VALUE_SQL),
     (sales.net_trend, sales.NET_TREND_SQL),
     (sales.net_breakdown, sales.NET_BREAKDOWN_SQL),
