@@ -167,15 +167,17 @@ def ntile(rank: str | Column, n: str | Column, tiles: int) -> Column:
 
 
 def exact_quantiles(df: DataFrame, group_col: str, value_col: str, tie_col: str,
-                    probabilities: Sequence[float], prefix: str = "q") -> DataFrame:
+                    probabilities: Sequence[float], prefix: str = "q", few_groups: bool = True) -> DataFrame:
     """Exact quantiles per group by linear interpolation between order statistics
     (position p·(n−1) counted from 0), as doubles; nulls are ignored.
 
     Values are first counted per (group, value), so only distinct values are ranked:
     a running total of the counts over (group, value) gives each distinct value the
     range of order statistics it covers, and only the values covering the positions
-    around each p are kept. No task holds a whole group. For a small set of groups.
-    ``tie_col`` is not needed for exactness and is kept for call compatibility.
+    around each p are kept. No task holds a whole group. With ``few_groups`` (measures,
+    segments) the per-group totals are broadcast; otherwise (one group per customer)
+    they are joined by key. ``tie_col`` is not needed for exactness and is kept for
+    call compatibility.
     """
     counts = (
         df.where(F.col(value_col).isNotNull())
@@ -185,7 +187,8 @@ def exact_quantiles(df: DataFrame, group_col: str, value_col: str, tie_col: str,
     ranked = with_running_total(counts, [F.col(group_col).asc_nulls_first(), F.col("_v").asc()], "_w", "_upto")
     groups = ranked.groupBy(F.col(group_col).alias("_g")).agg(
         F.min(F.col("_upto") - F.col("_w")).alias("_start"), F.sum("_w").alias("_n"))
-    located = ranked.join(F.broadcast(groups), F.col(group_col).eqNullSafe(F.col("_g"))).select(
+    located = ranked.join(F.broadcast(groups) if few_groups else groups,
+                          F.col(group_col).eqNullSafe(F.col("_g"))).select(
         group_col, "_v", (F.col("_upto") - F.col("_w") - F.col("_start")).alias("_first"),
         (F.col("_upto") - F.col("_start")).alias("_end"), "_n")
 

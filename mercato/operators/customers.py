@@ -287,3 +287,25 @@ def segment_cancellation_rate(scores: DataFrame, invoices: DataFrame) -> DataFra
         "cancelled_value",
         ratio("cancelled_value", "customers", 2).alias("value_per_customer"),
     )
+
+
+def repeat_purchase_interval(purchases: DataFrame) -> DataFrame:
+    """Per purchasing customer: distinct purchase invoices and the exact median of the
+    calendar days between consecutive ones (null with a single invoice).
+
+    Invoices are numbered across the cluster in (customer, time, invoice) order, and each
+    is joined to its successor by (customer, number + 1): an equi-join on unique keys,
+    so a customer with a third of all invoices is spread over many tasks instead of one
+    window partition. Medians per customer rank distinct (customer, gap) counts.
+    """
+    invoices = purchases.groupBy("customer_id", "invoice_no").agg(F.min("invoice_date").alias("invoice_date"))
+    numbered = with_row_number(invoices, [F.col("customer_id").asc(), F.col("invoice_date").asc(),
+                                          F.col("invoice_no").asc()], "_n")
+    nxt = numbered.select(F.col("customer_id").alias("_c"), (F.col("_n") - 1).alias("_prev_n"),
+                          F.col("invoice_date").alias("_next_date"))
+    gaps = numbered.join(nxt, (F.col("customer_id") == F.col("_c")) & (F.col("_n") == F.col("_prev_n"))).select(
+        "customer_id", F.datediff(F.to_date("_next_date"), F.to_date("invoice_date")).alias("gap_days"), "_n")
+    medians = exact_quantiles(gaps, "customer_id", "gap_days", "_n", [0.5], prefix="median_", few_groups=False)
+    counts = invoices.groupBy("customer_id").agg(F.count(F.lit(1)).alias("invoices"))
+    return counts.join(medians, "customer_id", "left").select(
+        "customer_id", "invoices", F.col("median_50").alias("median_interval_days"))

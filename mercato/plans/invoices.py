@@ -339,3 +339,23 @@ SELECT segment, customers, cancelling_customers, {sq.pct('cancelling_customers',
        cancelled_value, {sq.ratio('cancelled_value', 'customers', 2)} AS value_per_customer
 FROM per
 """
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repeat_purchase_interval(cleaning.valid_purchases(_invoices(spark, data_dir)))
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = f"""
+WITH inv AS (
+  SELECT customer_id, invoice_no, min(invoice_date) AS invoice_date FROM invoice_lines
+  WHERE {sq.VALID_PURCHASE} GROUP BY 1, 2
+),
+gaps AS (
+  SELECT customer_id,
+         date_diff('day', CAST(invoice_date AS DATE),
+                   CAST(lead(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date, invoice_no) AS DATE)) AS gap
+  FROM inv
+)
+SELECT customer_id, count(*) AS invoices, quantile_cont(CAST(gap AS DOUBLE), 0.5) AS median_interval_days
+FROM gaps GROUP BY customer_id
+"""

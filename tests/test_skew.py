@@ -76,3 +76,9 @@ def test_capped_sample_with_a_hot_customer(skewed):
     df, con = skewed
     sql = invoice_plans.CAPPED_PURCHASE_SAMPLE_SQL.replace("LIMIT 50000", "LIMIT 700")
     assert_same(cleaning.capped_purchase_sample(df, 700), con, sql)
+
+
+def test_purchase_intervals_with_a_hot_customer(skewed):
+    df, con = skewed
+    assert_same(customers.repeat_purchase_interval(cleaning.valid_purchases(df)), con,
+                invoice_plans.REPEAT_PURCHASE_INTERVAL_SQL)
