@@ -309,3 +309,23 @@ def repeat_purchase_interval(purchases: DataFrame) -> DataFrame:
     counts = invoices.groupBy("customer_id").agg(F.count(F.lit(1)).alias("invoices"))
     return counts.join(medians, "customer_id", "left").select(
         "customer_id", "invoices", F.col("median_50").alias("median_interval_days"))
+
+
+NEW_CUSTOMER = "New customer"
+
+
+def rfm_segment_migration(purchases: DataFrame, as_of: F.Column | None = None) -> DataFrame:
+    """How customers moved between RFM segments: each customer scored on the purchases
+    before ``as_of`` (default: the first day of the quarter of the latest purchase) and
+    scored on all purchases, counted per (from_segment, to_segment). Customers with no
+    purchase before ``as_of`` come from 'New customer'. Both scorings are the full RFM
+    scoring, each over its own purchases and latest date; the join is one row per
+    customer on each side."""
+    cutoff = as_of if as_of is not None else purchases.select(
+        F.trunc(F.max("invoice_date"), "quarter")).scalar()
+    earlier = rfm_scores(purchases.where(F.to_date("invoice_date") < cutoff)).select(
+        "customer_id", F.col("segment").alias("from_segment"))
+    now = rfm_scores(purchases).select("customer_id", F.col("segment").alias("to_segment"))
+    moved = now.join(earlier, "customer_id", "left").select(
+        F.coalesce("from_segment", F.lit(NEW_CUSTOMER)).alias("from_segment"), "to_segment")
+    return moved.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))

@@ -168,29 +168,32 @@ FROM purchases, lat GROUP BY customer_id
 """
 
 
-def scored_sql(conventional: bool = False, with_purchases: bool = True) -> str:
-    """CTEs ending in ``scored``: the RFM table, over the ``purchases`` CTE (included
-    unless the caller defines it)."""
+def scored_sql(conventional: bool = False, with_purchases: bool = True, source: str = "purchases",
+               prefix: str = "", name: str = "scored") -> str:
+    """CTEs ending in ``name``: the RFM table over the ``source`` CTE (the ``purchases``
+    CTE is included unless the caller defines it). ``prefix`` keeps the helper CTE names
+    apart when a statement scores twice."""
     f_dir, m_dir = ("ASC", "ASC") if conventional else ("DESC", "DESC")
     head = f"{sq.PURCHASES_CTE},\n" if with_purchases else ""
-    return head + f"""act AS (SELECT customer_id, max(invoice_date) AS last_purchase, count(DISTINCT invoice_no) AS frequency,
-               CAST(sum(unit_price * quantity) AS DECIMAL(38,2)) AS monetary FROM purchases GROUP BY 1),
-lat AS (SELECT CAST(max(invoice_date) AS DATE) AS d FROM purchases),
-met AS (SELECT act.*, CAST(date_diff('day', CAST(last_purchase AS DATE), lat.d + 1) AS INTEGER) AS recency_days
-        FROM act, lat),
-tiles AS (
+    a, l, t, x = (f"{prefix}act", f"{prefix}lat", f"{prefix}met", f"{prefix}tiles")
+    return head + f"""{a} AS (SELECT customer_id, max(invoice_date) AS last_purchase, count(DISTINCT invoice_no) AS frequency,
+               CAST(sum(unit_price * quantity) AS DECIMAL(38,2)) AS monetary FROM {source} GROUP BY 1),
+{l} AS (SELECT CAST(max(invoice_date) AS DATE) AS d FROM {source}),
+{t} AS (SELECT {a}.*, CAST(date_diff('day', CAST(last_purchase AS DATE), {l}.d + 1) AS INTEGER) AS recency_days
+        FROM {a}, {l}),
+{x} AS (
   SELECT *, CAST(ntile(5) OVER (ORDER BY recency_days DESC, customer_id) AS INTEGER) AS r,
          CAST(ntile(5) OVER (ORDER BY frequency {f_dir}, customer_id) AS INTEGER) AS f,
          CAST(ntile(5) OVER (ORDER BY monetary {m_dir}, customer_id) AS INTEGER) AS m
-  FROM met
+  FROM {t}
 ),
-scored AS (
+{name} AS (
   SELECT *, CAST(100 * r + 10 * f + m AS INTEGER) AS rfm_score,
          CASE WHEN r = 5 AND f >= 4 THEN 'Champions' WHEN r >= 4 AND f >= 3 THEN 'Loyal Customers'
               WHEN r = 5 AND f <= 2 THEN 'New Customers' WHEN r >= 4 AND f <= 2 THEN 'Potential Loyalists'
               WHEN r <= 2 AND f >= 4 THEN 'At Risk' WHEN r <= 2 AND f <= 2 THEN 'Lost Customers'
               ELSE 'Average Customers' END AS segment
-  FROM tiles
+  FROM {x}
 )"""
 
 
@@ -359,3 +362,19 @@ gaps AS (
 SELECT customer_id, count(*) AS invoices, quantile_cont(CAST(gap AS DOUBLE), 0.5) AS median_interval_days
 FROM gaps GROUP BY customer_id
 """
+
+
+def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rfm_segment_migration(_purchases(spark, data_dir))
+
+
+RFM_SEGMENT_MIGRATION_SQL = f"""
+WITH {sq.PURCHASES_CTE},
+earlier AS (SELECT * FROM purchases
+            WHERE CAST(invoice_date AS DATE) < (SELECT CAST(date_trunc('quarter', max(invoice_date)) AS DATE) FROM purchases)),
+{scored_sql(with_purchases=False, source="earlier", prefix="e_", name="scored_earlier")},
+{scored_sql(with_purchases=False, source="purchases", prefix="n_", name="scored_now")}
+SELECT coalesce(e.segment, 'New customer') AS from_segment, n.segment AS to_segment, count(*) AS customers
+FROM scored_now n LEFT JOIN scored_earlier e ON n.customer_id = e.customer_id
+GROUP BY 1, 2
+"""

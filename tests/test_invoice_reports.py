@@ -25,6 +25,7 @@ CASES = [
     (invoices.segment_value, invoices.SEGMENT_VALUE_SQL),
     (invoices.segment_cancellation_rate, invoices.SEGMENT_CANCELLATION_RATE_SQL),
     (invoices.repeat_purchase_interval, invoices.REPEAT_PURCHASE_INTERVAL_SQL),
+    (invoices.rfm_segment_migration, invoices.RFM_SEGMENT_MIGRATION_SQL),
     (invoices.product_cancellations, invoices.PRODUCT_CANCELLATIONS_SQL),
     (invoices.top_cancelled_products, invoices.TOP_CANCELLED_PRODUCTS_SQL),
     (invoices.cancellation_trend, invoices.CANCELLATION_TREND_SQL),
