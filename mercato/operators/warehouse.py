@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.functions.ranking import with_dense_number, with_row_number
+from mercato.functions.ranking import with_dense_number, with_group_row_number, with_row_number
 
 LOCATION = ["city", "state", "region", "country", "postal_code"]
 PRODUCT = ["product_id", "product_name", "category", "sub_category"]
@@ -112,6 +112,50 @@ def dim_customer(lines: DataFrame) -> DataFrame:
     return with_surrogate_key(lines.select(*CUSTOMER).distinct(), "customer_key", CUSTOMER)
 
 
+_NATURAL = {
+    "dim_sales_manager": ["person"],
+    "dim_location": LOCATION + ["person"],
+    "dim_product": PRODUCT,
+    "dim_customer": CUSTOMER,
+}
+_KEYS = {"dim_sales_manager": "sales_manager_key", "dim_location": "location_key",
+         "dim_product": "product_key", "dim_customer": "customer_key"}
+
+
+def keyed_dimensions(lines: DataFrame, managers: DataFrame) -> dict[str, DataFrame]:
+    """All four dimensions keyed by one distributed ranking instead of four.
+
+    Their natural columns are all text, so the distinct tuples of every dimension are
+    stacked into one frame tagged with the dimension's name, numbered within each
+    dimension in the order of its natural columns (ascending, nulls first) and split
+    back. The keys equal those of the per-dimension functions."""
+    width = max(len(cols) for cols in _NATURAL.values())
+    slots = [f"_n{i}" for i in range(width)]
+    sources = {
+        "dim_sales_manager": managers.select("person").distinct(),
+        "dim_location": location_manager_pairs(lines, managers),
+        "dim_product": lines.select(*PRODUCT).distinct(),
+        "dim_customer": lines.select(*CUSTOMER).distinct(),
+    }
+    stacked = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("_dim"),
+                  *[(F.col(_NATURAL[name][i]) if i < len(_NATURAL[name]) else F.lit(None).cast("string")).alias(slot)
+                    for i, slot in enumerate(slots)])
+        for name, df in sources.items()
+    ])
+    ranked = with_group_row_number(stacked, ["_dim"], [F.col(c).asc_nulls_first() for c in slots], "_key")
+    dims = {
+        name: ranked.where(F.col("_dim") == name).select(
+            F.col("_key").cast("long").alias(_KEYS[name]),
+            *[F.col(slot).alias(col) for slot, col in zip(slots, _NATURAL[name])])
+        for name in _NATURAL
+    }
+    managers_keyed = dims["dim_sales_manager"]
+    dims["dim_location"] = null_safe_join(dims["dim_location"], managers_keyed, ["person"], "left").select(
+        "location_key", *LOCATION, "person", "sales_manager_key")
+    return dims
+
+
 def _lookup(lines: DataFrame, dim: DataFrame, on: list[str], key: str) -> DataFrame:
     """Inner equi-join on ``on`` (null never equals) bringing in ``key``."""
     right = dim.select(*[F.col(c).alias(f"_d_{c}") for c in on], key)

@@ -78,21 +78,14 @@ FROM (SELECT DISTINCT customer_id, customer_name, segment FROM order_lines)
 
 
 def write_star(spark: SparkSession, lines: DataFrame, managers: DataFrame, folder: str) -> dict[str, str]:
-    """Build and write the star into ``folder``: dimensions first, each read back so the
-    fact joins to the keys as written; then the fact, partitioned by order year.
-    Returns the path of each table."""
+    """Build and write the star into ``folder``: the four dimensions first (keyed by one
+    ranking), read back so the fact joins to the keys as written; then the fact,
+    partitioned by order year. Returns the path of each table."""
     paths = {name: f"{folder}/{name}" for name in STAR_TABLES}
-    manager_dim = wh.dim_sales_manager(managers)
-    manager_dim.to(wh.DIMENSION_SCHEMAS["dim_sales_manager"]).write.parquet(paths["dim_sales_manager"])
-    manager_dim = spark.read.parquet(paths["dim_sales_manager"])
-    built = {
-        "dim_location": wh.dim_location(lines, managers, manager_dim),
-        "dim_product": wh.dim_product(lines),
-        "dim_customer": wh.dim_customer(lines),
-    }
+    built = wh.keyed_dimensions(lines, managers)
     for name, df in built.items():
         df.to(wh.DIMENSION_SCHEMAS[name]).write.parquet(paths[name])
-    dims = {name: spark.read.parquet(paths[name]) for name in built}
+    dims = {name: spark.read.parquet(paths[name]) for name in built if name != "dim_sales_manager"}
     fact = wh.fact_orders(lines, dims["dim_location"], dims["dim_product"], dims["dim_customer"])
     write_fact(fact, paths["fact_orders"])
     return paths
