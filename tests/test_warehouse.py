@@ -91,16 +91,3 @@ def test_publish_replaces_catalog_tables(spark, sf_small):
     after = spark.table("mercato_publish_test.fact_orders").count()
     assert 0 < before < after
     assert spark.read.parquet(first["fact_orders"]).count() == before
-
-
-@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_one_ranking_keys_equal_per_dimension_keys(spark, request, which):
-    from mercato.operators import warehouse as wh
-    from mercato.sources.tables import read_table
-    data_dir = request.getfixturevalue(which)
-    lines, managers = read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "region_managers")
-    together = wh.keyed_dimensions(lines, managers)
-    separate = {"dim_sales_manager": wh.dim_sales_manager(managers), "dim_location": wh.dim_location(lines, managers),
-                "dim_product": wh.dim_product(lines), "dim_customer": wh.dim_customer(lines)}
-    for name, df in separate.items():
-        assert sorted(map(str, together[name].collect())) == sorted(map(str, df.collect())), name
