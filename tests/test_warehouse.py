@@ -71,6 +71,11 @@ def test_reports_agree_from_star_and_from_lines(spark, sf_small):
     returns = read_table(spark, sf_small, "order_returns")
     clean = lines.join(wh.star_integrity(lines, managers), "row_id", "left_anti")
     star = read_star(spark, write_star(spark, clean, managers, fresh_folder(spark, "route_test")))
+    from pyspark.sql import functions as F
+    fact = star["fact_orders"]
+    assert fact.count() == clean.count()
+    totals = [F.sum("sales"), F.sum("profit"), F.sum("quantity")]
+    assert tuple(fact.agg(*totals).first()) == tuple(clean.agg(*totals).first())
     wide = wh.star_lines(star)
     for report in (ops.kpi_summary, ops.best_ship_mode, ops.yoy_growth, ops.net_breakdown):
         a = sorted(map(str, report(clean, returns).collect()))
