@@ -118,13 +118,18 @@ def register_star(tables: dict[str, DataFrame]) -> None:
 
 def publish_star(spark: SparkSession, paths: dict[str, str], database: str) -> None:
     """Point external catalog tables ``database.<table>`` at a written load, replacing
-    the tables of an earlier load. Dropping an external table removes only its catalog
-    entry; the files of every load stay where they are. The fact's order-year
+    the tables of an earlier load. Only external tables are replaced (dropping one
+    removes only its catalog entry; the files of every load stay where they are); a
+    managed table of the same name is an error, never dropped. The fact's order-year
     partitions are discovered after the table is created."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, path in paths.items():
         qualified = f"{database}.{name}"
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        if spark.catalog.tableExists(qualified):
+            kind = spark.catalog.getTable(qualified).tableType
+            if kind != "EXTERNAL":
+                raise ValueError(f"{qualified} is a {kind.lower()} table; only external tables are replaced")
+            spark.sql(f"DROP TABLE {qualified}")
         spark.catalog.createTable(qualified, path=path, source="parquet")
         if name == "fact_orders":
             spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")

@@ -96,3 +96,16 @@ def test_publish_replaces_catalog_tables(spark, sf_small):
     after = spark.table("mercato_publish_test.fact_orders").count()
     assert 0 < before < after
     assert spark.read.parquet(first["fact_orders"]).count() == before
+
+
+def test_publish_refuses_to_replace_a_managed_table(spark, sf_small):
+    from mercato.plans.warehouse import publish_star, write_star
+    from mercato.sources.storage import fresh_folder
+    from mercato.sources.tables import read_table
+    spark.sql("CREATE DATABASE IF NOT EXISTS mercato_managed_test")
+    spark.range(3).write.saveAsTable("mercato_managed_test.dim_product")
+    lines, managers = read_table(spark, sf_small, "order_lines"), read_table(spark, sf_small, "region_managers")
+    paths = write_star(spark, lines, managers, fresh_folder(spark, "publish_guard"))
+    with pytest.raises(ValueError):
+        publish_star(spark, paths, "mercato_managed_test")
+    assert spark.table("mercato_managed_test.dim_product").count() == 3
