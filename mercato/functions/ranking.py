@@ -31,7 +31,8 @@ _POSITION_BITS = 33
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
     """Range partitions for ``df``: enough for the optimizer's size estimate at Spark's
     advisory partition size, at most ``spark.sql.shuffle.partitions``. The estimate is an
-    upper bound for aggregated inputs, so partitions err on the small side."""
+    upper bound for aggregated inputs, so any error gives more partitions than needed,
+    never partitions too large for a task."""
     if partitions:
         return partitions
     conf = df.sparkSession.conf
