@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.functions import sql_text as sq
 from mercato.operators import cleaning, cohorts, customers
 from mercato.plans.invoices import scored_sql
-from mercato.sources.storage import fresh_folder
+from mercato.sources.storage import fresh_folder, write_tables
 from mercato.sources.tables import read_table
 
 
@@ -133,7 +133,8 @@ CUSTOMER_BEHAVIOR_SQL = f"WITH {_ENTRY_CTE} SELECT * FROM behavior"
 def entry_product_cohort_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the merchandise lines once, then build and write the entry-product,
     product-group, retention, customer-base and behaviour tables, each step reading the
-    tables already written, and summarize behaviour into the final cohort table.
+    tables already written (independent steps are written concurrently), and summarize
+    behaviour into the final cohort table.
     Repeats do not change a customer's months, so retention reads the staged lines.
     Returns the final table as written."""
     invoices = read_table(spark, data_dir, "invoice_lines")
@@ -144,13 +145,19 @@ def entry_product_cohort_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     merch = write("merchandise_lines", cleaning.merchandise_lines(invoices))
-    entries = write("entry_products", cohorts.entry_products(merch))
-    groups = write("product_groups", cohorts.product_groups(merch))
-    retention = write("next_month_retention", cohorts.next_month_retention(merch))
-    write("customer_base", cohorts.customer_base(merch, invoices, entries=entries, groups=groups))
-    behavior = write("customer_behavior", cohorts.customer_behavior(
-        merch, merch, invoices, entries=entries, groups=groups, retention=retention))
-    return write("entry_product_cohorts", cohorts.entry_product_cohorts(behavior))
+    first = write_tables(spark, folder, {
+        "entry_products": cohorts.entry_products(merch),
+        "product_groups": cohorts.product_groups(merch),
+        "next_month_retention": cohorts.next_month_retention(merch),
+    })
+    entries, groups, retention = (first["entry_products"], first["product_groups"],
+                                  first["next_month_retention"])
+    second = write_tables(spark, folder, {
+        "customer_base": cohorts.customer_base(merch, invoices, entries=entries, groups=groups),
+        "customer_behavior": cohorts.customer_behavior(merch, merch, invoices, entries=entries, groups=groups,
+                                                       retention=retention),
+    })
+    return write("entry_product_cohorts", cohorts.entry_product_cohorts(second["customer_behavior"]))
 
 
 ENTRY_PRODUCT_COHORT_RUN_SQL = f"""

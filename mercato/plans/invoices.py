@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.functions import sql_text as sq
 from mercato.operators import cleaning, customers
-from mercato.sources.storage import fresh_folder
+from mercato.sources.storage import fresh_folder, write_tables
 from mercato.sources.tables import read_table
 
 INVOICE_COLS = "line_id, invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country"
@@ -69,10 +69,11 @@ def invoice_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the de-duplicated purchases table and the cancellations table to a new
     folder and return the purchases as written."""
     invoices = _invoices(spark, data_dir)
-    folder = fresh_folder(spark, "invoice_staging")
-    cleaning.purchases(invoices).write.parquet(f"{folder}/purchases")
-    cleaning.cancellation_lines(invoices).write.parquet(f"{folder}/cancellations")
-    return spark.read.parquet(f"{folder}/purchases")
+    written = write_tables(spark, fresh_folder(spark, "invoice_staging"), {
+        "purchases": cleaning.purchases(invoices),
+        "cancellations": cleaning.cancellation_lines(invoices),
+    })
+    return written["purchases"]
 
 
 INVOICE_STAGING_SQL = f"WITH {sq.PURCHASES_CTE} SELECT {INVOICE_COLS} FROM purchases"

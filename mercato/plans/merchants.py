@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.functions import sql_text as sq
 from mercato.operators import merchants as ops
-from mercato.sources.storage import fresh_folder
+from mercato.sources.storage import fresh_folder, write_tables
 from mercato.sources.tables import read_table
 
 DISTINCT_TXNS_CTE = """txns AS (
@@ -34,11 +34,12 @@ def merchant_interchange_report(spark: SparkSession, data_dir: str) -> DataFrame
     """Write the de-duplicated summary, the monthly trend and the top-merchant table to
     a new folder; return the summary as written."""
     txns, accounts = _txns(spark, data_dir), _accounts(spark, data_dir)
-    folder = fresh_folder(spark, "merchant_interchange_report")
-    ops.monthly_trend(txns).write.parquet(f"{folder}/monthly_trend")
-    ops.top_merchants(txns, accounts).write.parquet(f"{folder}/top_merchants")
-    ops.interchange_summary(txns).write.parquet(f"{folder}/summary")
-    return spark.read.parquet(f"{folder}/summary")
+    written = write_tables(spark, fresh_folder(spark, "merchant_interchange_report"), {
+        "monthly_trend": ops.monthly_trend(txns),
+        "top_merchants": ops.top_merchants(txns, accounts),
+        "summary": ops.interchange_summary(txns),
+    })
+    return written["summary"]
 
 
 MERCHANT_INTERCHANGE_REPORT_SQL = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.ranking import with_dense_number
 from mercato.operators import warehouse as wh
-from mercato.sources.storage import fresh_folder
+from mercato.sources.storage import fresh_folder, write_tables
 from mercato.sources.tables import read_table
 
 DIMENSIONS = ("dim_sales_manager", "dim_location", "dim_product", "dim_customer")
@@ -90,9 +90,7 @@ def write_star(spark: SparkSession, lines: DataFrame, managers: DataFrame, folde
         "dim_product": wh.dim_product(lines),
         "dim_customer": wh.dim_customer(lines),
     }
-    for name, df in built.items():
-        df.to(wh.DIMENSION_SCHEMAS[name]).write.parquet(paths[name])
-    dims = {name: spark.read.parquet(paths[name]) for name in built}
+    dims = write_tables(spark, folder, built, wh.DIMENSION_SCHEMAS)
     fact = wh.fact_orders(lines, dims["dim_location"], dims["dim_product"], dims["dim_customer"])
     write_fact(fact, paths["fact_orders"])
     return paths

@@ -40,3 +40,22 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the work root."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/mercato/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def write_tables(spark: SparkSession, folder: str, tables: dict, schemas: dict | None = None) -> dict:
+    """Write independent tables into ``folder`` (one sub-folder each, never an existing
+    one) and return them read back. The writes are submitted as concurrent Spark jobs,
+    so small tables do not wait for each other and a large one shares the cluster; an
+    error in any write is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(name: str) -> None:
+        df = tables[name]
+        if schemas and name in schemas:
+            df = df.to(schemas[name])
+        df.write.parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(len(tables), 1)) as pool:
+        for future in [pool.submit(write, name) for name in tables]:
+            future.result()
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
