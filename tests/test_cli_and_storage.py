@@ -31,3 +31,19 @@ def test_jobs_write_under_the_work_root(spark, sf_small):
     scored = invoices.rfm_segmentation_run(spark, sf_small)
     written = scored.inputFiles()
     assert written and all(root.replace("file:", "") in f.replace("file:", "") for f in written)
+
+
+def test_concurrent_writes_raise_on_failure(spark):
+    import tempfile
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from mercato.sources.storage import write_tables
+    folder = tempfile.mkdtemp(prefix="mercato-write-test-")
+    good = spark.range(5)
+    bad = spark.range(5).select(F.raise_error(F.lit("made-up failure for the test")).alias("x"))
+    with pytest.raises(Exception):
+        write_tables(spark, folder, {"good": good, "bad": bad})
+    written = write_tables(spark, folder + "/again", {"a": good, "b": good.withColumn("y", F.col("id") * 2)})
+    assert written["a"].count() == 5 and written["b"].agg(F.sum("y")).first()[0] == 20
