@@ -67,6 +67,11 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     })
     counted = counted.withColumn("_runs", _sorted_runs(F.col("_runs"))).withColumn(
         "_runs", _repeated_positions(F.col("_runs"))).withColumn("n_repeat_words", _covered_words(F.col("_runs")))
+    # A generator's output is where Spark stops pushing filters down. Without it, a filter on
+    # the verdict would repeat the nested expressions above many times over.
+    counts = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words")
+    own = [c for c in docs.columns if c not in counts]
+    counted = counted.select(*own, F.inline(F.array(F.struct(*counts))))
     per = lambda n, of: F.when(F.col(of) > 0, F.col(n) / F.col(of)).otherwise(F.lit(0.0))
     return counted.withColumns({
         "mean_word_length": per("word_chars", "n_words"),
@@ -74,7 +79,7 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "stop_word_ratio": per("n_stop_words", "n_words"),
         "dup_line_ratio": per("n_dup_lines", "n_lines"),
         "repeat_ratio": per("n_repeat_words", "n_words"),
-    }).drop("_words", "_lines", "_runs")
+    })
 
 
 def failed_rules(rules: tuple[Rule, ...] = RULES) -> Column:
