@@ -12,15 +12,16 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,7 +29,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _LATIN = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ɏ"
 _LATIN_SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+"
 _LATIN_TEXT = "[\t\n\r\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]*"
-MEMO = 300_000  # pre-tokens whose ids a task remembers, and as many from before
+MEMO = 120_000  # pre-tokens whose ids a task remembers, and as many from before
 
 
 class PerfectHash:
@@ -156,16 +157,14 @@ class Encoder(dict):
         return list(chain.from_iterable(map(self.__getitem__, pieces)))
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of each whole text; an empty array for null and empty texts."""
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Replace ``text`` by ``ids``, the token ids of the whole text: an empty array for null
+    and empty texts. An earlier column ``ids`` is replaced."""
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(vocabulary)
-        for batch in batches:
-            yield pd.Series([np.array(encoder.encode(t), np.int32) for t in batch], dtype=object)
+    def arrays(encoder: Encoder, texts: list[str | None]) -> list[pa.Array]:
+        return [pa.array([np.array(encoder.encode(t), np.int32) for t in texts], pa.list_(pa.int32()))]
 
-    return ids(text)
+    return _for_texts(docs, vocabulary, text, "ids array<int>", arrays)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -179,20 +178,39 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return content(ids)
 
 
-def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
-    """Encode each whole text, decode the ids again, and return digests of both, to compare
-    tokenized corpora without moving them: ``n_tokens``, ``ids_sha256`` (of the decimal ids
-    joined by commas) and ``decoded_sha256``."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Encode each whole text, decode the ids again, and replace ``text`` by digests of both,
+    to compare tokenized corpora without moving them: ``n_tokens``, ``ids_sha256`` (of the
+    decimal ids joined by commas) and ``decoded_sha256``."""
+    decimal = {i: b"%d" % i for i in vocabulary.tokens}
+
+    def arrays(encoder: Encoder, texts: list[str | None]) -> list[pa.Array]:
+        counts, of_ids, of_bytes = [], [], []
+        for one in texts:
+            ids = encoder.encode(one)
+            counts.append(len(ids))
+            of_ids.append(hashlib.sha256(b",".join(map(decimal.__getitem__, ids))).hexdigest())
+            of_bytes.append(hashlib.sha256(vocabulary.decode(ids)).hexdigest())
+        return [pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())]
+
+    return _for_texts(docs, vocabulary, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", arrays)
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder, decimal = Encoder(vocabulary), {i: b"%d" % i for i in vocabulary.tokens}
+
+def _for_texts(docs: DataFrame, vocabulary: Vocabulary, text: str, added: str, arrays: Callable) -> DataFrame:
+    """Replace ``text`` by what ``arrays`` makes of it, a few hundred rows at a time, so that
+    memory holds little more than the texts themselves."""
+    new = [c.split()[0] for c in added.split(", ")]
+    others = [c for c in docs.columns if c != text and c not in new]
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary)
         for batch in batches:
-            rows = []
-            for text in batch:
-                ids = encoder.encode(text)
-                listed = b",".join(map(decimal.__getitem__, ids))
-                rows.append((len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(vocabulary.decode(ids)).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return digests(text)
+            for start in range(0, batch.num_rows, 250):
+                part = batch.slice(start, 250)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], *arrays(encoder, part.column(len(others)).to_pylist())], [*others, *new])
+
+    schema = docs.select(*others).schema
+    for name, kind in (c.split() for c in added.split(", ")):
+        schema = schema.add(name, kind)
+    return docs.select(*others, text).mapInArrow(encoded, schema)

@@ -77,8 +77,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Number and digest of the tokens of each document, and the digest of what they decode
     to. The rank file lies in ``tokenizer_dir`` (by default what TOKENIZER_DIR names)."""
     vocabulary = bpe.Vocabulary.read(multilingual_ranks(tokenizer_dir))
-    docs = _documents(spark, data_dir, "doc_id", "text")
-    return docs.select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("t")).select("doc_id", "t.*")
+    return bpe.round_trip(_documents(spark, data_dir, "doc_id", "text"), vocabulary)
 
 
 def multilingual_ranks(tokenizer_dir: str | None = None) -> str:
