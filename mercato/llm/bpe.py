@@ -23,6 +23,7 @@ import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The same split for texts of Latin letters alone, where ranges can stand for the classes.
@@ -210,7 +211,5 @@ def _for_texts(docs: DataFrame, vocabulary: Vocabulary, text: str, added: str, a
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], *arrays(encoder, part.column(len(others)).to_pylist())], [*others, *new])
 
-    schema = docs.select(*others).schema
-    for name, kind in (c.split() for c in added.split(", ")):
-        schema = schema.add(name, kind)
+    schema = StructType(docs.select(*others).schema.fields + StructType.fromDDL(added).fields)
     return docs.select(*others, text).mapInArrow(encoded, schema)

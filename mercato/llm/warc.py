@@ -106,8 +106,10 @@ def assemble(records: DataFrame) -> DataFrame:
     originals = captures.where("record_type = 'response'").dropDuplicates(["record_id"]).select(
         F.col("record_id").alias("refers_to"),
         F.struct("record_id", "target_uri", "date", "payload_digest", "payload_length").alias("original"))
+    # Null keys would all meet in one task; a key of its own matches nothing and spreads.
+    pointer = F.coalesce("refers_to", F.concat(F.lit("none "), "record_id")).alias("refers_to")
     return (
-        captures.select("record_id", "refers_to", fields.alias("capture"))
+        captures.select("record_id", pointer, fields.alias("capture"))
         .join(parts.withColumnRenamed("id", "record_id"), "record_id", "left")
         .join(originals, "refers_to", "left")
         .select("capture", "request", "metadata", "original", F.coalesce("n_requests", F.lit(0)).alias("n_requests"),
