@@ -28,43 +28,14 @@ from mercato.sources.storage import work_root
 _POSITION_BITS = 33
 
 
-def _partition_count(df: DataFrame, partitions: int | None) -> int:
-    """Range partitions for ``df``: enough for the optimizer's size estimate at Spark's
-    advisory partition size, at most ``spark.sql.shuffle.partitions``. The estimate is an
-    upper bound for aggregated inputs, so any error gives more partitions than needed,
-    never partitions too large for a task."""
-    if partitions:
-        return partitions
-    conf = df.sparkSession.conf
-    ceiling = max(int(conf.get("spark.sql.shuffle.partitions")), 1)
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        target = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
-    except Exception:  # estimates unavailable (for example on a remote session)
-        return ceiling
-    return max(1, min(ceiling, -(-size // max(target, 1))))
-
-
-def _bytes(text: str) -> int:
-    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    t = text.strip().lower().rstrip("b") or "0"
-    if t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)
-
-
-def _range_tagged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> tuple[DataFrame, int]:
+def _range_tagged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
     """Rows range-partitioned and sorted on ``order``, tagged with their partition and
-    position, frozen in the checkpoint folder; also the number of range partitions."""
+    position, frozen in the checkpoint folder. Unless ``partitions`` fixes their number,
+    adaptive execution merges neighbouring ranges that are small."""
     work_root(df.sparkSession)
-    n = _partition_count(df, partitions)
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_position", F.monotonically_increasing_id())
-    )
-    frozen = tagged.checkpoint(eager=True)
-    return frozen.withColumn("_range", F.shiftright("_position", _POSITION_BITS)), n
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tagged = ranged.sortWithinPartitions(*order).withColumn("_position", F.monotonically_increasing_id())
+    return tagged.checkpoint(eager=True).withColumn("_range", F.shiftright("_position", _POSITION_BITS))
 
 
 def _offsets(frozen: DataFrame, amount: Column, name: str) -> DataFrame:
@@ -83,10 +54,8 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n following ``order``, which must be a total order (end it with
     a unique key) so that the numbering is repeatable."""
-    frozen, n = _range_tagged(df, order, partitions)
+    frozen = _range_tagged(df, order, partitions)
     local = F.col("_position").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    if n == 1:  # one range partition: every offset is 0
-        return frozen.withColumn(name, local + F.lit(1)).drop("_range", "_position")
     offsets = _offsets(frozen, F.lit(1), "_offset")
     return (
         frozen.join(F.broadcast(offsets), "_range")
@@ -119,11 +88,9 @@ def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name
     the total order ``order``. Within a range partition the sum is a window over that
     partition alone (balanced by the range split); across partitions the broadcast
     offsets carry it on."""
-    frozen, n = _range_tagged(df, order, partitions)
+    frozen = _range_tagged(df, order, partitions)
     local = F.sum(weight).over(
         Window.partitionBy("_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    if n == 1:  # one range partition: every offset is 0
-        return frozen.withColumn(name, local).drop("_range", "_position")
     offsets = _offsets(frozen, F.col(weight), "_offset")
     return (
         frozen.withColumn("_local", local)
@@ -133,27 +100,6 @@ def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name
     )
 
 
-def with_group_row_number(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                          name: str = "row_number", size_name: str | None = None,
-                          partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n within each group following ``order`` (a total order within
-    the group). For a small, bounded set of groups (measures, segments): one global
-    numbering over (group, order), less the first number of each group. Adds the
-    group's row count as ``size_name`` when given."""
-    keyed = with_row_number(df, [F.col(c).asc_nulls_first() for c in group_cols] + list(order),
-                            "_global", partitions)
-    starts = keyed.groupBy(*group_cols).agg(
-        F.min("_global").alias("_start"), F.count(F.lit(1)).alias("_size")
-    ).select(*[F.col(c).alias(f"_group_{i}") for i, c in enumerate(group_cols)], "_start", "_size")
-    cond = [F.col(c).eqNullSafe(F.col(f"_group_{i}")) for i, c in enumerate(group_cols)]
-    out = keyed.join(F.broadcast(starts), cond).select(
-        *df.columns,
-        (F.col("_global") - F.col("_start") + F.lit(1)).alias(name),
-        F.col("_size").alias(size_name or "_size"),
-    )
-    return out if size_name else out.drop("_size")
-
-
 def ntile(rank: str | Column, n: str | Column, tiles: int) -> Column:
     """The tile (1..tiles) of rank i among n rows cut into ``tiles`` consecutive tiles
     whose sizes differ by at most one, larger tiles first; equal to SQL ``NTILE``."""

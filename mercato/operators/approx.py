@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import is_valid_purchase
-from mercato.operators.quality import measure_values
+from mercato.operators.quality import measure_names, measure_values
 
 
 def approx_monthly_active_customers(invoices: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -25,12 +25,13 @@ def approx_monthly_active_customers(invoices: DataFrame, rsd: float = 0.01) -> D
 
 def approx_quartiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 1.5·IQR fences of sales and profit. Each quartile is
-    an actual value whose rank is within n/accuracy of the exact rank."""
+    an actual value whose rank is within n/accuracy of the exact rank; a measure without
+    values has nulls."""
     values = measure_values(lines).where(F.col("value").isNotNull())
     q = values.groupBy("measure").agg(
         F.percentile_approx("value", [0.25, 0.75], accuracy).alias("q"))
     q1, q3 = F.col("q")[0], F.col("q")[1]
-    return q.select(
+    return measure_names(lines).join(q, "measure", "left").select(
         "measure", q1.alias("q1"), q3.alias("q3"),
         (q1 - F.lit(1.5) * (q3 - q1)).alias("lower_fence"),
         (q3 + F.lit(1.5) * (q3 - q1)).alias("upper_fence"),

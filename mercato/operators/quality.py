@@ -211,10 +211,16 @@ def measure_values(lines: DataFrame, measures: tuple[str, ...] = MEASURES) -> Da
     return lines.select("row_id", F.explode(pairs).alias("p")).select("p.measure", "p.value", "row_id")
 
 
+def measure_names(lines: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
+    """One row per measure, so that a measure without values is reported too."""
+    return lines.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+
+
 def iqr_outlier_counts(lines: DataFrame, k: float = 1.5,
                        measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Exact quartiles (linear interpolation at p·(n−1)), fences k·IQR outside them and
-    the count of values strictly beyond the fences, per measure.
+    the count of values strictly beyond the fences, per measure. A measure without values
+    has null fences and a count of 0.
 
     The quartiles come from a distributed ranking, so no task holds all values; the
     fences table has one row per measure and is broadcast to count the outliers.
@@ -230,7 +236,7 @@ def iqr_outlier_counts(lines: DataFrame, k: float = 1.5,
         F.count_if((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence")))
         .alias("outlier_count")
     )
-    return fences.join(counted, "measure", "left").select(
+    return measure_names(lines, measures).join(fences, "measure", "left").join(counted, "measure", "left").select(
         "measure", "q1", "q3", "lower_fence", "upper_fence",
         F.coalesce("outlier_count", F.lit(0)).cast("bigint").alias("outlier_count"),
     )

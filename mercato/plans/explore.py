@@ -35,7 +35,8 @@ WHERE table_name IN ('order_lines', 'order_returns', 'region_managers', 'invoice
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = {name: read_table(spark, data_dir, name) for name in SOURCE_TABLES}
+    # Columns are counted as stored, declared or not.
+    tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in SOURCE_TABLES}
     return ops.table_inventory(tables)
 
 

@@ -1,5 +1,5 @@
 """Building blocks of the streaming jobs: feed sources, run-to-completion and an
-exactly-once upsert log for aggregates.
+upsert log for aggregates.
 
 Feeds are folders of Parquet files named ``<table>*.parquet`` (a data folder holding
 ``<table>.parquet`` is a feed of one file). Each job keeps its checkpoint beside its
@@ -8,8 +8,9 @@ and reads only files that arrived since.
 
 Aggregates are stateful streaming aggregations in update mode. ``UpsertLog`` appends
 each micro-batch's changed rows, tagged with the batch id, to a table partitioned by
-batch; a replayed batch that was already written is skipped, so each batch lands once.
-The current value of every key is its row from the latest batch (``latest_rows``);
+batch. A batch that is replayed after a crash is written again, whatever part of it had
+landed before: the current value of every key is its row from the latest batch
+(``latest_rows``), and a replay gives the same rows, so repeats change nothing.
 ``compact_log`` writes those rows to a snapshot so that later reads skip old batches.
 """
 
@@ -58,42 +59,32 @@ def append_files(stream: DataFrame, out_folder: str, name: str, interval: str |
     """Append a stream to a Parquet table with Spark's file sink, whose commit log makes
     every micro-batch land exactly once. Returns the table's path."""
     path = f"{out_folder.rstrip('/')}/{name}"
+    _make_readable(stream, path)
     run_stream(stream.writeStream.format("parquet").option("path", path).outputMode("append"),
                out_folder, name, interval)
     return path
 
 
+def _make_readable(stream: DataFrame, path: str) -> None:
+    """Leave a file without rows in a new folder, so that the table can be read before the
+    first batch has arrived."""
+    stream.sparkSession.createDataFrame([], stream.schema).write.mode("ignore").parquet(path)
+
+
 class UpsertLog:
     """``foreachBatch`` sink appending each batch's changed rows with their batch id."""
 
     def __init__(self, path: str):
         self.path = path
 
-    def _written(self, spark: SparkSession, batch_id: int) -> bool:
-        """Whether this batch's partition already exists. Spark's default output
-        committer moves a job's files into place only when the job commits, so an
-        existing partition is a committed batch."""
-        partition = f"{self.path}/{BATCH}={batch_id}"
-        try:
-            jvm = spark.sparkContext._jvm
-            folder = jvm.org.apache.hadoop.fs.Path(partition)
-            fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-            return bool(fs.exists(folder))
-        except Exception:  # no JVM handle (a remote session): ask the data source instead
-            try:
-                return spark.read.parquet(self.path).where(F.col(BATCH) == batch_id).limit(1).count() > 0
-            except Exception:  # nothing written yet
-                return False
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self._written(batch.sparkSession, batch_id):
-            return
         batch.withColumn(BATCH, F.lit(batch_id)).write.mode("append").partitionBy(BATCH).parquet(self.path)
 
 
 def upsert_stream(stream: DataFrame, out_folder: str, name: str, interval: str | None = None) -> str:
     """Run an aggregating stream in update mode into an upsert log; returns its path."""
     path = f"{out_folder.rstrip('/')}/{name}"
+    _make_readable(stream, f"{path}/{BATCH}=-1")
     run_stream(stream.writeStream.outputMode("update").foreachBatch(UpsertLog(path)), out_folder, name, interval)
     return path
 

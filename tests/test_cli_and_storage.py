@@ -7,9 +7,12 @@ import os
 import subprocess
 import sys
 
+import pytest
+
 from mercato.__main__ import reports
 from mercato.plans import invoices
 from mercato.sources.storage import fresh_folder, work_root
+from mercato.sources.tables import read_table
 
 
 def test_reports_cover_every_plan_module():
@@ -47,3 +50,9 @@ def test_concurrent_writes_raise_on_failure(spark):
         write_tables(spark, folder, {"good": good, "bad": bad})
     written = write_tables(spark, folder + "/again", {"a": good, "b": good.withColumn("y", F.col("id") * 2)})
     assert written["a"].count() == 5 and written["b"].agg(F.sum("y")).first()[0] == 20
+
+
+def test_renamed_column_is_an_error(spark, tmp_path):
+    spark.createDataFrame([("Ann", "East")], "manager string, region string").write.parquet(f"{tmp_path}/region_managers.parquet")
+    with pytest.raises(ValueError, match="person"):
+        read_table(spark, str(tmp_path), "region_managers")

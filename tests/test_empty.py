@@ -37,7 +37,10 @@ def test_sales_reports_are_empty(empty, report):
 
 def test_quality_and_star_are_empty(empty):
     lines, managers = empty["order_lines"], empty["region_managers"]
-    assert quality.iqr_outlier_counts(lines).count() == 0
+    outliers = {r.measure: r for r in quality.iqr_outlier_counts(lines).collect()}
+    assert {m: r.outlier_count for m, r in outliers.items()} == {"sales": 0, "profit": 0}
+    assert outliers["sales"].upper_fence is None
+    assert {r.measure for r in approx.approx_quartiles(lines).collect()} == {"sales", "profit"}
     assert quality.order_quality_audit(lines, empty["order_returns"]).where("violations <> 0").count() == 0
     assert warehouse.star_integrity(lines, managers).count() == 0
     assert warehouse.dim_customer(lines).count() == 0

@@ -136,16 +136,40 @@ def test_whole_table_entry_points(spark, sf_small):
     assert_same(merchant_plans.top_merchants(spark, sf_small), con, merchant_plans.TOP_MERCHANTS_SQL)
 
 
-def test_replayed_batch_is_written_once(spark):
+def test_replay_completes_a_half_written_batch(spark):
     from mercato.streaming.feeds import UpsertLog, latest_rows
     path = tempfile.mkdtemp(prefix="mercato-upsert-") + "/log"
     sink = UpsertLog(path)
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    sink(first, 0)
+    first = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
+    sink(first.where("k = 'a'"), 0)  # a crash left one row of three
     sink(first, 0)
     sink(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
-    assert spark.read.parquet(path).count() == 3
-    assert sorted(tuple(r) for r in latest_rows(spark, path, ["k"]).collect()) == [("a", 5), ("b", 2)]
+    assert sorted(tuple(r) for r in latest_rows(spark, path, ["k"]).collect()) == [("a", 5), ("b", 2), ("c", 3)]
+
+
+JOBS = [(invoice_feed.maintain_monthly_revenue, "invoice_lines"), (invoice_feed.stage_invoice_feed, "invoice_lines"),
+        (merchant_feed.maintain_merchant_daily_fees, "merchant_txns")]
+
+
+@pytest.mark.parametrize("job, table", JOBS)
+def test_jobs_start_on_an_empty_feed(spark, sf_small, job, table):
+    feed = tempfile.mkdtemp(prefix="mercato-feed-")
+    pq.write_table(pq.read_table(os.path.join(sf_small, f"{table}.parquet")).slice(0, 0), f"{feed}/{table}.parquet")
+    found = job(spark, feed, tempfile.mkdtemp(prefix="mercato-stream-out-"))
+    assert all(t.count() == 0 for t in (found if isinstance(found, tuple) else (found,)))
+
+
+@pytest.mark.parametrize("job, table", JOBS)
+def test_jobs_start_continuously_in_a_new_folder(spark, sf_small, job, table):
+    out = tempfile.mkdtemp(prefix="mercato-stream-out-")
+    job(spark, sf_small, out, interval="1 second")
+    running = [q for q in spark.streams.active if q.name and os.path.basename(out).replace("-", "_") in q.name]
+    assert running
+    for q in running:
+        q.processAllAvailable()
+        q.stop()
+    found = job(spark, sf_small, out)
+    assert all(t.count() > 0 for t in (found if isinstance(found, tuple) else (found,)))
 
 
 def test_continuous_trigger_keeps_running_and_resumes(spark, sf_small):
