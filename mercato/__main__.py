@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from mercato.plans import approx, cohorts, explore, invoices, merchants, quality, sales, warehouse
+from mercato.plans import approx, baskets, cohorts, explore, invoices, merchants, quality, sales, warehouse
 from mercato.session import build_session
 from mercato.streaming import invoice_feed, merchant_feed, return_flags
 
-_MODULES = (quality, explore, warehouse, sales, invoices, cohorts, merchants, approx,
+_MODULES = (quality, explore, warehouse, sales, invoices, cohorts, baskets, merchants, approx,
             invoice_feed, merchant_feed, return_flags)
 
 

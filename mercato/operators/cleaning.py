@@ -71,9 +71,10 @@ def capped_purchase_sample(invoices: DataFrame, cap: int = 50_000) -> DataFrame:
     per_day = valid.groupBy("_day").agg(F.count(F.lit(1)).alias("_lines"))
     running = per_day.withColumn("_upto", F.sum("_lines").over(
         Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    cut_day = running.where(F.col("_upto") >= cap).select(F.min("_day")).scalar()
+    cut = running.where(F.col("_upto") >= cap).select(
+        F.min(F.struct("_day", (F.col("_upto") - F.col("_lines")).alias("earlier")))).scalar()
+    cut_day, room = cut["_day"], F.lit(cap) - cut["earlier"]
     before = valid.where(cut_day.isNull() | (F.col("_day") < cut_day))
-    room = F.lit(cap) - before.select(F.count(F.lit(1))).scalar()
     on_cut = with_row_number(valid.where(F.col("_day") == cut_day),
                              [F.col("invoice_date").asc(), F.col("line_id").asc()], "_rank")
     first = before.unionByName(on_cut.where(F.col("_rank") <= room).drop("_rank")).drop("_day")

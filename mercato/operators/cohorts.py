@@ -133,15 +133,17 @@ def next_month_retention(merch_lines: DataFrame) -> DataFrame:
 
 def customer_behavior(merch: DataFrame, merch_lines: DataFrame, invoices: DataFrame, top: int = 3,
                       entries: DataFrame | None = None, groups: DataFrame | None = None,
-                      retention: DataFrame | None = None) -> DataFrame:
+                      retention: DataFrame | None = None, cancelling: DataFrame | None = None) -> DataFrame:
     """Per merchandise customer: first month, entry-product group, retention flag and
     ``cancelled_customers`` = 1 when any line with their id is a cancellation.
-    ``entries``, ``groups`` and ``retention`` may be passed when already computed."""
+    ``entries``, ``groups``, ``retention`` and ``cancelling`` (one row per cancelling
+    customer) may be passed when already computed."""
     entries = entries if entries is not None else entry_products(merch)
     groups = groups if groups is not None else product_groups(merch, top)
     retention = retention if retention is not None else next_month_retention(merch_lines)
     labelled = with_product_group(entries.select("customer_id", "entry_product"), groups)
-    flags = cancelling_customers(invoices).withColumn("_cancel", F.lit(1))
+    cancelling = cancelling if cancelling is not None else cancelling_customers(invoices)
+    flags = cancelling.select("customer_id", F.lit(1).alias("_cancel"))
     return (
         retention
         .join(labelled.select("customer_id", "product_group"), "customer_id", "left")

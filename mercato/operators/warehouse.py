@@ -30,6 +30,8 @@ CUSTOMER_LOOKUP = ["customer_id"]
 
 FACT_COLUMNS = ["order_key", "order_id", "order_date", "ship_date", "ship_mode", "sales", "quantity",
                 "discount", "profit", "location_key", "product_key", "customer_key"]
+# What tells the facts of a star apart: the order line and the dimension rows it met.
+FACT_ORIGIN = ["row_id", "location_key", "product_key", "customer_key"]
 
 # Declared types of the warehouse tables.
 DIMENSION_SCHEMAS = {
@@ -64,6 +66,7 @@ FACT_SCHEMA = T.StructType([
     T.StructField("location_key", T.LongType(), True),
     T.StructField("product_key", T.LongType(), True),
     T.StructField("customer_key", T.LongType(), True),
+    T.StructField("row_id", T.LongType(), True),
 ])
 
 
@@ -119,23 +122,23 @@ def _lookup(lines: DataFrame, dim: DataFrame, on: list[str], key: str) -> DataFr
     return lines.join(right, cond).drop(*[f"_d_{c}" for c in on])
 
 
-def fact_rows(lines: DataFrame, location: DataFrame, product: DataFrame, customer: DataFrame,
-              keep: list[str] | None = None) -> DataFrame:
-    """Fact rows without their own key: one per line and matching dimension rows
-    (plus the line's ``row_id`` and any ``keep`` columns)."""
+def fact_rows(lines: DataFrame, location: DataFrame, product: DataFrame, customer: DataFrame) -> DataFrame:
+    """Fact rows without their own key: one per line and matching dimension rows, with
+    the line's ``row_id``."""
     looked = _lookup(lines, customer, CUSTOMER_LOOKUP, "customer_key")
     looked = _lookup(looked, product, PRODUCT_LOOKUP, "product_key")
     looked = _lookup(looked, location, LOCATION, "location_key")
-    return looked.select("row_id", *[c for c in FACT_COLUMNS if c != "order_key"], *(keep or []))
+    return looked.select("row_id", *[c for c in FACT_COLUMNS if c != "order_key"])
 
 
 def fact_orders(lines: DataFrame, location: DataFrame, product: DataFrame, customer: DataFrame,
                 start: int | F.Column = 1) -> DataFrame:
-    """The order-line fact with a dense ``order_key`` numbered from ``start``. The order
+    """The order-line fact with a dense ``order_key`` numbered from ``start`` and, last, the
+    ``row_id`` of its order line. The order
     of fact keys is open, so they follow the rows as the lookup joins leave them: the
     largest table of the star is never sorted just to be numbered."""
     rows = fact_rows(lines, location, product, customer)
-    return with_dense_number(rows, "order_key", start).select(*FACT_COLUMNS)
+    return with_dense_number(rows, "order_key", start).select(*FACT_COLUMNS, "row_id")
 
 
 def star_integrity(lines: DataFrame, managers: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.functions import sql_text as sq
+from mercato.functions.expressions import is_merchandise_text
 from mercato.operators import cleaning, cohorts, customers
 from mercato.plans.invoices import scored_sql
 from mercato.sources.storage import fresh_folder, write_tables
@@ -22,6 +23,14 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
     return invoices, cleaning.merchandise_lines(invoices), cleaning.merchandise_purchase_lines(invoices)
 
 
+def _staged_merchandise(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Raw invoices, and the de-duplicated merchandise lines written once and read back, for
+    reports that use them several times. Repeats do not change a customer's months."""
+    invoices = read_table(spark, data_dir, "invoice_lines")
+    merch = {"merchandise_lines": cleaning.merchandise_lines(invoices)}
+    return invoices, write_tables(spark, fresh_folder(spark, job), merch)["merchandise_lines"]
+
+
 def entry_products(spark: SparkSession, data_dir: str) -> DataFrame:
     _, merch, _ = _inputs(spark, data_dir)
     return cohorts.entry_products(merch)
@@ -123,8 +132,8 @@ NEXT_MONTH_RETENTION_SQL = f"WITH {_ENTRY_CTE} SELECT customer_id, CAST(first_mo
 
 
 def customer_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
-    invoices, merch, merch_lines = _inputs(spark, data_dir)
-    return cohorts.customer_behavior(merch, merch_lines, invoices)
+    invoices, merch = _staged_merchandise(spark, data_dir, "customer_behavior")
+    return cohorts.customer_behavior(merch, merch, invoices)
 
 
 CUSTOMER_BEHAVIOR_SQL = f"WITH {_ENTRY_CTE} SELECT * FROM behavior"
@@ -195,8 +204,8 @@ FROM cells JOIN sizes USING (cohort_month)
 
 
 def entry_product_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, merch, merch_lines = _inputs(spark, data_dir)
-    return cohorts.entry_product_retention_matrix(merch, merch_lines)
+    _, merch = _staged_merchandise(spark, data_dir, "entry_product_retention_matrix")
+    return cohorts.entry_product_retention_matrix(merch, merch)
 
 
 ENTRY_PRODUCT_RETENTION_MATRIX_SQL = f"""
@@ -217,9 +226,9 @@ FROM cells JOIN sizes USING (product_group, cohort_month)
 
 
 def entry_product_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    invoices, merch, merch_lines = _inputs(spark, data_dir)
+    invoices, merch = _staged_merchandise(spark, data_dir, "entry_product_value")
     return cohorts.entry_product_value(cohorts.customer_base(merch, invoices),
-                                       cohorts.customer_behavior(merch, merch_lines, invoices))
+                                       cohorts.customer_behavior(merch, merch, invoices))
 
 
 ENTRY_PRODUCT_VALUE_SQL = f"""
@@ -236,10 +245,17 @@ FROM per
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
-    invoices, merch, merch_lines = _inputs(spark, data_dir)
-    scores = customers.rfm_scores(cleaning.purchases(invoices))
-    return cohorts.customer_360(scores, cohorts.customer_behavior(merch, merch_lines, invoices),
-                                customers.customer_cancelled_value(invoices))
+    """Profiles from two tables written first, the purchases and the cancelled value of each
+    customer, so that the feed is read once for either."""
+    invoices = read_table(spark, data_dir, "invoice_lines")
+    staged = write_tables(spark, fresh_folder(spark, "customer_360"), {
+        "purchases": cleaning.purchases(invoices),
+        "cancelled_value": customers.customer_cancelled_value(invoices),
+    })
+    purchases, cancelled = staged["purchases"], staged["cancelled_value"]
+    merch = purchases.where(is_merchandise_text())
+    return cohorts.customer_360(customers.rfm_scores(purchases),
+                                cohorts.customer_behavior(merch, merch, invoices, cancelling=cancelled), cancelled)
 
 
 def _customer_360_sql() -> str:

@@ -26,17 +26,23 @@ def _txns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "merchant_txns")
 
 
+def _distinct(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return ops.distinct_transactions(_txns(spark, data_dir), *columns)
+
+
 def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "merchant_accounts")
 
 
 def merchant_interchange_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the de-duplicated summary, the monthly trend and the top-merchant table to
-    a new folder; return the summary as written."""
-    txns, accounts = _txns(spark, data_dir), _accounts(spark, data_dir)
-    written = write_tables(spark, fresh_folder(spark, "merchant_interchange_report"), {
+    """Write the transactions without copies to a new folder, and from them the summary, the
+    monthly trend and the top-merchant table; return the summary as written."""
+    folder = fresh_folder(spark, "merchant_interchange_report")
+    txns = write_tables(spark, folder, {"transactions": _distinct(
+        spark, data_dir, "merchant_id", "txn_ts", "amount", "interchange_fee")})["transactions"]
+    written = write_tables(spark, folder, {
         "monthly_trend": ops.monthly_trend(txns),
-        "top_merchants": ops.top_merchants(txns, accounts),
+        "top_merchants": ops.top_merchants(txns, _accounts(spark, data_dir)),
         "summary": ops.interchange_summary(txns),
     })
     return written["summary"]
@@ -53,7 +59,7 @@ FROM t
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.top_merchants(_txns(spark, data_dir), _accounts(spark, data_dir))
+    return ops.top_merchants(_distinct(spark, data_dir, "merchant_id", "amount", "interchange_fee"), _accounts(spark, data_dir))
 
 
 TOP_MERCHANTS_SQL = f"""
@@ -69,7 +75,7 @@ FROM top LEFT JOIN merchant_accounts a ON top.merchant_id = a.merchant_id, t
 
 
 def merchant_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.monthly_trend(_txns(spark, data_dir))
+    return ops.monthly_trend(_distinct(spark, data_dir, "txn_ts", "amount", "interchange_fee"))
 
 
 MERCHANT_MONTHLY_TREND_SQL = f"""
@@ -83,7 +89,8 @@ SELECT month, txn_count, volume, fees, {sq.pct('volume - prev', 'prev')} AS volu
 
 
 def interchange_fee_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.interchange_fee_profile(_txns(spark, data_dir))
+    return ops.interchange_fee_profile(
+        _distinct(spark, data_dir, "txn_category", "card_type", "amount", "interchange_fee"))
 
 
 INTERCHANGE_FEE_PROFILE_SQL = f"""
@@ -115,3 +122,9 @@ SELECT txn_id, merchant_id, txn_ts, posted_ts,
        date_diff('microsecond', txn_ts, posted_ts) // 60000000 AS delay_minutes
 FROM txns WHERE date_diff('microsecond', txn_ts, posted_ts) > 86400000000
 """
+
+
+def interchange_fee_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in fee revenue, split into volume, mix and rate effects."""
+    return ops.interchange_fee_bridge(
+        _distinct(spark, data_dir, "txn_ts", "txn_category", "card_type", "amount", "interchange_fee"))

@@ -176,25 +176,27 @@ def merge_into_star(spark: SparkSession, paths: dict[str, str], new_lines: DataF
     (into their order-year partitions), and new returned order ids are appended to
     ``returns_path``. Nothing already written is rewritten or deleted.
 
-    New lines are joined to all current dimension rows, old and new. When new lines add
-    a dimension row for a lookup key that earlier lines already use (a customer id under
-    a second name), a full reload would repeat those earlier lines too; pass the lines
-    loaded before as ``previous_lines`` and the merge appends those facts as well, so the
-    star then holds exactly the facts of a full reload. Only earlier lines whose lookup
-    keys meet a new dimension row are read for this (semi joins), and of their matches
-    only the combinations with a new dimension row are appended.
+    Facts that the star already holds, known by their order line and dimension keys, are
+    not added again, so merging the same arrivals twice changes nothing.
+
+    New lines can add dimension rows that earlier lines match too: a customer id under a
+    second name, or a location whose region got its manager only now. Pass the lines loaded
+    before as ``previous_lines`` and the merge appends those facts as well, so the star then
+    holds exactly the facts of a full reload. Of the earlier lines, only those that match a
+    dimension row without facts are looked up again (semi joins).
     """
     current = read_star(spark, paths)
-    old_max = current["fact_orders"].select(F.coalesce(F.max("order_key"), F.lit(0))).scalar()
-    key_max = {name: current[name].select(F.coalesce(F.max(key), F.lit(0))).first()[0]
-               for name, key in (("dim_location", "location_key"), ("dim_product", "product_key"),
-                                 ("dim_customer", "customer_key"))}
+    facts = spark.read.parquet(paths["fact_orders"])
+    next_key = facts.select(F.coalesce(F.max("order_key"), F.lit(0))).first()[0] + 1
 
     manager_new = wh.new_members(managers.select("person").distinct(), current["dim_sales_manager"],
                                  ["person"], "sales_manager_key")
     manager_new.to(wh.DIMENSION_SCHEMAS["dim_sales_manager"]).write.mode("append").parquet(paths["dim_sales_manager"])
     managers_now = spark.read.parquet(paths["dim_sales_manager"])
-    pairs = wh.null_safe_join(wh.location_manager_pairs(new_lines, managers), managers_now, ["person"], "left")
+    located = new_lines.select(*wh.LOCATION)
+    if previous_lines is not None:
+        located = located.unionByName(previous_lines.select(*wh.LOCATION))
+    pairs = wh.null_safe_join(wh.location_manager_pairs(located, managers), managers_now, ["person"], "left")
     appended = {
         "dim_location": wh.new_members(pairs, current["dim_location"], wh.LOCATION + ["person"], "location_key"),
         "dim_product": wh.new_members(new_lines.select(*wh.PRODUCT).distinct(), current["dim_product"],
@@ -207,27 +209,17 @@ def merge_into_star(spark: SparkSession, paths: dict[str, str], new_lines: DataF
             .write.mode("append").parquet(paths[name])
     dims = read_star(spark, {n: paths[n] for n in ("dim_location", "dim_product", "dim_customer")})
 
-    candidates = new_lines.withColumn("_new_line", F.lit(True))
+    candidates = new_lines
     if previous_lines is not None:
-        fresh = {name: dims[name].where(F.col(key) > F.lit(key_max[name]))
-                 for name, key in (("dim_location", "location_key"), ("dim_product", "product_key"),
-                                   ("dim_customer", "customer_key"))}
-        touched = (
-            previous_lines.join(fresh["dim_customer"].select(*wh.CUSTOMER_LOOKUP).distinct(), wh.CUSTOMER_LOOKUP, "left_semi")
-            .unionByName(previous_lines.join(fresh["dim_product"].select(*wh.PRODUCT_LOOKUP).distinct(),
-                                             wh.PRODUCT_LOOKUP, "left_semi"))
-            .unionByName(previous_lines.join(fresh["dim_location"].select(*wh.LOCATION).distinct(),
-                                             wh.LOCATION, "left_semi"))
-            .dropDuplicates(["row_id"])
-        )
-        candidates = candidates.unionByName(touched.withColumn("_new_line", F.lit(False)))
-    rows = wh.fact_rows(candidates, dims["dim_location"], dims["dim_product"], dims["dim_customer"],
-                        keep=["_new_line"])
-    is_delta = (F.col("_new_line") | (F.col("location_key") > key_max["dim_location"])
-                | (F.col("product_key") > key_max["dim_product"]) | (F.col("customer_key") > key_max["dim_customer"]))
-    delta = rows.where(is_delta).drop("_new_line")
-    keyed = with_dense_number(delta, "order_key", old_max + 1)
-    write_fact(keyed.select(*wh.FACT_COLUMNS), paths["fact_orders"], mode="append")
+        lookups = {"dim_location": ("location_key", wh.LOCATION), "dim_product": ("product_key", wh.PRODUCT_LOOKUP),
+                   "dim_customer": ("customer_key", wh.CUSTOMER_LOOKUP)}
+        for name, (key, on) in lookups.items():
+            unused = dims[name].join(facts.select(key).distinct(), key, "left_anti").select(*on).distinct()
+            candidates = candidates.unionByName(previous_lines.join(unused, on, "left_semi"))
+        candidates = candidates.dropDuplicates(["row_id"])
+    rows = wh.fact_rows(candidates, dims["dim_location"], dims["dim_product"], dims["dim_customer"])
+    delta = rows.join(facts.select(*wh.FACT_ORIGIN), wh.FACT_ORIGIN, "left_anti")
+    write_fact(with_dense_number(delta, "order_key", next_key), paths["fact_orders"], mode="append")
     if new_returns is not None and returns_path is not None:
         known = spark.read.parquet(returns_path)
         fresh_ids = new_returns.select("order_id").distinct().join(known, "order_id", "left_anti")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mercato.plans import approx, cohorts, invoices, merchants
+from mercato.plans import approx, baskets, cohorts, invoices, merchants
 from tests.helpers import assert_same, duck_connection
 
 CASES = [
@@ -41,6 +41,7 @@ CASES = [
     (cohorts.entry_product_retention_matrix, cohorts.ENTRY_PRODUCT_RETENTION_MATRIX_SQL),
     (cohorts.entry_product_value, cohorts.ENTRY_PRODUCT_VALUE_SQL),
     (cohorts.customer_360, cohorts.CUSTOMER_360_SQL),
+    (baskets.product_affinity, baskets.PRODUCT_AFFINITY_SQL),
     (merchants.merchant_interchange_report, merchants.MERCHANT_INTERCHANGE_REPORT_SQL),
     (merchants.top_merchants, merchants.TOP_MERCHANTS_SQL),
     (merchants.merchant_monthly_trend, merchants.MERCHANT_MONTHLY_TREND_SQL),

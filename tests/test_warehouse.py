@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.plans import warehouse
+from mercato.plans.warehouse import merge_into_star, publish_star, read_star, write_star
+from mercato.sources.storage import fresh_folder
+from mercato.sources.tables import read_table
 from tests.helpers import assert_same, duck_connection
 
 CASES = [
@@ -25,7 +29,6 @@ def test_matches_duckdb_statement(spark, request, which, query, sql):
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_fact_rows_and_dense_keys(spark, request, which):
-    from pyspark.sql import functions as F
     data_dir = request.getfixturevalue(which)
     fact = warehouse.star_schema_load(spark, data_dir)
     assert_same(fact.drop("order_key"), duck_connection(data_dir), warehouse.STAR_SCHEMA_LOAD_ROWS_SQL)
@@ -48,9 +51,6 @@ def test_rerun_replaces_views_and_keys_resolve(spark, sf_small):
 
 def test_stored_star_has_no_key_violations(spark, odd_dir):
     from mercato.operators import warehouse as wh
-    from mercato.plans.warehouse import read_star, write_star
-    from mercato.sources.storage import fresh_folder
-    from mercato.sources.tables import read_table
     lines, managers = read_table(spark, odd_dir, "order_lines"), read_table(spark, odd_dir, "region_managers")
     star = read_star(spark, write_star(spark, lines, managers, fresh_folder(spark, "key_audit_test")))
     assert {r.check: r.violations for r in wh.star_key_audit(star).collect()} == {
@@ -64,14 +64,10 @@ def test_reports_agree_from_star_and_from_lines(spark, sf_small):
     route give the same reports."""
     from mercato.operators import sales as ops
     from mercato.operators import warehouse as wh
-    from mercato.plans.warehouse import read_star, write_star
-    from mercato.sources.storage import fresh_folder
-    from mercato.sources.tables import read_table
     lines, managers = read_table(spark, sf_small, "order_lines"), read_table(spark, sf_small, "region_managers")
     returns = read_table(spark, sf_small, "order_returns")
     clean = lines.join(wh.star_integrity(lines, managers), "row_id", "left_anti")
     star = read_star(spark, write_star(spark, clean, managers, fresh_folder(spark, "route_test")))
-    from pyspark.sql import functions as F
     fact = star["fact_orders"]
     assert fact.count() == clean.count()
     totals = [F.sum("sales"), F.sum("profit"), F.sum("quantity")]
@@ -84,9 +80,6 @@ def test_reports_agree_from_star_and_from_lines(spark, sf_small):
 
 
 def test_publish_replaces_catalog_tables(spark, sf_small):
-    from mercato.plans.warehouse import publish_star, write_star
-    from mercato.sources.storage import fresh_folder
-    from mercato.sources.tables import read_table
     lines, managers = read_table(spark, sf_small, "order_lines"), read_table(spark, sf_small, "region_managers")
     first = write_star(spark, lines.where("order_date < '2022-01-01'"), managers, fresh_folder(spark, "publish_a"))
     publish_star(spark, first, "mercato_publish_test")
@@ -99,9 +92,6 @@ def test_publish_replaces_catalog_tables(spark, sf_small):
 
 
 def test_publish_refuses_to_replace_a_managed_table(spark, sf_small):
-    from mercato.plans.warehouse import publish_star, write_star
-    from mercato.sources.storage import fresh_folder
-    from mercato.sources.tables import read_table
     spark.sql("CREATE DATABASE IF NOT EXISTS mercato_managed_test")
     spark.range(3).write.saveAsTable("mercato_managed_test.dim_product")
     lines, managers = read_table(spark, sf_small, "order_lines"), read_table(spark, sf_small, "region_managers")
@@ -109,3 +99,20 @@ def test_publish_refuses_to_replace_a_managed_table(spark, sf_small):
     with pytest.raises(ValueError):
         publish_star(spark, paths, "mercato_managed_test")
     assert spark.table("mercato_managed_test.dim_product").count() == 3
+
+
+def _fact_origins(facts):
+    return sorted(facts.select("order_id", "sales", "quantity", "profit", "ship_date").collect(), key=str)
+
+
+def test_merging_twice_changes_nothing_and_a_late_manager_counts(spark, sf_small):
+    """The last order year arrives after the first load, together with one region's manager."""
+    lines, managers = read_table(spark, sf_small, "order_lines"), read_table(spark, sf_small, "region_managers")
+    is_late = F.year("order_date") == 2023
+    early, late = lines.where(~is_late), lines.where(is_late)
+    paths = write_star(spark, early, managers.where("region <> 'West'"), fresh_folder(spark, "merge_twice"))
+    full = read_star(spark, write_star(spark, lines, managers, fresh_folder(spark, "merge_full")))["fact_orders"]
+    for _ in range(2):
+        merged = merge_into_star(spark, paths, late, managers, previous_lines=early)["fact_orders"]
+        assert _fact_origins(merged) == _fact_origins(full)
+    assert merged.select("order_key").distinct().count() == full.count()
