@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.functions import sql_text as sq
+from mercato.operators import order_lines
 from mercato.operators import quality as ops
-from mercato.sources.storage import fresh_folder
+from mercato.sources.storage import fresh_folder, write_tables
 from mercato.sources.tables import SCHEMAS, read_table
 
 ORDER_TEXT_COLUMNS = [
@@ -295,3 +296,41 @@ UNION ALL SELECT 'category_conflicts', count(*) FROM ({PRODUCT_CATEGORY_CONFLICT
 UNION ALL SELECT 'orphan_returns', count(*) FROM ({ORPHAN_RETURNS_SQL})
 UNION ALL SELECT "check", violations FROM outl
 """
+
+
+def order_line_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw order lines for loading; write the clean lines, and the quarantined ones
+    with the rules they break, to a new folder. Returns the clean lines as written."""
+    clean, quarantined = order_lines.clean_order_lines(_t(spark, data_dir, "order_lines"))
+    return write_tables(spark, fresh_folder(spark, "order_line_cleaning"), {
+        "clean_order_lines": clean, "quarantined_order_lines": quarantined})["clean_order_lines"]
+
+
+def _standard_sql(name: str, kind: str) -> str:
+    text = f"nullif(trim({name}, ' '), '')"
+    if kind != "string":
+        return name
+    if name in order_lines.TITLE_CASE:
+        text = f"array_to_string(list_transform(string_split({text}, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
+    return f"{text} AS {name}"
+
+
+ORDER_LINE_CLEANING_SQL = f"""
+WITH std AS (SELECT {', '.join(_standard_sql(f.name, f.dataType.simpleString()) for f in SCHEMAS['order_lines'].fields)}
+             FROM order_lines),
+good AS (SELECT * FROM std WHERE NOT coalesce(ship_date < order_date, false) AND NOT coalesce(sales < 0, false)
+         AND NOT coalesce(quantity < 0, false) AND NOT coalesce(discount < 0 OR discount > 1, false)
+         AND customer_id IS NOT NULL AND product_id IS NOT NULL AND product_name IS NOT NULL),
+cust AS (SELECT customer_id,
+                arg_max(customer_name, (order_date, row_id)) FILTER (WHERE customer_name IS NOT NULL) AS customer_name,
+                arg_max(segment, (order_date, row_id)) FILTER (WHERE segment IS NOT NULL) AS segment
+         FROM good GROUP BY 1),
+prod AS (SELECT product_id, product_name,
+                arg_max(category, (order_date, row_id)) FILTER (WHERE category IS NOT NULL) AS category,
+                arg_max(sub_category, (order_date, row_id)) FILTER (WHERE sub_category IS NOT NULL) AS sub_category
+         FROM good GROUP BY 1, 2),
+settled AS (SELECT g.* REPLACE (c.customer_name AS customer_name, c.segment AS segment, p.category AS category,
+                                p.sub_category AS sub_category)
+            FROM good g JOIN cust c USING (customer_id) JOIN prod p USING (product_id, product_name))
+SELECT min(row_id) AS row_id, {_ORDER_CONTENT} FROM settled GROUP BY ALL
+"""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from mercato.operators.order_lines import clean_order_lines
 from mercato.plans import explore, quality
+from mercato.sources.tables import read_table
 from tests.helpers import assert_same, duck_connection
 
 CASES = [
@@ -31,6 +33,7 @@ CASES = [
     (quality.noise_descriptions, quality.NOISE_DESCRIPTIONS_SQL),
     (quality.invoice_row_reconciliation, quality.INVOICE_ROW_RECONCILIATION_SQL),
     (quality.order_quality_audit, quality.ORDER_QUALITY_AUDIT_SQL),
+    (quality.order_line_cleaning, quality.ORDER_LINE_CLEANING_SQL),
     (explore.schema_report, explore.SCHEMA_REPORT_SQL),
     (explore.table_inventory, explore.TABLE_INVENTORY_SQL),
     (explore.entity_counts, explore.ENTITY_COUNTS_SQL),
@@ -48,3 +51,12 @@ CASES = [
 def test_matches_duckdb_statement(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(query(spark, data_dir), duck_connection(data_dir), sql)
+
+
+def test_clean_lines_stay_as_they_are(spark, sf_small):
+    lines = read_table(spark, sf_small, "order_lines")
+    clean, quarantined = clean_order_lines(lines)
+    once = spark.createDataFrame(clean.collect(), lines.schema)
+    again, none = clean_order_lines(once)
+    assert once.exceptAll(again).isEmpty() and again.exceptAll(once).isEmpty() and none.isEmpty()
+    assert 0 < quarantined.count() < lines.count()
