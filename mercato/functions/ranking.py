@@ -113,7 +113,7 @@ def ntile(rank: str | Column, n: str | Column, tiles: int) -> Column:
     return F.when(i <= big, in_big).otherwise(in_small).cast("int")
 
 
-def exact_quantiles(df: DataFrame, group_col: str, value_col: str, tie_col: str,
+def exact_quantiles(df: DataFrame, group_col: str, value_col: str,
                     probabilities: Sequence[float], prefix: str = "q", few_groups: bool = True) -> DataFrame:
     """Exact quantiles per group by linear interpolation between order statistics
     (position p·(n−1) counted from 0), as doubles; nulls are ignored.
@@ -123,8 +123,7 @@ def exact_quantiles(df: DataFrame, group_col: str, value_col: str, tie_col: str,
     range of order statistics it covers, and only the values covering the positions
     around each p are kept. No task holds a whole group. With ``few_groups`` (measures,
     segments) the per-group totals are broadcast; otherwise (one group per customer)
-    they are joined by key. ``tie_col`` is not needed for exactness and is kept for
-    call compatibility.
+    they are joined by key.
     """
     counts = (
         df.where(F.col(value_col).isNotNull())

@@ -178,7 +178,7 @@ def segment_value(scores: DataFrame) -> DataFrame:
     per = scores.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("monetary").cast(MONEY).alias("revenue"))
     total = scores.select(F.sum("monetary")).scalar()
-    medians = exact_quantiles(scores, "segment", "monetary", "customer_id", [0.5], prefix="median_")
+    medians = exact_quantiles(scores, "segment", "monetary", [0.5], prefix="median_")
     return per.join(medians, "segment", "left").select(
         "segment", "customers", "revenue", pct("revenue", total).alias("revenue_share"),
         F.col("median_50").alias("median_value"),
@@ -305,7 +305,7 @@ def repeat_purchase_interval(purchases: DataFrame) -> DataFrame:
                           F.col("invoice_date").alias("_next_date"))
     gaps = numbered.join(nxt, (F.col("customer_id") == F.col("_c")) & (F.col("_n") == F.col("_prev_n"))).select(
         "customer_id", F.datediff(F.to_date("_next_date"), F.to_date("invoice_date")).alias("gap_days"), "_n")
-    medians = exact_quantiles(gaps, "customer_id", "gap_days", "_n", [0.5], prefix="median_", few_groups=False)
+    medians = exact_quantiles(gaps, "customer_id", "gap_days", [0.5], prefix="median_", few_groups=False)
     counts = invoices.groupBy("customer_id").agg(F.count(F.lit(1)).alias("invoices"))
     return counts.join(medians, "customer_id", "left").select(
         "customer_id", "invoices", F.col("median_50").alias("median_interval_days"))

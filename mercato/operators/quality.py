@@ -182,25 +182,6 @@ def order_rule_counts(lines: DataFrame) -> DataFrame:
     return rule_counts(lines, _order_rules())
 
 
-def _pick(names: tuple[str, ...]) -> list[tuple[str, Column]]:
-    return [(n, r) for n, r in _order_rules() if n in names]
-
-
-def sales_sanity(lines: DataFrame) -> DataFrame:
-    """Total lines, zero-sales and negative-sales lines."""
-    return rule_counts(lines, _pick(("TOTAL TRANSACTIONS", "ZERO SALES TRANSACTION", "NEGATIVE SALES TRANSACTION")))
-
-
-def quantity_sanity(df: DataFrame) -> DataFrame:
-    """Total rows and rows with negative quantity (order lines or invoice lines)."""
-    return rule_counts(df, _pick(("TOTAL TRANSACTIONS", "NEGATIVE QUANTITY")))
-
-
-def discount_sanity(lines: DataFrame) -> DataFrame:
-    """Total lines and lines with a discount above 100% or below 0."""
-    return rule_counts(lines, _pick(("TOTAL TRANSACTIONS", "INVALID DISCOUNT (> 100%)", "INVALID DISCOUNT (< 0)")))
-
-
 MEASURES = ("sales", "profit")
 
 
@@ -226,7 +207,7 @@ def iqr_outlier_counts(lines: DataFrame, k: float = 1.5,
     fences table has one row per measure and is broadcast to count the outliers.
     """
     values = measure_values(lines, measures).where(F.col("value").isNotNull())
-    quart = exact_quantiles(values, "measure", "value", "row_id", [0.25, 0.75])
+    quart = exact_quantiles(values, "measure", "value", [0.25, 0.75])
     fences = quart.select(
         "measure", F.col("q25").alias("q1"), F.col("q75").alias("q3"),
         (F.col("q25") - F.lit(k) * (F.col("q75") - F.col("q25"))).alias("lower_fence"),

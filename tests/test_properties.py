@@ -66,7 +66,7 @@ def test_running_total_equals_window(spark, values, partitions):
 def test_exact_quantiles_equal_percentile(spark, values):
     from mercato.functions.ranking import exact_quantiles
     df = spark.createDataFrame([("g", i, v) for i, v in enumerate(values)], "g string, id int, v int")
-    ours = exact_quantiles(df, "g", "v", "id", [0.25, 0.5, 0.75]).collect()
+    ours = exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75]).collect()
     exact = df.groupBy("g").agg(F.percentile(F.col("v").cast("double"), [0.25, 0.5, 0.75]).alias("p")).collect()
     if all(v is None for v in values):
         assert ours == []
