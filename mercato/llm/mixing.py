@@ -9,8 +9,10 @@ is settled. The unsettled one goes on to the next document.
 The exchange runs as a reduction tree among documents of similar length (the same power
 of two): they are dealt by hash to groups of a bounded size, each group leaves one
 unsettled document at most, and these are dealt again. The last ones of a source, one a
-length, and a small reserve of its documents are then taken or left, longest first, as
-keeps its words nearest to the target.
+length, and then a small reserve of its documents are drawn one after another, longest
+first. What one gains or loses is made up for by all that is left of the reserve, so that
+the source ends near its target and still no document's expectation changes. A source as
+small as the reserve is settled by these draws alone.
 Draws are hashes of the documents' ids, so a rerun gives the same mix.
 """
 
@@ -107,8 +109,11 @@ def _round_dependently(units: DataFrame, seed: int) -> DataFrame:
         rest = after.where(open_part)
         left = 0 if left <= GROUP ** (level + 1) else left
         level += 1
-    done.append(rest.unionByName(units.where(open_part & reserved)).groupBy("_source").agg(F.sort_array(F.collect_list(fields), asc=False).alias("units")).select(
-        "_source", F.explode(_take_nearest(F.col("units"))).alias("unit")).select(
+    last = rest.withColumn("reserved", F.lit(False)).unionByName(
+        units.where(open_part & reserved).withColumn("reserved", F.lit(True)))
+    in_turn = F.struct((~F.col("reserved")).alias("first"), "words", "_id", "size", "part", "members", "source_size", "target", "whole")
+    done.append(last.groupBy("_source").agg(F.sort_array(F.collect_list(in_turn), asc=False).alias("units")).select(
+        "_source", F.explode(_draw_in_turn(F.col("units"), seed)).alias("unit")).select(
         "_source", "unit.*").select(*units.columns))
     out = done[0]
     for more in done[1:]:
@@ -122,12 +127,16 @@ def _draw(*of: Column | int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / F.lit(float(1 << 52))
 
 
+def _snap(part: Column) -> Column:
+    """0 or 1 for what differs from them by rounding errors only."""
+    return F.when(part < 1e-9, F.lit(0.0)).when(part > 1 - 1e-9, F.lit(1.0)).otherwise(part)
+
+
 def _exchange(units: Column, seed: int) -> Column:
     """Settle the parts of an array of units one after another, all but one at most."""
 
     def with_part(unit: Column, part: Column) -> Column:
-        near = F.when(part < 1e-9, F.lit(0.0)).when(part > 1 - 1e-9, F.lit(1.0)).otherwise(part)
-        return unit.withField("part", near)
+        return unit.withField("part", _snap(part))
 
     def meet(state: Column, b: Column) -> Column:
         a = state["open"]
@@ -145,15 +154,24 @@ def _exchange(units: Column, seed: int) -> Column:
     return F.aggregate(F.slice(units, 2, F.size(units)), start, meet, lambda s: F.concat(s["done"], F.array(s["open"])))
 
 
-def _take_nearest(units: Column) -> Column:
-    """Settle the parts of an array of units, each so that the words taken so far stay
-    nearest to the words due so far."""
+def _draw_in_turn(units: Column, seed: int) -> Column:
+    """Settle the parts of an array of units, those with ``first`` before the reserve.
+
+    Each unit is taken with its part as the probability. The reserve's units all have the
+    same part, ``share``. It moves against each draw by a step that fits either outcome, so
+    that on average it stays what it was; the step makes up for all the words drawn unless
+    the reserve has too few left.
+    """
 
     def settle(state: Column, unit: Column) -> Column:
-        owed = state["owed"] + unit["words"] * unit["part"]
-        taken = (owed * 2 >= unit["words"]).cast("double")
-        return F.struct((owed - taken * unit["words"]).alias("owed"),
+        share = state["share"]
+        part = F.when(unit["first"], unit["part"]).otherwise(share)
+        left = state["left"] - F.when(unit["first"], 0.0).otherwise(unit["words"])
+        taken = (_draw(seed, unit["_id"], unit["size"]) < part).cast("double")
+        step = F.least(F.try_divide(unit["words"], left), F.try_divide(share, 1 - part), F.try_divide(1 - share, part))
+        return F.struct(_snap(share + (part - taken) * step).alias("share"), left.alias("left"),
                         F.concat(state["done"], F.array(unit.withField("part", taken))).alias("done"))
 
-    start = F.struct(F.lit(0.0).alias("owed"), F.slice(units, 1, 0).alias("done"))
+    reserve = F.aggregate(units, F.lit(0.0), lambda words, u: words + F.when(u["first"], 0.0).otherwise(u["words"]))
+    start = F.struct(F.element_at(units, -1)["part"].alias("share"), reserve.alias("left"), F.slice(units, 1, 0).alias("done"))
     return F.aggregate(units, start, settle, lambda s: s["done"])

@@ -101,6 +101,25 @@ def test_mix_meets_targets(docs):
     assert again == {(r.doc_id, r.source, r["size"]): r.copies for r in rows}
 
 
+@pytest.mark.parametrize("members", [12, 90])
+def test_mix_gives_the_longest_documents_their_chance(spark, members):
+    place = F.col("doc_id") % members
+    rows = spark.range(160 * members).select(F.col("id").alias("doc_id")).select(
+        "doc_id", F.floor(F.col("doc_id") / members).cast("string").alias("source"),
+        F.repeat(F.lit("w "), F.when(place == 0, 150).otherwise(10 + place).cast("int")).alias("text"))
+    by_due = defaultdict(list)
+    off = defaultdict(float)
+    for r in mixing.mix(rows, cycle=(1, 2)).collect():
+        due = r.target / r.source_size
+        assert int(due) <= r.copies <= int(due) + 1
+        off[r.source] += (r.copies - due) * r["size"]
+        if r.doc_id % members == 0:
+            by_due[round(due, 3)].append(r.copies)
+    assert sorted(by_due) == [0.667, 1.333]
+    assert all(abs(np.mean(copies) - due) < 0.15 for due, copies in by_due.items())
+    assert max(map(abs, off.values())) <= 150 and np.mean([abs(x) for x in off.values()]) < 30
+
+
 def test_shards_are_gapless_and_even(spark, docs, tmp_path):
     sharding.write_shards(docs, f"{tmp_path}/shards", shards=4)
     rows = sharding.read_shards(spark, f"{tmp_path}/shards").collect()
