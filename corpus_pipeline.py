@@ -23,7 +23,7 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is one of those that the labelled documents have;
-    texts without a letter, or torn between many languages, go."""
+    texts without a letter, in any other language, or torn between many, go."""
     return language.keep_languages(docs, language.fit(docs))
 
 

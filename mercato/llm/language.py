@@ -6,6 +6,10 @@ over the geometric mean of their numbers. One-versus-rest kernel ridge regressio
 each language from labelled texts; by Nyström's method the kernel is taken against a few
 landmark texts only. The kernel is linear in n-gram presence, so the landmarks fold into one
 matrix, and a batch of texts is scored by one product with it.
+
+A text in a language that the model has not learned is like none of the learned ones: its
+best kernel score is low, however far ahead of the others. The labelled texts tell from
+which score on a text counts as one of theirs.
 """
 
 from __future__ import annotations
@@ -24,16 +28,19 @@ from mercato.llm.sampling import sample_per_label
 BITS = 15  # n-grams are told apart by a hash of this many bits
 LONGEST = 4
 UNKNOWN = "und"
+CLEAR = 0.7  # of what nearly all labelled texts reach: the least vote of a learned language
 _LETTER = regex.compile(r"\p{L}")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F], np.uint32)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, and the weight of each hashed n-gram for each of them."""
+    """Languages, the weight of each hashed n-gram for each of them, and the kernel score
+    that a text in one of them has at least."""
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    least_vote: float = 0.0
 
 
 def letters() -> np.ndarray:
@@ -83,19 +90,21 @@ def fit(docs: DataFrame, most: int = 400, landmarks: int = 100, ridge: float = 1
     balance = (1 / truth.sum(axis=0))[truth.argmax(axis=1)][:, None]
     dual = np.linalg.solve(to_landmarks.T @ (balance * to_landmarks) + ridge * (among + np.eye(len(chosen))),
                            to_landmarks.T @ (balance * truth))
-    return LanguageModel(languages, (held[chosen].T @ dual).astype(np.float32))
+    own = (to_landmarks @ dual)[np.arange(len(truth)), truth.argmax(axis=1)]
+    usual = min(np.quantile(own[column > 0], 0.01) for column in truth.T if column.any())
+    return LanguageModel(languages, (held[chosen].T @ dual).astype(np.float32), float(CLEAR * usual))
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
-    """The language of each whole text and its score from 0 to 1, the share of the
-    language in what all languages get. Null texts and those without a letter are
-    ``und`` with score 0."""
+    """The language of each whole text, its score from 0 to 1, the share of the language in
+    what all languages get, and its ``vote``, the kernel score itself: about 1 for texts
+    like the labelled ones. Null texts and those without a letter are ``und`` with 0 for both."""
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, vote double")
     def on_batch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = letters()
         for batch in batches:
-            names, scores = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
+            names, scores, raw = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch)), np.zeros(len(batch))
             spoken = [i for i, t in enumerate(batch) if t and _LETTER.search(t)]
             for start in range(0, len(spoken), 128):
                 part = spoken[start:start + 128]
@@ -103,8 +112,9 @@ def identify(text: Column, model: LanguageModel) -> Column:
                 votes = np.clip(held @ model.weights / np.sqrt(held.sum(axis=1))[:, None], 1e-6, None)
                 best = votes.argmax(axis=1)
                 names[part] = np.array(model.languages, object)[best]
+                raw[part] = votes.max(axis=1)
                 scores[part] = votes.max(axis=1) / votes.sum(axis=1)
-            yield pd.DataFrame({"lang": names, "score": np.clip(scores, 0, 1)})
+            yield pd.DataFrame({"lang": names, "score": np.clip(scores, 0, 1), "vote": raw})
 
     return on_batch(text)
 
@@ -112,7 +122,8 @@ def identify(text: Column, model: LanguageModel) -> Column:
 def keep_languages(docs: DataFrame, model: LanguageModel, languages: tuple[str, ...] | None = None,
                    least_score: float = 0.3, text: str = "text") -> DataFrame:
     """The documents in one of ``languages`` (all that the model knows, if none are given)
-    with at least this score, with the columns they came with."""
+    with at least this score and the model's least vote, with the columns they came with."""
     found = docs.select(F.struct(*docs.columns).alias("doc"), identify(F.col(text), model).alias("found"))
-    wanted = F.col("found.lang").isin(*(languages or model.languages)) & (F.col("found.score") >= least_score)
+    wanted = F.col("found.lang").isin(*(languages or model.languages)) & (F.col("found.score") >= least_score) & (
+        F.col("found.vote") >= model.least_vote)
     return found.where(wanted).select(*[F.col("doc").getField(c).alias(c) for c in docs.columns])

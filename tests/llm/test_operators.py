@@ -206,6 +206,10 @@ def test_language_on_held_out_texts(spark):
     found = tested.select("lang", language.identify(F.col("text"), model).alias("f")).collect()
     assert all(r.lang == r.f.lang and 0 <= r.f.score <= 1 for r in found)
     assert language.keep_languages(tested, model).count() == 40
+    others = ["a casa e o rio com três pássaros verdes eles estavam", "talo ja joki kolmen vihreän linnun kanssa he olivat",
+              "het huis en de rivier met drie groene vogels zij waren"]
+    unlearned = spark.createDataFrame([(i, " ".join(rng.choices(o.split(), k=12))) for i, o in enumerate(others * 10)], "doc_id long, text string")
+    assert language.keep_languages(unlearned, model).count() == 0
 
 
 def test_quality_scores_on_held_out_texts(spark):
