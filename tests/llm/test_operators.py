@@ -212,6 +212,15 @@ def test_language_on_held_out_texts(spark):
     assert language.keep_languages(unlearned, model).count() == 0
 
 
+def test_quality_dictionaries_are_of_one_kind():
+    rng = random.Random(7)
+    texts = [" ".join(f"{rng.choice('abcdef')}{rng.randrange(3000)}" for _ in range(300)).encode() for _ in range(900)]
+    trained = quality_model._dictionaries([texts, texts[:200]], 100 << 10)
+    assert [d[:4] for d in trained] == [b"\x37\xa4\x30\xec"] * 2  # how trained dictionaries begin
+    plain = quality_model._dictionaries([texts, texts[:2]], 100 << 10)
+    assert all(t[:50] in plain[0] for t in texts) and plain[1] == b"\n".join(texts[:2])
+
+
 def test_quality_scores_on_held_out_texts(spark):
     rng = random.Random(6)
     good, bad = "a quiet river runs past the old mill and the green hill".split(), "BUY!! NOW!! $$$ ### CLICK!! FREE!! %%%".split()
