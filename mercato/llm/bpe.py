@@ -168,6 +168,18 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     return _for_texts(docs, vocabulary, text, "ids array<int>", arrays)
 
 
+def count_tokens(text: Column, vocabulary: Vocabulary) -> Column:
+    """The number of tokens of each whole text; 0 for null and empty texts."""
+
+    @F.pandas_udf("long")
+    def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = Encoder(vocabulary)
+        for batch in batches:
+            yield pd.Series([len(encoder.encode(t)) for t in batch], dtype="int64")
+
+    return counts(text)
+
+
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that each array of ids stands for; null for a null array."""
 

@@ -85,10 +85,11 @@ def multilingual_ranks(tokenizer_dir: str | None = None) -> str:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents to 16 shards even in bytes, words and rows, and return where
+    """Write all documents to 16 shards even in bytes, tokens and rows, and return where
     each lies, as read back from them."""
     folder = fresh_folder(spark, "shards")
-    sharding.write_shards(_documents(spark, data_dir, "doc_id", "text"), folder, shards=16)
+    tokens = bpe.count_tokens(F.col("text"), bpe.Vocabulary.read(multilingual_ranks()))
+    sharding.write_shards(_documents(spark, data_dir, "doc_id", "text"), folder, shards=16, tokens=tokens)
     text = F.coalesce("text", F.lit(""))
     return sharding.read_shards(spark, folder).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),

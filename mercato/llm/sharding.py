@@ -1,4 +1,4 @@
-"""Shards that are even in bytes, words and rows at once, by vector bin packing.
+"""Shards that are even in bytes, tokens and rows at once, by vector bin packing.
 
 Documents with equal texts stay together. Each group has a size in three dimensions and
 goes, largest first, to the shard where the dot product of its size with the room left is
@@ -13,14 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.text import word_count
 from mercato.sources.storage import work_root
 
 LARGE = 1 / 500  # of a shard: groups from this size on are packed first
-SIZES = ["bytes", "words", "rows"]
+SIZES = ["bytes", "tokens", "rows"]
 
 
 def pack(sizes: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -33,14 +33,15 @@ def pack(sizes: np.ndarray, room: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def assign_shards(docs: DataFrame, shards: int = 16, text: str = "text") -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 16, text: str = "text", tokens: Column | None = None) -> DataFrame:
     """The shards of each different text: ``text_hash`` and ``shards``, an array with one
     shard, or several for a group too large for one. Null and empty texts count one byte a
-    row. An empty table gives no rows."""
+    row. ``tokens`` is each row's number of tokens; without it, words between spaces count.
+    An empty table gives no rows."""
     work_root(docs.sparkSession)
     groups = docs.select(
         F.xxhash64(text).alias("text_hash"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1).alias("bytes"),
-        word_count(F.col(text)).alias("words"),
+        (word_count(F.col(text)) if tokens is None else tokens).alias("tokens"),
     ).groupBy("text_hash").agg(*[F.sum(c).cast("double").alias(c) for c in SIZES[:2]],
                                F.count(F.lit(1)).cast("double").alias("rows")).checkpoint()
     totals = np.array([x or 0.0 for x in groups.agg(*[F.sum(c) for c in SIZES]).first()], float)
@@ -68,11 +69,12 @@ def assign_shards(docs: DataFrame, shards: int = 16, text: str = "text") -> Data
         [(int(k), v) for k, v in by_text.items()], "text_hash long, shards array<int>")).checkpoint()
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int = 16, doc_id: str = "doc_id", text: str = "text") -> None:
+def write_shards(docs: DataFrame, folder: str, shards: int = 16, doc_id: str = "doc_id", text: str = "text",
+                 tokens: Column | None = None) -> None:
     """Write the documents into a new folder, partitioned by ``shard``. ``place`` orders the
     rows of a shard; :func:`read_shards` numbers them. Columns of these two names that the
-    input has are replaced."""
-    placed = assign_shards(docs, shards, text).select(F.col("text_hash").alias("_hash"), "shards")
+    input has are replaced. ``tokens`` is as for :func:`assign_shards`."""
+    placed = assign_shards(docs, shards, text, tokens).select(F.col("text_hash").alias("_hash"), "shards")
     own = [docs[c] for c in docs.columns if c not in ("shard", "place")]
     piece = F.pmod(F.xxhash64(docs[doc_id]), F.size("shards")).cast("int")
     docs.join(placed, F.xxhash64(docs[text]) == F.col("_hash")).select(*own, F.get("shards", piece).alias("shard")).sortWithinPartitions(

@@ -134,6 +134,17 @@ def test_shards_are_gapless_and_even(spark, docs, tmp_path):
     assert len(sizes) == 4 and max(s[1] for s in sizes) < 1.01 * min(s[1] for s in sizes)
 
 
+def test_shards_are_even_in_tokens_of_texts_without_spaces(spark):
+    vocabulary = bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("漢字文書" if rng.random() < 0.3 else "abcdefgh", k=60)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokens = bpe.count_tokens(F.col("text"), vocabulary)
+    placed = sharding.assign_shards(docs, 4, tokens=tokens).select("text_hash", F.explode("shards").alias("shard"))
+    sums = docs.select(F.xxhash64("text").alias("text_hash"), tokens.alias("n")).join(placed, "text_hash").groupBy("shard").agg(F.sum("n")).collect()
+    assert len(sums) == 4 and max(s[1] for s in sums) < 1.02 * min(s[1] for s in sums)
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 16))
