@@ -29,15 +29,36 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def resolve(target: Column, page: Column) -> Column:
+    """The address that a link on ``page`` leads to; empty for one within the page, for
+    schemes without a host, and for relative links of a page without one."""
+    root = F.regexp_extract(page, r"^[^:/?#]+://[^/?#]*", 0)
+    own = F.when(path_of(page) == "", "/").otherwise(path_of(page))
+    path, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"[?#].*$", 0)
+    whole = F.when(path.startswith("/"), path).otherwise(F.concat(F.regexp_extract(own, r"(?s)^.*/", 0), path))
+    steps = F.split(F.regexp_replace(F.substr(whole, F.lit(2)), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    kept = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))).when(
+        step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return (
+        F.when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), target)
+        .when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*:|^#|^$") | (root == ""), "")
+        .when(target.startswith("//"), F.concat(F.regexp_extract(root, "^[^:]+:", 0), target))
+        .when(path == "", F.concat(root, own, rest))
+        .otherwise(F.concat(root, F.lit("/"), F.array_join(kept, "/"), rest))
+    )
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """The addresses (``a``, ``b``) that pages tie to their own by a canonical link or a
-    refresh. Relative links, and pages with a null address or no such tag, give none."""
+    refresh, relative ones resolved against the page's address. Pages with a null address
+    or no such tag give none."""
     tag = r"""(?is)<link\s[^>]*rel\s*=\s*["']?canonical\b[^>]*>|<meta\s[^>]*http-equiv\s*=\s*["']?refresh\b[^>]*>"""
-    target = r"""(?i)(?:href\s*=\s*["']?|url\s*=\s*["']?)([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
+    target = r"""(?i)(?<![\w-])(?:href|url)\s*=\s*["']?([^"'\s>]+)"""
     return (
         pages.where(F.col(url).isNotNull() & F.col(html).rlike(r"(?i)canonical|http-equiv"))
         .select(F.col(url).alias("a"), F.explode(F.regexp_extract_all(F.col(html), F.lit(tag), F.lit(0))).alias("tag"))
-        .select("a", F.regexp_extract("tag", target, 1).alias("b"))
+        .select("a", resolve(F.regexp_extract("tag", target, 1), F.col("a")).alias("b"))
         .where("b != ''")
     )
 

@@ -180,6 +180,14 @@ def test_declared_links(spark):
     assert {tuple(r) for r in url_filter.declared_links(pages).collect()} == {("u", "https://x.org/a"), ("u", "http://y.org/b")}
 
 
+def test_relative_links_are_resolved(spark):
+    expected = {"/a": "http://h.org/a", "//o.net/b": "http://o.net/b", "c?x=1": "http://h.org/d/c?x=1", "../e/./f/": "http://h.org/e/f/",
+                "..": "http://h.org/", "?q": "http://h.org/d/p?q", "https://z.org": "https://z.org"}
+    html = "".join(f'<link rel="canonical" href="{t}">' for t in [*expected, "#top", "mailto:x"])
+    found = url_filter.declared_links(spark.createDataFrame([("http://h.org/d/p?k=1", html)], "url string, html string")).collect()
+    assert [r.b for r in found] == list(expected.values())
+
+
 def test_archive_round_trip_and_transactions(spark, tmp_path):
     payloads = [b"", b"WARC/1.1\r\nWARC-Type: x\r\n\r\n", bytes(range(256)), b"\r\n\r\n", b"", None]
     empty = (None, None, None)
