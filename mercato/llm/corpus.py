@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import bpe, embedding_dedup, language, mixing, quality_model, quality_rules, sharding, simhash
+from mercato.llm import bpe, class_model, embedding_dedup, language, mixing, quality_model, quality_rules, sharding, simhash
 from mercato.sources.storage import fresh_folder
 from mercato.sources.tables import table_path
 
@@ -95,3 +95,14 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is by a class-based language model and by word counts alone,
+    both learnt from six sevenths of the documents."""
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    held_out = F.coalesce(_remainder("doc_id", 7) == 2, F.lit(False))
+    model = class_model.fit(docs.where(~held_out))
+    return class_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_log10").alias("base_score"), F.col("log10_probability").alias("score"), "perplexity")
