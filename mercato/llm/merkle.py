@@ -22,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from mercato.functions.ranking import with_row_number
 from mercato.sources.storage import work_root
@@ -177,11 +177,11 @@ def verify_rows(rows: DataFrame, content: Column, received: Column, key: str = "
     ).withColumn("verified", F.col("received_root") == F.col("root"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _proof(paths: pd.Series) -> pd.Series:
     return paths.map(lambda path: joined(*[other for _, other in _steps(path)]).hex())
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _climbed(digests: pd.Series, paths: pd.Series) -> pd.Series:
     return pd.Series([climb(d, p) for d, p in zip(digests, paths)], dtype=object)
