@@ -36,7 +36,7 @@ def entry_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.entry_products(merch)
 
 
-_ENTRY_CTE = f"""{sq.MERCH_CTE},
+ENTRY_CTE = f"""{sq.MERCH_CTE},
 entry AS (
   SELECT customer_id, arg_min(description, (CAST(invoice_date AS DATE), -(unit_price * quantity), description)) AS entry_product,
          min(CAST(invoice_date AS DATE)) AS first_order_date
@@ -82,7 +82,7 @@ base AS (
   LEFT JOIN cancel_value cv ON e.customer_id = cv.customer_id
 )"""
 
-ENTRY_PRODUCTS_SQL = f"WITH {_ENTRY_CTE} SELECT customer_id, entry_product, first_order_date FROM entry"
+ENTRY_PRODUCTS_SQL = f"WITH {ENTRY_CTE} SELECT customer_id, entry_product, first_order_date FROM entry"
 
 
 def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.product_groups(merch)
 
 
-PRODUCT_GROUPS_SQL = f"WITH {_ENTRY_CTE} SELECT description, revenue, product_group FROM labelled"
+PRODUCT_GROUPS_SQL = f"WITH {ENTRY_CTE} SELECT description, revenue, product_group FROM labelled"
 
 
 def customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.customer_base(merch, invoices)
 
 
-CUSTOMER_BASE_SQL = f"WITH {_ENTRY_CTE} SELECT * FROM base"
+CUSTOMER_BASE_SQL = f"WITH {ENTRY_CTE} SELECT * FROM base"
 
 
 def customer_base_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def customer_base_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CUSTOMER_BASE_FANOUT_SQL = f"""
-WITH {_ENTRY_CTE},
+WITH {ENTRY_CTE},
 canc AS (SELECT * FROM invoice_lines WHERE {sq.CANCELLATION} AND customer_id IS NOT NULL),
 fan AS (
   SELECT m.customer_id, sum(m.unit_price * m.quantity) AS total_revenue,
@@ -128,7 +128,7 @@ def next_month_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.next_month_retention(merch_lines)
 
 
-NEXT_MONTH_RETENTION_SQL = f"WITH {_ENTRY_CTE} SELECT customer_id, CAST(first_month AS DATE) AS first_month, retained FROM retention"
+NEXT_MONTH_RETENTION_SQL = f"WITH {ENTRY_CTE} SELECT customer_id, CAST(first_month AS DATE) AS first_month, retained FROM retention"
 
 
 def customer_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def customer_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.customer_behavior(merch, merch, invoices)
 
 
-CUSTOMER_BEHAVIOR_SQL = f"WITH {_ENTRY_CTE} SELECT * FROM behavior"
+CUSTOMER_BEHAVIOR_SQL = f"WITH {ENTRY_CTE} SELECT * FROM behavior"
 
 
 def entry_product_cohort_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def entry_product_cohort_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENTRY_PRODUCT_COHORT_RUN_SQL = f"""
-WITH {_ENTRY_CTE},
+WITH {ENTRY_CTE},
 cells AS (
   SELECT product_group, first_month, count(*) AS total_customers, CAST(sum(retained) AS BIGINT) AS retained_customers,
          CAST(sum(cancelled_customers) AS BIGINT) AS cancelled_customers
@@ -189,7 +189,7 @@ def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COHORT_RETENTION_MATRIX_SQL = f"""
-WITH {_ENTRY_CTE},
+WITH {ENTRY_CTE},
 cohort AS (SELECT customer_id, min(month) AS cohort_month FROM months GROUP BY 1),
 cells AS (
   SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS month_offset,
@@ -209,7 +209,7 @@ def entry_product_retention_matrix(spark: SparkSession, data_dir: str) -> DataFr
 
 
 ENTRY_PRODUCT_RETENTION_MATRIX_SQL = f"""
-WITH {_ENTRY_CTE},
+WITH {ENTRY_CTE},
 grp AS (SELECT e.customer_id, l.product_group FROM entry e JOIN labelled l ON e.entry_product = l.description),
 cohort AS (SELECT m.customer_id, min(m.month) AS cohort_month, any_value(g.product_group) AS product_group
            FROM months m JOIN grp g USING (customer_id) GROUP BY 1),
@@ -232,7 +232,7 @@ def entry_product_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENTRY_PRODUCT_VALUE_SQL = f"""
-WITH {_ENTRY_CTE},
+WITH {ENTRY_CTE},
 per AS (
   SELECT b.entry_product, count(*) AS customers, sum(b.total_revenue) AS rev, sum(h.retained) AS ret,
          sum(h.cancelled_customers) AS canc
@@ -260,7 +260,7 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _customer_360_sql() -> str:
     return f"""
-WITH {_ENTRY_CTE},
+WITH {ENTRY_CTE},
 {scored_sql(with_purchases=False)}
 SELECT s.customer_id, s.segment, s.monetary, h.first_month, h.product_group, h.retained, h.cancelled_customers,
        CAST(coalesce(cv.v, 0) AS DECIMAL(38,2)) AS cancelled_value
