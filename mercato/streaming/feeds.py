@@ -17,6 +17,7 @@ landed before: the current value of every key is its row from the latest batch
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,20 +73,23 @@ def _make_readable(stream: DataFrame, path: str) -> None:
 
 
 class UpsertLog:
-    """``foreachBatch`` sink appending each batch's changed rows with their batch id."""
+    """``foreachBatch`` sink appending each batch's changed rows, or what ``prepare`` makes of
+    them, with their batch id."""
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+        self.path, self.prepare = path, prepare or (lambda batch: batch)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id)).write.mode("append").partitionBy(BATCH).parquet(self.path)
+        self.prepare(batch).withColumn(BATCH, F.lit(batch_id)).write.mode("append").partitionBy(BATCH).parquet(self.path)
 
 
-def upsert_stream(stream: DataFrame, out_folder: str, name: str, interval: str | None = None) -> str:
-    """Run an aggregating stream in update mode into an upsert log; returns its path."""
+def upsert_stream(stream: DataFrame, out_folder: str, name: str, interval: str | None = None,
+                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> str:
+    """Run an aggregating stream in update mode into an upsert log; returns its path.
+    ``prepare`` turns each batch into the rows to log."""
     path = f"{out_folder.rstrip('/')}/{name}"
-    _make_readable(stream, f"{path}/{BATCH}=-1")
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(UpsertLog(path)), out_folder, name, interval)
+    _make_readable(prepare(stream) if prepare else stream, f"{path}/{BATCH}=-1")
+    run_stream(stream.writeStream.outputMode("update").foreachBatch(UpsertLog(path, prepare)), out_folder, name, interval)
     return path
 
 
