@@ -12,12 +12,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from mercato.plans import approx, baskets, cohorts, explore, invoices, merchants, quality, sales, warehouse
+from mercato.plans import (approx, baskets, cohorts, estimates, explore, history, invoices, merchants, profiling, quality,
+                           returning, sales, warehouse)
 from mercato.session import build_session
-from mercato.streaming import invoice_feed, merchant_feed, return_flags
+from mercato.streaming import card_bursts, invoice_feed, merchant_feed, return_flags
 
-_MODULES = (quality, explore, warehouse, sales, invoices, cohorts, baskets, merchants, approx,
-            invoice_feed, merchant_feed, return_flags)
+_MODULES = (quality, explore, warehouse, sales, invoices, cohorts, returning, baskets, merchants, approx,
+            estimates, history, profiling, invoice_feed, merchant_feed, card_bursts, return_flags)
 
 
 def reports() -> dict[str, object]:

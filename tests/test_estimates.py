@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import duckdb
+import numpy as np
 
+from mercato.operators import estimates as intervals
 from mercato.plans import approx
+from mercato.plans import estimates as period_plans
+from mercato.sources.tables import read_tables
 from tests.helpers import duck_connection
 
 
@@ -44,3 +48,23 @@ def test_frequent_codes_cover_the_heavy_ones(spark, sf_mid):
             assert code not in got
     for code, est in got.items():
         assert abs(est - exact[code]) <= 0.001 * n
+
+
+def test_reach_of_any_period(spark, sf_mid):
+    found = {tuple(r)[:4]: r.customers for r in period_plans.customer_reach_any_period(spark, sf_mid).collect()}
+    exact = {r[:4]: r[4] for r in duck_connection(sf_mid).sql(period_plans.CUSTOMER_REACH_EXACT_SQL).fetchall()}
+    assert found.keys() == exact.keys() and all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_intervals_hold_95_percent_of_plain_resamples(spark, sf_mid):
+    orders = intervals.order_figures(*read_tables(spark, sf_mid, "order_lines", "order_returns"))
+    found = period_plans.return_and_margin_intervals(spark, sf_mid).collect()
+    assert len(found) == 2 * 4
+    assert sorted(found) == sorted(intervals.yearly_intervals(intervals.draw_orders(orders.repartition(5))).collect())
+    rng, table = np.random.default_rng(3), orders.toPandas()
+    for r in found:
+        figures = table[table.year == r.year][["returned", "profit", "sales"]].to_numpy(float)
+        sums = np.array([figures[rng.integers(0, len(figures), len(figures))].sum(axis=0) for _ in range(2000)])
+        drawn = 100 * (sums[:, 0] / len(figures) if r.figure == "return_rate" else sums[:, 1] / sums[:, 2])
+        assert 0.01 <= np.mean(drawn <= r.low + 1e-9) and np.mean(drawn < r.low - 1e-9) <= 0.04
+        assert 0.01 <= np.mean(drawn >= r.high - 1e-9) and np.mean(drawn > r.high + 1e-9) <= 0.04

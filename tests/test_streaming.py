@@ -3,17 +3,22 @@ the middle of the feed neither loses nor repeats anything."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 import tempfile
 import time
+from decimal import Decimal
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from mercato.functions import sql_text as sq
 from mercato.plans import merchants as merchant_plans
-from mercato.streaming import invoice_feed, merchant_feed, return_flags
+from mercato.sources.tables import SCHEMAS
+from mercato.streaming import card_bursts, invoice_feed, merchant_feed, return_flags
 from tests.helpers import assert_same, duck_connection
 
 
@@ -220,3 +225,31 @@ def test_bounded_redelivery_state_still_counts_once(spark, request, which):
     con = duck_connection(src)
     assert_same(daily, con, merchant_feed.MERCHANT_FEE_STREAM_SQL)
     assert_same(txns, con, merchant_feed.MERCHANT_TXN_DEDUP_STREAM_SQL)
+
+
+def test_bursts_do_not_depend_on_arrival(spark):
+    """Made-up charges at two merchants over three days, some across midnight and some a full
+    ten minutes apart, delivered in any order, one in five twice, with a stop in between."""
+    rng = random.Random(11)
+    start = dt.datetime(2023, 5, 1, 22)
+    rows = []
+    for i in range(500):
+        at = start + dt.timedelta(minutes=rng.choice([10, 5, 1]) * rng.randrange(300))
+        merchant = rng.choice(["M1", "M1", "M2", None])
+        rows.append({"txn_id": i, "merchant_id": merchant, "txn_ts": at, "posted_ts": at, "txn_category": None, "card_type": "debit",
+                     "amount": Decimal(rng.randrange(-3, 20)), "interchange_fee": None})
+    rows += rng.sample(rows, 100)
+    rng.shuffle(rows)
+    src = tempfile.mkdtemp(prefix="mercato-feed-src-")
+    spark.createDataFrame([tuple(r.values()) for r in rows], SCHEMAS["merchant_txns"]).coalesce(1).write.parquet(f"{src}/rows")
+    pq.write_table(pq.read_table(f"{src}/rows"), f"{src}/merchant_txns.parquet")
+    files = _split_feed(src, "merchant_txns", 5, None)
+    feed, out = _stage(files, 2), tempfile.mkdtemp(prefix="mercato-stream-out-")
+    card_bursts.maintain_card_bursts(spark, feed, out, files_per_trigger=1)
+    _grow(files, feed, 5)
+    found = card_bursts.maintain_card_bursts(spark, feed, out, files_per_trigger=1)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW merchant_txns AS SELECT * FROM read_parquet('{src}/merchant_txns.parquet')")
+    assert_same(found, con, card_bursts.CARD_BURST_STREAM_SQL)
+    assert found.where("to_date(first_ts) < to_date(last_ts)").count() > 0
+    assert_same(card_bursts.maintain_card_bursts(spark, feed, out), con, card_bursts.CARD_BURST_STREAM_SQL)
