@@ -67,9 +67,12 @@ def fit(docs: DataFrame, most: int = 400, landmarks: int = 100, ridge: float = 1
     """Learn the languages of ``docs`` from about ``most`` texts of each, of which up to
     ``landmarks`` serve as landmarks. Texts reach Spark's driver as n-gram presence, whose
     size does not depend on theirs. Rows with a null id, text or language are left out;
-    raises ``ValueError`` if none is left."""
+    raises ``ValueError`` if none is left. From an empty table comes a model without a
+    language, to which every text is ``und``."""
     rows = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     sample, counts = sample_per_label(rows, "lang", "id", most)
+    if not counts and docs.isEmpty():
+        return LanguageModel((), np.zeros((1 << BITS, 0), np.float32))
     if not counts:
         raise ValueError("no labelled text to learn from")
 
@@ -105,7 +108,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
         known = letters()
         for batch in batches:
             names, scores, raw = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch)), np.zeros(len(batch))
-            spoken = [i for i, t in enumerate(batch) if t and _LETTER.search(t)]
+            spoken = [i for i, t in enumerate(batch) if t and model.languages and _LETTER.search(t)]
             for start in range(0, len(spoken), 128):
                 part = spoken[start:start + 128]
                 held = np.stack([presence(batch.iloc[i], known) for i in part]).astype(np.float32)

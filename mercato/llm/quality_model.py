@@ -62,8 +62,10 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 1500, size: int = DICTIO
     For each label about ``most`` documents go to its dictionary and as many to the
     curve; a dictionary gets an excerpt of each, so what reaches Spark's driver is bounded
     whatever the corpus holds. Documents with both labels, no label or no text are left
-    out. Raises ``ValueError`` if either label has none.
+    out. Raises ``ValueError`` if either label has none, unless there are no documents.
     """
+    if docs.isEmpty():
+        return QualityModel(b" " * 8, b" " * 8, (0.0,) * 4)
     clear = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("_id")).agg(
         F.min(label).alias("label"), F.max(label).alias("other")).where("label = other").drop("other")
     sample, counts = sample_per_label(clear, "label", "_id", 2 * most)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.text import lines_with_words, words
+from mercato.llm.text import free_name, lines_with_words, words
 
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -56,17 +56,18 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     content = F.coalesce(F.col(text), F.lit(""))
     stop = sorted({w for listed in STOP_WORDS.values() for w in listed.split()})
-    counted = docs.withColumns({"_words": words(F.col(text)), "_lines": lines_with_words(F.col(text))}).withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+    held, lines, runs = (free_name(n, docs.columns) for n in ("_words", "_lines", "_runs"))
+    counted = docs.withColumns({held: words(F.col(text)), lines: lines_with_words(F.col(text))}).withColumns({
+        "n_words": F.size(held).cast("long"),
+        "word_chars": F.length(F.array_join(held, "")).cast("long"),
         "n_symbols": F.regexp_count(content, F.lit(SYMBOLS)).cast("long"),
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(stop))).cast("long"),
-        "_runs": _run_hashes(F.col("_words")),
+        "n_lines": F.size(lines).cast("long"),
+        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+        "n_stop_words": F.size(F.filter(held, lambda w: w.isin(stop))).cast("long"),
+        runs: _run_hashes(F.col(held)),
     })
-    counted = counted.withColumn("_runs", _sorted_runs(F.col("_runs"))).withColumn(
-        "_runs", _repeated_positions(F.col("_runs"))).withColumn("n_repeat_words", _covered_words(F.col("_runs")))
+    counted = counted.withColumn(runs, _sorted_runs(F.col(runs))).withColumn(
+        runs, _repeated_positions(F.col(runs))).withColumn("n_repeat_words", _covered_words(F.col(runs)))
     # A generator's output is where Spark stops pushing filters down. Without it, a filter on
     # the verdict would repeat the nested expressions above many times over.
     counts = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words")

@@ -27,3 +27,10 @@ def word_count(text: Column) -> Column:
 def lines_with_words(text: Column) -> Column:
     """The lines, cut at line feeds, that hold at least one word."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(WORD))
+
+
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores before it if a column of that name exists."""
+    while name.lower() in [c.lower() for c in taken]:
+        name = "_" + name
+    return name
