@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.expressions import is_cancellation, is_merchandise_text, is_valid_purchase
 from mercato.functions.ranking import with_row_number
+from mercato.sources.storage import work_root
 from mercato.sources.tables import INVOICE_CONTENT, SCHEMAS
 
 INVOICE_COLUMNS = [f.name for f in SCHEMAS["invoice_lines"].fields]
@@ -65,17 +66,19 @@ def capped_purchase_sample(invoices: DataFrame, cap: int = 50_000) -> DataFrame:
     one task. Instead, valid lines are counted per day (one row per calendar day), the
     day on which the running count reaches ``cap`` is found, every line before that day
     is kept (fewer than ``cap`` rows), and only that day's lines are ranked, with the
-    distributed row number, to fill the rest.
+    distributed row number, to fill the rest. The feed is read three times: for the
+    counts, for the lines of that day, which are staged, and for those before it.
     """
+    work_root(invoices.sparkSession)
     valid = valid_purchases(invoices).withColumn("_day", F.to_date("invoice_date"))
     per_day = valid.groupBy("_day").agg(F.count(F.lit(1)).alias("_lines"))
     running = per_day.withColumn("_upto", F.sum("_lines").over(
         Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    cut = running.where(F.col("_upto") >= cap).select(
-        F.min(F.struct("_day", (F.col("_upto") - F.col("_lines")).alias("earlier")))).scalar()
-    cut_day, room = cut["_day"], F.lit(cap) - cut["earlier"]
-    before = valid.where(cut_day.isNull() | (F.col("_day") < cut_day))
-    on_cut = with_row_number(valid.where(F.col("_day") == cut_day),
+    cut = running.where(F.col("_upto") >= cap).orderBy("_day").first()
+    if cut is None:
+        return drop_repeated_lines(valid.drop("_day"))
+    room = cap - (cut["_upto"] - cut["_lines"])
+    on_cut = with_row_number(valid.where(F.col("_day") == F.lit(cut["_day"])).checkpoint(),
                              [F.col("invoice_date").asc(), F.col("line_id").asc()], "_rank")
-    first = before.unionByName(on_cut.where(F.col("_rank") <= room).drop("_rank")).drop("_day")
-    return drop_repeated_lines(first)
+    first = valid.where(F.col("_day") < F.lit(cut["_day"])).unionByName(on_cut.where(F.col("_rank") <= room).drop("_rank"))
+    return drop_repeated_lines(first.drop("_day"))

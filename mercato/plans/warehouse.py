@@ -1,19 +1,21 @@
 """Star-schema load of the order lines, its integrity audit and incremental merges.
 
-``star_schema_load`` writes the four dimensions and the fact, with declared types, to a
-new folder under the session's checkpoint folder (the fact partitioned by order year),
-and registers the five tables as temporary views, replacing any earlier load in the
-session. Old load folders are never deleted by the library.
+``star_schema_load`` writes the four dimensions and the fact, with declared types, as a new
+load under the session's checkpoint folder (the fact partitioned by order year), and then
+publishes it: from that moment the tables of the database ``mercato_star`` show this load in
+every session that shares the catalog. Old loads are never deleted by the library.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.ranking import with_dense_number
 from mercato.operators import warehouse as wh
-from mercato.sources.storage import fresh_folder, write_tables
+from mercato.sources.storage import fresh_folder, work_root, write_tables
 from mercato.sources.tables import read_table
 
 DIMENSIONS = ("dim_sales_manager", "dim_location", "dim_product", "dim_customer")
@@ -77,11 +79,13 @@ FROM (SELECT DISTINCT customer_id, customer_name, segment FROM order_lines)
 """
 
 
-def write_star(spark: SparkSession, lines: DataFrame, managers: DataFrame, folder: str) -> dict[str, str]:
+def write_star(spark: SparkSession, lines: DataFrame, managers: DataFrame, folder: str, load: str | None = None) -> dict[str, str]:
     """Build and write the star into ``folder``: dimensions first, each read back so the
-    fact joins to the keys as written; then the fact, partitioned by order year.
+    fact joins to the keys as written; then the fact, partitioned by order year. With a
+    ``load``, each table's folder gets a partition of that name, beside those of other loads.
     Returns the path of each table."""
-    paths = {name: f"{folder}/{name}" for name in STAR_TABLES}
+    part = {name: f"{name}/load={load}" if load else name for name in STAR_TABLES}
+    paths = {name: f"{folder}/{part[name]}" for name in STAR_TABLES}
     manager_dim = wh.dim_sales_manager(managers)
     manager_dim.to(wh.DIMENSION_SCHEMAS["dim_sales_manager"]).write.parquet(paths["dim_sales_manager"])
     manager_dim = spark.read.parquet(paths["dim_sales_manager"])
@@ -90,8 +94,9 @@ def write_star(spark: SparkSession, lines: DataFrame, managers: DataFrame, folde
         "dim_product": wh.dim_product(lines),
         "dim_customer": wh.dim_customer(lines),
     }
-    dims = write_tables(spark, folder, built, wh.DIMENSION_SCHEMAS)
-    fact = wh.fact_orders(lines, dims["dim_location"], dims["dim_product"], dims["dim_customer"])
+    dims = write_tables(spark, folder, {part[name]: df for name, df in built.items()},
+                        {part[name]: schema for name, schema in wh.DIMENSION_SCHEMAS.items()})
+    fact = wh.fact_orders(lines, *[dims[part[name]] for name in built])
     write_fact(fact, paths["fact_orders"])
     return paths
 
@@ -133,11 +138,30 @@ def publish_star(spark: SparkSession, paths: dict[str, str], database: str) -> N
             spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
 
 
+def publish_load(spark: SparkSession, store: str, load: str, database: str = "mercato_star") -> None:
+    """Make ``load`` the one that the tables of ``database`` show, in all sessions at once.
+
+    The tables are views that pick the load last listed in ``published_loads``. Adding a row
+    there is a single write, so all five change together, and a query that reads several of
+    them looks the load up once: it never sees a mix of two.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{store}/database'")
+    listed = spark.range(1).select(F.lit(load).alias("load"), F.current_timestamp().alias("published_at"))
+    listed.coalesce(1).write.mode("append").parquet(f"{store}/published_loads")
+    columns = {name: schema.names for name, schema in wh.DIMENSION_SCHEMAS.items()} | {"fact_orders": wh.FACT_COLUMNS}
+    for name in STAR_TABLES:
+        spark.sql(f"""
+            CREATE OR REPLACE VIEW {database}.{name} AS SELECT {', '.join(columns[name])} FROM parquet.`{store}/{name}`
+            WHERE load = (SELECT max_by(load, published_at) FROM parquet.`{store}/published_loads`)""")
+
+
 def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw order lines into the star schema and return the fact as written."""
+    """Load the raw order lines into the star schema, publish the load, and return the fact
+    as written."""
     lines, managers = _lines_managers(spark, data_dir)
-    paths = write_star(spark, lines, managers, fresh_folder(spark, "star_schema_load"))
-    tables = read_star(spark, paths)
+    store, load = f"{work_root(spark)}/mercato/star", os.path.basename(fresh_folder(spark, "star"))
+    tables = read_star(spark, write_star(spark, lines, managers, store, load))
+    publish_load(spark, store, load)
     register_star(tables)
     return tables["fact_orders"]
 

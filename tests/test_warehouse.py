@@ -116,3 +116,15 @@ def test_merging_twice_changes_nothing_and_a_late_manager_counts(spark, sf_small
         merged = merge_into_star(spark, paths, late, managers, previous_lines=early)["fact_orders"]
         assert _fact_origins(merged) == _fact_origins(full)
     assert merged.select("order_key").distinct().count() == full.count()
+
+
+def test_a_new_load_replaces_the_tables_in_every_session(spark, sf_small, odd_dir):
+    other = spark.newSession()
+    for data_dir in (sf_small, odd_dir, sf_small):
+        fact = warehouse.star_schema_load(spark, data_dir)
+        seen = other.table("mercato_star.fact_orders")
+        assert seen.columns == fact.columns and seen.count() == fact.count()
+        assert other.table("mercato_star.dim_customer").count() == warehouse.dim_customer(spark, data_dir).count()
+        facts = other.sql("SELECT count(*) FROM mercato_star.fact_orders JOIN mercato_star.dim_customer USING (customer_key) "
+                          "JOIN mercato_star.dim_product USING (product_key) JOIN mercato_star.dim_location USING (location_key)")
+        assert facts.first()[0] == fact.count()
