@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,7 @@ _LATIN = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ɏ"
 _LATIN_SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+"
 _LATIN_TEXT = "[\t\n\r\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]*"
 MEMO = 120_000  # pre-tokens whose ids a task remembers, and as many from before
+COUNTED = 600_000  # pre-tokens whose number of tokens a worker remembers
 
 
 class PerfectHash:
@@ -154,8 +155,11 @@ class Encoder(dict):
         if len(self) > MEMO:
             self.older = dict(self)
             self.clear()
-        pieces = (self.latin_split if self.latin(text or "") else self.split)(text or "")
-        return list(chain.from_iterable(map(self.__getitem__, pieces)))
+        return list(chain.from_iterable(map(self.__getitem__, self.pieces(text))))
+
+    def pieces(self, text: str | None) -> list[str]:
+        """The pre-tokens of a text."""
+        return (self.latin_split if self.latin(text or "") else self.split)(text or "")
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -168,14 +172,36 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     return _for_texts(docs, vocabulary, text, "ids array<int>", arrays)
 
 
+class TokenCounter:
+    """Counts tokens and remembers the number for a bounded number of pre-tokens. A Python
+    worker keeps what is broadcast, and so what it has learnt, from task to task."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.encoder, self.known = Encoder(vocabulary), {}
+
+    def count(self, text: str | None) -> int:
+        pieces, known = self.encoder.pieces(text), self.known
+        try:
+            return sum(map(known.__getitem__, pieces))
+        except KeyError:
+            if len(known) > COUNTED:
+                known.clear()
+            for piece in set(pieces).difference(known):
+                known[piece] = len(self.encoder.vocabulary.encode_piece(piece.encode("utf-8", "replace")))
+            total = sum(map(known.__getitem__, pieces))
+            for piece in [p for p in set(pieces) if len(p) > 40]:
+                del known[piece]
+            return total
+
+
 def count_tokens(text: Column, vocabulary: Vocabulary) -> Column:
     """The number of tokens of each whole text; 0 for null and empty texts."""
+    shared = SparkSession.active().sparkContext.broadcast(TokenCounter(vocabulary))
 
     @F.pandas_udf("long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(vocabulary)
         for batch in batches:
-            yield pd.Series([len(encoder.encode(t)) for t in batch], dtype="int64")
+            yield pd.Series([shared.value.count(t) for t in batch], dtype="int64")
 
     return counts(text)
 

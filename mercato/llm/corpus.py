@@ -89,9 +89,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     each lies, as read back from them."""
     folder = fresh_folder(spark, "shards")
     tokens = bpe.count_tokens(F.col("text"), bpe.Vocabulary.read(multilingual_ranks()))
-    sharding.write_shards(_documents(spark, data_dir, "doc_id", "text"), folder, shards=16, tokens=tokens)
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    sharding.write_shards(docs, folder, shards=16, tokens=tokens)
     text = F.coalesce("text", F.lit(""))
-    return sharding.read_shards(spark, folder).select(
+    return sharding.read_shards(spark, folder, docs.schema).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))

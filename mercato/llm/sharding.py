@@ -15,20 +15,22 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from mercato.llm.text import word_count
+from mercato.llm.text import free_name, word_count
 from mercato.sources.storage import work_root
 
 LARGE = 1 / 500  # of a shard: groups from this size on are packed first
 SIZES = ["bytes", "tokens", "rows"]
+WEIGHTS = np.array([100.0, 1.0, 1.0])  # where the three can't all be even, bytes are
 
 
 def pack(sizes: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """Place items (n x 3) one after another where their dot product with the room left
-    (shards x 3, changed in place) is highest; of equals, in the first shard."""
+    """Place items (n x 3) one after another where their weighted dot product with the room
+    left (shards x 3, changed in place) is highest; of equals, in the first shard."""
     chosen = np.empty(len(sizes), np.int32)
     for i, size in enumerate(sizes):
-        chosen[i] = shard = (room @ size).argmax()
+        chosen[i] = shard = (room @ (WEIGHTS * size)).argmax()
         room[shard] -= size
     return chosen
 
@@ -74,20 +76,27 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 16, doc_id: str = "
     """Write the documents into a new folder, partitioned by ``shard``. ``place`` orders the
     rows of a shard; :func:`read_shards` numbers them. Columns of these two names that the
     input has are replaced. ``tokens`` is as for :func:`assign_shards`."""
-    placed = assign_shards(docs, shards, text, tokens).select(F.col("text_hash").alias("_hash"), "shards")
-    own = [docs[c] for c in docs.columns if c not in ("shard", "place")]
-    piece = F.pmod(F.xxhash64(docs[doc_id]), F.size("shards")).cast("int")
-    docs.join(placed, F.xxhash64(docs[text]) == F.col("_hash")).select(*own, F.get("shards", piece).alias("shard")).sortWithinPartitions(
-        "shard", doc_id).withColumn("place", F.monotonically_increasing_id()).write.partitionBy("shard").parquet(folder)
+    placed = assign_shards(docs, shards, text, tokens)
+    own = [docs[c] for c in docs.columns if c.lower() not in ("shard", "place")]
+    piece = F.pmod(F.xxhash64(docs[doc_id]), F.size(placed["shards"])).cast("int")
+    docs.join(placed, F.xxhash64(docs[text]) == placed["text_hash"]).select(
+        *own, F.get(placed["shards"], piece).alias("shard")).sortWithinPartitions("shard", doc_id).withColumn(
+        "place", F.monotonically_increasing_id()).write.partitionBy("shard").parquet(folder)
 
 
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+def read_shards(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """Read shards with each row's ``shard`` and ``slot``, its number in the shard from 0
     without gaps. The rows that one task wrote to a shard follow one another, so only the
-    number of rows by task and shard is summed up."""
-    rows = spark.read.parquet(folder).withColumn("task", F.shiftright("place", 33))
-    runs = rows.groupBy("shard", "task").agg(F.min("place").alias("start"), F.count(F.lit(1)).alias("rows"))
-    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
-    first = runs.select("shard", "task", (F.coalesce(before, F.lit(0)) - F.col("start")).alias("shift"))
-    return rows.join(F.broadcast(first), ["shard", "task"]).withColumn("slot", F.col("place") + F.col("shift")).drop(
-        "task", "shift", "place")
+    number of rows by task and shard is summed up. ``schema`` is that of the documents;
+    shards without any row can't be read without it."""
+    reader = spark.read
+    if schema:
+        own = [f for f in schema.fields if f.name.lower() not in ("shard", "place")]
+        reader = reader.schema(StructType(own).add("place", "long").add("shard", "integer"))
+    rows = reader.parquet(folder)
+    task, shift = (free_name(n, rows.columns) for n in ("_task", "_shift"))
+    rows = rows.withColumn(task, F.shiftright("place", 33))
+    runs = rows.groupBy("shard", task).agg(F.min("place").alias("start"), F.count(F.lit(1)).alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy(task).rowsBetween(Window.unboundedPreceding, -1))
+    first = runs.select("shard", task, (F.coalesce(before, F.lit(0)) - F.col("start")).alias(shift))
+    return rows.join(F.broadcast(first), ["shard", task]).withColumn("slot", F.col("place") + F.col(shift)).drop(task, shift, "place")
