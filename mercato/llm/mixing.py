@@ -9,23 +9,27 @@ is settled. The unsettled one goes on to the next document.
 The exchange runs as a reduction tree among documents of similar length (the same power
 of two): they are dealt by hash to groups of a bounded size, each group leaves one
 unsettled document at most, and these are dealt again. The last ones of a source, one a
-length, and then a small reserve of its documents are drawn one after another, longest
-first. What one gains or loses is made up for by all that is left of the reserve, so that
-the source ends near its target and still no document's expectation changes. A source as
-small as the reserve is settled by these draws alone.
-Draws are hashes of the documents' ids, so a rerun gives the same mix.
+length, exchange with each other, and the one that stays open in the end is drawn.
+
+An exchange of two keeps their words, but can't make up for a document much longer than the
+others. So an eighth of a source's documents at most, the longest ones, exchange first, each
+with all the rest of the source at once: it is taken or not, and the rest's common
+probability moves the other way. The source then ends less than one of the remaining,
+shorter documents away from its target. Draws are hashes of the documents' ids, so a rerun gives the same mix.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.ranking import with_row_number
-from mercato.llm.text import word_count
+from mercato.llm.text import free_name, word_count
 
 GROUP = 200
-RESERVE = 60
+LONGEST = 60  # documents of a source that exchange with all the rest, and an eighth of them at most
 
 
 def cyclic_weights(sources: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), source: str = "source") -> DataFrame:
@@ -81,44 +85,54 @@ def mix(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), most: float = 3.0,
         F.col("_id").alias("_i"), F.col("_source").alias("_s"), F.col("size").alias("_n"), "source_size", "target",
         (F.col("whole") + F.col("part")).cast("long").alias("copies"))
     same = F.col("_id").eqNullSafe(F.col("_i")) & F.col("_source").eqNullSafe(F.col("_s")) & (F.col("size") == F.col("_n"))
-    return docs.select(*own, *[c.alias(n) for n, c in key.items()]).join(settled, same).select(
-        *own, "size", "source_size", "target", "copies")
+    return docs.select(F.struct(*own).alias("_row"), *[c.alias(n) for n, c in key.items()]).join(settled, same).select(
+        *[F.col("_row").getField(c).alias(c) for c in own], "size", "source_size", "target", "copies")
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
     """Repeat each row as often as its ``copies`` say; rows with 0 go."""
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy")
+    copy = free_name("_copy", mixed.columns)
+    return mixed.where("copies > 0").select(
+        "*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(copy)).drop(copy)
 
 
 def _round_dependently(units: DataFrame, seed: int) -> DataFrame:
     """``units`` with every ``part`` settled to 0 or 1."""
     open_part = (F.col("part") > 0) & (F.col("part") < 1)
-    reserved = F.pmod(F.xxhash64(F.lit(-seed), "_id", "size"), F.col("members")) < RESERVE
-    done, rest = [units.where(~open_part)], units.where(open_part & ~reserved)
-    left = units.agg(F.max("members")).first()[0] or 0
     fields = F.struct("words", "_id", "size", "part", "members", "source_size", "target", "whole")
+
+    def exchanged(rows: DataFrame, by: list[Column], turn: int) -> DataFrame:
+        return rows.groupBy("_source", *by).agg(F.sort_array(F.collect_list(fields), asc=False).alias("units")).select(
+            "_source", F.explode(_exchange(F.col("units"), turn)).alias("unit")).select("_source", "unit.*").select(*units.columns)
+
+    units = _settle_longest(units, seed).checkpoint()
+    done, rest = [units.where(~open_part)], units.where(open_part)
+    left = units.agg(F.max("members")).first()[0] or 0
     level = 0
     while left:
         groups = F.ceil(F.col("members") / F.lit(GROUP ** (level + 1)))
         group = F.pmod(F.xxhash64(F.lit(seed), F.lit(level), "_id", "size"), groups)
-        after = rest.groupBy("_source", F.floor(F.log2("words")).alias("_length"), group.alias("_group")).agg(
-            F.sort_array(F.collect_list(fields), asc=False).alias("units")).select(
-            "_source", F.explode(_exchange(F.col("units"), seed + level)).alias("unit")).select(
-            "_source", "unit.*").select(*units.columns).checkpoint()
+        after = exchanged(rest, [F.floor(F.log2("words")).alias("_length"), group.alias("_group")], seed + level).checkpoint()
         done.append(after.where(~open_part))
         rest = after.where(open_part)
         left = 0 if left <= GROUP ** (level + 1) else left
         level += 1
-    last = rest.withColumn("reserved", F.lit(False)).unionByName(
-        units.where(open_part & reserved).withColumn("reserved", F.lit(True)))
-    in_turn = F.struct((~F.col("reserved")).alias("first"), "words", "_id", "size", "part", "members", "source_size", "target", "whole")
-    done.append(last.groupBy("_source").agg(F.sort_array(F.collect_list(in_turn), asc=False).alias("units")).select(
-        "_source", F.explode(_draw_in_turn(F.col("units"), seed)).alias("unit")).select(
-        "_source", "unit.*").select(*units.columns))
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
-    return out
+    drawn = F.when(open_part, (_draw(seed, F.col("_id"), F.col("size")) < F.col("part")).cast("double")).otherwise(F.col("part"))
+    return reduce(DataFrame.unionByName, done, exchanged(rest, [], seed + level).withColumn("part", drawn))
+
+
+def _settle_longest(units: DataFrame, seed: int) -> DataFrame:
+    """``units`` with the longest open ones of each source settled and the ``part`` of its
+    others moved to make up for them. All open parts of a source are equal before and after."""
+    open_part = (F.col("part") > 0) & (F.col("part") < 1)
+    by_length = Window.partitionBy("_source").orderBy(F.desc("words"), "_id", "size")
+    ranked = units.where(open_part).withColumn("_n", F.row_number().over(by_length)).where(F.col("_n") <= LONGEST)
+    longest = ranked.where(F.col("_n") * 8 < F.col("members") + 8).groupBy(F.col("_source").alias("_of")).agg(
+        F.sort_array(F.collect_list(F.struct("words", "_id", "size", "part", "source_size")), asc=False).alias("longest"))
+    settled = longest.select("_of", _draw_in_turn(F.col("longest"), seed).alias("_now"))
+    own = F.get(F.filter("_now.done", lambda u: u["_id"].eqNullSafe(F.col("_id")) & (u["size"] == F.col("size"))), F.lit(0))["part"]
+    part = F.when(open_part, F.coalesce(own, F.col("_now.share"), F.col("part"))).otherwise(F.col("part"))
+    return units.join(settled, F.col("_source").eqNullSafe(F.col("_of")), "left").withColumn("part", part).select(*units.columns)
 
 
 def _draw(*of: Column | int) -> Column:
@@ -155,23 +169,21 @@ def _exchange(units: Column, seed: int) -> Column:
 
 
 def _draw_in_turn(units: Column, seed: int) -> Column:
-    """Settle the parts of an array of units, those with ``first`` before the reserve.
+    """Settle an array of units of one source, and move the common part of its others
+    (``share``) against each draw.
 
-    Each unit is taken with its part as the probability. The reserve's units all have the
-    same part, ``share``. It moves against each draw by a step that fits either outcome, so
-    that on average it stays what it was; the step makes up for all the words drawn unless
-    the reserve has too few left.
+    Each unit is taken with the present share as its probability. The share then moves by a
+    step that fits either outcome, so that on average it stays what it was; the step makes
+    up for all words gained or lost unless the source has too few left.
     """
 
     def settle(state: Column, unit: Column) -> Column:
-        share = state["share"]
-        part = F.when(unit["first"], unit["part"]).otherwise(share)
-        left = state["left"] - F.when(unit["first"], 0.0).otherwise(unit["words"])
-        taken = (_draw(seed, unit["_id"], unit["size"]) < part).cast("double")
-        step = F.least(F.try_divide(unit["words"], left), F.try_divide(share, 1 - part), F.try_divide(1 - share, part))
-        return F.struct(_snap(share + (part - taken) * step).alias("share"), left.alias("left"),
+        share, left = state["share"], state["left"] - unit["words"]
+        taken = (_draw(seed, unit["_id"], unit["size"]) < share).cast("double")
+        step = F.least(F.try_divide(unit["words"], left), F.try_divide(share, 1 - share), F.try_divide(1 - share, share))
+        return F.struct(_snap(share + (share - taken) * F.coalesce(step, F.lit(0.0))).alias("share"), left.alias("left"),
                         F.concat(state["done"], F.array(unit.withField("part", taken))).alias("done"))
 
-    reserve = F.aggregate(units, F.lit(0.0), lambda words, u: words + F.when(u["first"], 0.0).otherwise(u["words"]))
-    start = F.struct(F.element_at(units, -1)["part"].alias("share"), reserve.alias("left"), F.slice(units, 1, 0).alias("done"))
-    return F.aggregate(units, start, settle, lambda s: s["done"])
+    first = F.get(units, F.lit(0))
+    start = F.struct(first["part"].alias("share"), first["source_size"].cast("double").alias("left"), F.slice(units, 1, 0).alias("done"))
+    return F.aggregate(units, start, settle)

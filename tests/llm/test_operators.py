@@ -251,3 +251,40 @@ def test_quality_scores_on_held_out_texts(spark):
     assert all((found[i] >= 0.5) == bool(i % 2) for i in range(120, 200)) and found[-1] == found[-2] == 0
     with pytest.raises(ValueError):
         quality_model.fit(docs, labels.where("quality = 1"))
+
+
+@pytest.mark.parametrize("share", [20, 3])
+def test_bytes_stay_even_beside_a_frequent_short_text(spark, tmp_path, share):
+    """Made-up documents, of which one in ``share`` has the same short text."""
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % share == 0, "short").otherwise(
+        F.concat(F.repeat(F.lit("ab "), (F.xxhash64("id") % 40 + 60).cast("int")), F.col("id").cast("string"))).alias("text"))
+    sharding.write_shards(rows, f"{tmp_path}/shards", shards=8)
+    sizes = [r[1] for r in sharding.read_shards(spark, f"{tmp_path}/shards").groupBy("shard").agg(F.sum(F.length("text") + 1)).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.05 * min(sizes)
+
+
+def test_empty_tables_give_no_rows(spark, docs, tmp_path):
+    none = docs.limit(0)
+    vocabulary = bpe.Vocabulary({bytes([i]): i for i in range(256)})
+    sharding.write_shards(none, f"{tmp_path}/none", tokens=bpe.count_tokens(F.col("text"), vocabulary))
+    assert sharding.read_shards(spark, f"{tmp_path}/none", none.schema).count() == 0
+    assert mixing.take_copies(mixing.mix(none)).count() == 0
+    assert language.keep_languages(none, language.fit(none)).count() == 0
+    model = quality_model.fit(none, spark.createDataFrame([], "doc_id long, quality int"))
+    assert none.select(quality_model.score(F.col("text"), model)).count() == 0
+    assert quality_rules.keep_good(none).count() == simhash.keep_one_of_each_group(none).count() == 0
+    assert bpe.encode_texts(none, vocabulary).count() == bpe.round_trip(none, vocabulary).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert embedding_dedup.linked_vectors(vectors).count() == 0
+    pages, rules = spark.createDataFrame([], "page_id long, url string"), spark.createDataFrame([], "host string, path string, verdict string")
+    assert url_filter.judge_urls(pages, rules, spark.createDataFrame([], "a string, b string")).count() == 0
+
+
+def test_columns_with_the_names_of_helpers_stay(spark, docs, tmp_path):
+    names = ["_words", "_lines", "_runs", "_id", "_source", "_copy", "_row", "_task", "task", "_hash", "text_hash", "shards", "rows", "start"]
+    more = docs.where("doc_id IS NOT NULL").select("doc_id", "text", "source", *[F.lit(n).alias(n) for n in names])
+    sharding.write_shards(more, f"{tmp_path}/shards", shards=2)
+    read = sharding.read_shards(spark, f"{tmp_path}/shards")
+    assert quality_rules.keep_good(more).columns == more.columns
+    for found in (quality_rules.judge(more), mixing.mix(more), mixing.take_copies(mixing.mix(more)), read):
+        assert {tuple(r) for r in found.select(*names).distinct().collect()} == {tuple(names)}
