@@ -410,14 +410,16 @@ def return_rate_by_category(lines: DataFrame, returns: DataFrame,
     """Per category and per sub-category (null is a value): distinct orders with a line
     in it, how many of those were returned and their share, and the share of its gross
     sales that was returned. One scan: each flagged line is expanded to its
-    (dimension, value) keys; order counts are distinct counts per key."""
+    (dimension, value) keys. Lines are summed up by order first, so that orders are then
+    counted as rows."""
     flagged = flag_returns(lines, returns)
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions])
     long = flagged.select(F.explode(pairs).alias("d"), "order_id", "sales", "is_returned").select(
         "d.dimension", "d.value", "order_id", "sales", "is_returned")
-    per = long.groupBy("dimension", "value").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct(F.when(F.col("is_returned"), F.col("order_id"))).alias("returned_orders"),
+    by_order = long.groupBy("dimension", "value", "order_id", "is_returned").agg(_money_sum("sales").alias("sales"))
+    per = by_order.groupBy("dimension", "value").agg(
+        F.count("order_id").alias("orders"),
+        F.count(F.when(F.col("is_returned"), F.col("order_id"))).alias("returned_orders"),
         _money_sum("sales").alias("gross_sales"),
         F.coalesce(F.sum(F.when(F.col("is_returned"), F.col("sales"))), F.lit(0)).cast(MONEY).alias("returned_sales"),
     )
