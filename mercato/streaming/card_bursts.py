@@ -78,8 +78,8 @@ def maintain_card_bursts(spark: SparkSession, feed_folder: str, out_folder: str,
     return spark.read.parquet(table)
 
 
-def card_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintain_card_bursts(spark, data_dir, fresh_folder(spark, "card_burst_stream"))
+def card_burst_stream(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
+    return maintain_card_bursts(spark, data_dir, out_folder or fresh_folder(spark, "card_burst_stream"))
 
 
 CARD_BURST_STREAM_SQL = f"""WITH {DISTINCT_TXNS_CTE},

@@ -35,9 +35,9 @@ def stage_invoice_feed(spark: SparkSession, feed_folder: str, out_folder: str,
     return purchases, spark.read.schema(SCHEMAS["invoice_lines"]).parquet(cancels)
 
 
-def invoice_feed_stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_feed_stream_staging(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Stage the whole invoice feed of ``data_dir`` as a stream; returns the purchases."""
-    purchases, _ = stage_invoice_feed(spark, data_dir, fresh_folder(spark, "invoice_feed_stream_staging"))
+    purchases, _ = stage_invoice_feed(spark, data_dir, out_folder or fresh_folder(spark, "invoice_feed_stream_staging"))
     return purchases
 
 
@@ -59,8 +59,8 @@ def maintain_monthly_revenue(spark: SparkSession, feed_folder: str, out_folder:
     return latest_rows(spark, log, ["month"])
 
 
-def invoice_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintain_monthly_revenue(spark, data_dir, fresh_folder(spark, "invoice_revenue_stream"))
+def invoice_revenue_stream(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
+    return maintain_monthly_revenue(spark, data_dir, out_folder or fresh_folder(spark, "invoice_revenue_stream"))
 
 
 INVOICE_REVENUE_STREAM_SQL = f"""WITH {sq.PURCHASES_CTE}

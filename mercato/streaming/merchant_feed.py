@@ -55,8 +55,8 @@ def maintain_merchant_daily_fees(spark: SparkSession, feed_folder: str, out_fold
     return latest_rows(spark, log, ["merchant_id", "txn_date"])
 
 
-def merchant_fee_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintain_merchant_daily_fees(spark, data_dir, fresh_folder(spark, "merchant_fee_stream"))
+def merchant_fee_stream(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
+    return maintain_merchant_daily_fees(spark, data_dir, out_folder or fresh_folder(spark, "merchant_fee_stream"))
 
 
 MERCHANT_FEE_STREAM_SQL = f"""WITH {DISTINCT_TXNS_CTE}
@@ -74,8 +74,8 @@ def write_distinct_transactions(spark: SparkSession, feed_folder: str, out_folde
     return spark.read.schema(SCHEMAS["merchant_txns"]).parquet(path)
 
 
-def merchant_txn_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_distinct_transactions(spark, data_dir, fresh_folder(spark, "merchant_txn_dedup_stream"))
+def merchant_txn_dedup_stream(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
+    return write_distinct_transactions(spark, data_dir, out_folder or fresh_folder(spark, "merchant_txn_dedup_stream"))
 
 
 MERCHANT_TXN_DEDUP_STREAM_SQL = f"""WITH {DISTINCT_TXNS_CTE}

@@ -33,8 +33,8 @@ def maintain_return_flags(spark: SparkSession, feed_folder: str, out_folder: str
     return return_status(stored_lines, returned)
 
 
-def return_flag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintain_return_flags(spark, data_dir, fresh_folder(spark, "return_flag_stream"))
+def return_flag_stream(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
+    return maintain_return_flags(spark, data_dir, out_folder or fresh_folder(spark, "return_flag_stream"))
 
 
 RETURN_FLAG_STREAM_SQL = RETURN_STATUS_SQL

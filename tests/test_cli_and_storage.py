@@ -9,6 +9,7 @@ import sys
 
 import pytest
 
+from mercato import __main__ as cli
 from mercato.__main__ import reports
 from mercato.plans import invoices
 from mercato.sources.storage import fresh_folder, work_root
@@ -27,6 +28,16 @@ def test_list_runs_without_a_session():
     assert "kpi_summary" in out.stdout.split()
 
 
+def test_streaming_jobs_go_on_in_the_same_folder(spark, sf_small, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    for _ in range(2):
+        cli.main(["merchant_fee_stream", sf_small, "--state", f"{tmp_path}/fees", "--rows", "1"])
+    batches = [b for b in os.listdir(tmp_path / "fees" / "merchant_daily_fees_log") if b.startswith("_batch_id=") and not b.endswith("=-1")]
+    assert batches == ["_batch_id=0"]  # the second run found nothing new
+    with pytest.raises(SystemExit):
+        cli.main(["kpi_summary", sf_small, "--state", f"{tmp_path}/none"])
+
+
 def test_jobs_write_under_the_work_root(spark, sf_small):
     root = work_root(spark)
     first, second = fresh_folder(spark, "probe"), fresh_folder(spark, "probe")
