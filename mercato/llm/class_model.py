@@ -138,7 +138,7 @@ def fit(docs: DataFrame, text: str = "text", classes: int = CLASSES, passes: int
     texts = docs.select(text)
     counts = texts.mapInArrow(_count_words, "word long, ending short, tokens long").groupBy("word", "ending").agg(
         F.sum("tokens").alias("tokens")).checkpoint()
-    frequent = _most_frequent(counts, FREQUENT).toPandas().sort_values("word")
+    frequent = _most_frequent(counts, FREQUENT).toArrow().to_pandas().sort_values("word")
     single = frequent.sort_values(["tokens", "word"], ascending=[False, True])[:ALONE].sort_values("word")
     alone = single.word.to_numpy(np.int64)
     by_ending = counts.groupBy("ending").agg(F.count(F.lit(1)).alias("types"), F.sum("tokens").alias("tokens")).toPandas()
@@ -183,8 +183,8 @@ def _exchange(pairs: DataFrame, tokens: np.ndarray, classes: int, passes: int) -
     class_of = np.empty(units, np.int64)
     class_of[np.argsort(-tokens, kind="stable")] = np.arange(units) % classes
     while True:
-        found = _class_contexts(pairs, class_of, classes).toPandas()
-        contexts = np.bincount(found.context, found.times, units * 2 * classes).reshape(units, 2, classes)
+        context, times = (c.to_numpy() for c in _class_contexts(pairs, class_of, classes).toArrow().columns)
+        contexts = np.bincount(context, times, units * 2 * classes).reshape(units, 2, classes)
         follows = np.zeros((classes, classes))
         np.add.at(follows, class_of, contexts[:, 1])
         if not passes:
