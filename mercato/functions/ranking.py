@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from mercato.sources.storage import work_root
 
 _POSITION_BITS = 33
+_SLICES = 1 << 16
 
 
 def _range_tagged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
@@ -64,21 +65,25 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
     )
 
 
-def with_dense_number(df: DataFrame, name: str, start: int | Column = 1) -> DataFrame:
-    """Add ``name`` = start..start+n−1 in the order the rows already have, with no
-    shuffle: positions are tagged in place and frozen in the checkpoint folder, then
-    per-partition counts become offsets (one row per partition, broadcast). For keys
-    whose order is open, this avoids sorting the whole table."""
-    work_root(df.sparkSession)
-    frozen = df.withColumn("_position", F.monotonically_increasing_id()).checkpoint(eager=True)
-    frozen = frozen.withColumn("_range", F.shiftright("_position", _POSITION_BITS))
-    offsets = _offsets(frozen, F.lit(1), "_offset")
+def with_dense_number(df: DataFrame, name: str, origin: Sequence[str], start: int | Column = 1) -> DataFrame:
+    """Add ``name`` = start..start+n−1 where the order is open, without storing or sorting
+    the whole table first.
+
+    ``origin`` are columns that tell the rows apart. Their hash deals the rows into slices;
+    a first pass, which reads only what ``origin`` depends on, counts each slice, and the
+    counts become offsets (one row per slice, broadcast) to the positions within a slice.
+    The same rows get the same numbers on every run, so ``df`` must not change between
+    the two passes.
+    """
+    sliced = df.withColumn("_range", F.pmod(F.xxhash64(*origin), F.lit(_SLICES)))
+    offsets = _offsets(sliced, F.lit(1), "_offset")
     first = start if isinstance(start, Column) else F.lit(start)
-    local = F.col("_position").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*origin))
     return (
-        frozen.join(F.broadcast(offsets), "_range")
-        .withColumn(name, (F.col("_offset") + local + first).cast("long"))
-        .drop("_range", "_offset", "_position")
+        sliced.withColumn("_place", place)
+        .join(F.broadcast(offsets), "_range")
+        .withColumn(name, (F.col("_offset") + F.col("_place") - F.lit(1) + first).cast("long"))
+        .drop("_range", "_offset", "_place")
     )
 
 

@@ -2,8 +2,8 @@
 
 Dimensions are the distinct tuples of the lines (nulls equal, exact text). Each gets a
 dense surrogate key 1..n from a distributed row number over all of its natural
-columns, so dimension keys are repeatable for the same input. Fact keys are dense too,
-numbered in place without sorting the fact. The fact looks dimensions up
+columns, so dimension keys are repeatable for the same input. Fact keys are dense and
+repeatable too, without sorting the whole fact. The fact looks dimensions up
 with plain inner equi-joins, exactly like a warehouse load: a line whose lookup finds
 no row is dropped, and one that finds several rows is repeated. ``star_integrity``
 reports both effects per line.
@@ -134,11 +134,11 @@ def fact_rows(lines: DataFrame, location: DataFrame, product: DataFrame, custome
 def fact_orders(lines: DataFrame, location: DataFrame, product: DataFrame, customer: DataFrame,
                 start: int | F.Column = 1) -> DataFrame:
     """The order-line fact with a dense ``order_key`` numbered from ``start`` and, last, the
-    ``row_id`` of its order line. The order
-    of fact keys is open, so they follow the rows as the lookup joins leave them: the
-    largest table of the star is never sorted just to be numbered."""
+    ``row_id`` of its order line. The order of fact keys is open, so they follow a hash of
+    ``FACT_ORIGIN``: the largest table of the star is neither sorted as a whole nor stored
+    before it is written, and a reload of the same lines gives the same keys."""
     rows = fact_rows(lines, location, product, customer)
-    return with_dense_number(rows, "order_key", start).select(*FACT_COLUMNS, "row_id")
+    return with_dense_number(rows, "order_key", FACT_ORIGIN, start).select(*FACT_COLUMNS, "row_id")
 
 
 def star_integrity(lines: DataFrame, managers: DataFrame) -> DataFrame:

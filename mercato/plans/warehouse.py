@@ -243,7 +243,7 @@ def merge_into_star(spark: SparkSession, paths: dict[str, str], new_lines: DataF
         candidates = candidates.dropDuplicates(["row_id"])
     rows = wh.fact_rows(candidates, dims["dim_location"], dims["dim_product"], dims["dim_customer"])
     delta = rows.join(facts.select(*wh.FACT_ORIGIN), wh.FACT_ORIGIN, "left_anti")
-    write_fact(with_dense_number(delta, "order_key", next_key), paths["fact_orders"], mode="append")
+    write_fact(with_dense_number(delta, "order_key", wh.FACT_ORIGIN, next_key), paths["fact_orders"], mode="append")
     if new_returns is not None and returns_path is not None:
         known = spark.read.parquet(returns_path)
         fresh_ids = new_returns.select("order_id").distinct().join(known, "order_id", "left_anti")

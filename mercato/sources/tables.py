@@ -66,17 +66,25 @@ INVOICE_CONTENT = [f.name for f in SCHEMAS["invoice_lines"].fields if f.name !=
 ORDER_CONTENT = [f.name for f in SCHEMAS["order_lines"].fields if f.name != "row_id"]
 
 
+# Extracts found to have every declared column, by application id and path.
+_complete: set[tuple[str, str]] = set()
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one source extract with its declared schema. A declared column that the files
-    lack raises ``ValueError``; Spark alone would fill it with nulls."""
+    lack raises ``ValueError``; Spark alone would fill it with nulls. The files' own columns
+    are looked up once per extract and application."""
     path = table_path(data_dir, name)
-    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
-    if missing:
-        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    extract = (spark.sparkContext.applicationId, path)
+    if extract not in _complete:
+        missing = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+        if missing:
+            raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+        _complete.add(extract)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

@@ -40,7 +40,7 @@ def test_fact_rows_and_dense_keys(spark, request, which):
 def test_rerun_replaces_views_and_keys_resolve(spark, sf_small):
     first = warehouse.star_schema_load(spark, sf_small)
     second = warehouse.star_schema_load(spark, sf_small)
-    assert sorted(map(str, first.drop("order_key").collect())) == sorted(map(str, second.drop("order_key").collect()))
+    assert sorted(map(str, first.collect())) == sorted(map(str, second.collect()))  # keys too
     fact = spark.table("fact_orders")
     for dim, key in [("dim_location", "location_key"), ("dim_product", "product_key"),
                      ("dim_customer", "customer_key")]:
