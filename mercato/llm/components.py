@@ -41,9 +41,18 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     for step in steps[1:]:
         roots = roots.join(step.select(F.col("node").alias("to"), F.col("to").alias("next")), "to", "left").select(
             "node", F.coalesce("next", "to").alias("to"))
-    roots = roots.checkpoint()
-    smallest = roots.groupBy("to").agg(F.min("node").alias("component"))
-    return roots.join(smallest, "to").select("node", "component")
+    return with_least(roots.checkpoint(), "to", "node", "component").select("node", "component")
+
+
+def with_least(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add ``name``, the smallest ``value`` (a long) of the row's ``group`` (a long, never null).
+
+    A group may hold most of the rows. Its minimum is taken before the shuffle, and the
+    join looks it up by an expression, so that both sides are dealt anew for the join: only
+    then can adaptive execution split a large group over several tasks.
+    """
+    least = rows.groupBy(group).agg(F.min(value).alias(name)).select(F.bitwise_not(F.col(group)).alias("_other"), name)
+    return rows.join(least, F.bitwise_not(F.col(group)) == F.col("_other")).drop("_other")
 
 
 def _clean(edges: DataFrame) -> DataFrame:

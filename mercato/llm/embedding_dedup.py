@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.components import connected_components
+from mercato.llm.components import connected_components, with_least
 from mercato.sources.storage import work_root
 
 WIDTH = 2.0  # of a step, in units of the vectors' length
@@ -99,8 +99,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.95
     groups = connected_components(edges).withColumnRenamed("component", "key").checkpoint()
     counts = _compare(good.join(groups, "node"), cosine, _counted).groupBy("a").agg(F.sum("b").alias("n_links"))
     found = rows.select("node", "vec_id").join(groups, "node", "left").withColumn("key", F.coalesce("key", "node"))
-    smallest = found.groupBy("key").agg(F.min("vec_id").alias("component_id"))
-    return found.join(smallest, "key").join(counts.withColumnRenamed("a", "node"), "node", "left").select(
+    return with_least(found, "key", "vec_id", "component_id").join(counts.withColumnRenamed("a", "node"), "node", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "component_id",
         F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
 

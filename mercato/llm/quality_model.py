@@ -10,6 +10,7 @@ labelled texts that the dictionaries have not seen.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -76,7 +77,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 1500, size: int = DICTIO
     start = F.floor(draw(F.col("_id"), F.lit("start")) * F.greatest(F.length("text") - EXCERPT + 1, F.lit(1))).cast("int") + 1
     excerpts = rows.where(~F.col("for_curve")).select("_id", "label", F.substring("text", start, F.lit(EXCERPT)).alias("part"))
     parts = sorted(tuple(r) for r in excerpts.collect())
-    good, bad = _dictionaries([[p.encode("utf-8", "surrogatepass") for _, k, p in parts if k == which] for which in (1, 0)], size)
+    good, bad = (_dictionary([p.encode("utf-8", "surrogatepass") for _, k, p in parts if k == which], size) for which in (1, 0))
     model = QualityModel(good, bad)
     seen = rows.where("for_curve").select("_id", "label", _apply(F.col("text"), model, "array<double>", lambda m: m).alias("m"))
     points = sorted((r["_id"], r["label"], r["m"]) for r in seen.collect())
@@ -103,15 +104,13 @@ def _apply(text: Column, model: QualityModel, kind: str, of) -> Column:
     return on_batch(text)
 
 
-def _dictionaries(samples: list[list[bytes]], size: int) -> list[bytes]:
-    """A dictionary of at most ``size`` bytes for each sample of texts, all made the same way
-    so that compressed sizes compare: trained on the whole samples or, where one is too
-    small for that, the same share of each text of a sample."""
-    try:
-        return [zstandard.train_dictionary(size, texts).as_bytes() for texts in samples]
-    except zstandard.ZstdError:
-        shares = [min(1.0, max(size - len(texts), 0) / max(sum(map(len, texts)), 1)) for texts in samples]
-        return [b"\n".join(t[:int(len(t) * share)] for t in texts)[:size].rjust(8) for texts, share in zip(samples, shares)]
+def _dictionary(texts: list[bytes], size: int) -> bytes:
+    """A trained dictionary of at most ``size`` bytes. Training takes the joined texts in
+    pieces of the length that is compressed later, and reads them over again until it has
+    seen ten times ``size``, so it works the same way on a sample of any size."""
+    joined = b"\n".join(texts) + b"\n"
+    content = joined * max(1, math.ceil(10 * size / len(joined)))
+    return zstandard.train_dictionary(size, [content[i:i + PIECE] for i in range(0, len(content), PIECE)]).as_bytes()
 
 
 def _probability(x):

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.components import connected_components
+from mercato.llm.components import connected_components, with_least
 from mercato.sources.storage import work_root
 
 SEED = 42
@@ -103,8 +103,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, bits: int = 4,
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
     roots = connected_components(close_pairs(distinct, bits)).select(F.col("node").alias("fp"), "component")
     grouped = distinct.join(roots, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    smallest = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    by_print = grouped.join(smallest, "component").select("fp", "component_id", F.col("component").alias("group"))
+    by_print = with_least(grouped, "component", "least", "component_id").select("fp", "component_id", F.col("component").alias("group"))
     return prints.join(by_print, "fp").select("doc_id", "text_hash", "rows", "fp", "component_id", "group")
 
 

@@ -103,9 +103,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str =
     group = linked.withColumns(parts).join(decided, ["host", "path"]).groupBy("component").agg(
         F.max(F.col("verdict") == BLOCK).alias("blocked"), F.max(F.col("verdict") == ALLOW).alias("allowed"))
     by_alias = linked.join(group.where("blocked and not allowed"), "component").select("_url", F.lit(BLOCK).alias("_alias"))
+    # Null addresses, and those without a host, would all meet in one task; a key of their
+    # own, which starts as no address does, matches nothing and spreads.
+    alone = F.concat(F.lit("\n"), F.monotonically_increasing_id())
     return (
         pages.select(*own, F.col(url).alias("_url")).withColumns(parts)
-        .join(decided, ["host", "path"], "left")
+        .withColumns({"_host": F.when(F.col("host") == "", alone).otherwise(F.col("host")), "_url": F.coalesce("_url", alone)})
+        .join(decided.withColumnRenamed("host", "_host"), ["_host", "path"], "left")
         .join(by_alias, "_url", "left")
         .withColumn("verdict", F.coalesce("verdict", "_alias", F.lit(ALLOW)))
         .select(*own, "host", "path", "rule", "verdict")

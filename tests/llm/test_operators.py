@@ -65,6 +65,24 @@ def test_quality_rules_equal_brute_force(docs):
     assert kept.schema == docs.schema and kept.count() == judged.where("kept").count()
 
 
+def test_a_group_of_most_rows_is_split_over_tasks(spark):
+    rows = spark.range(60_000).select(F.col("id").alias("node"), F.when(F.col("id") % 3 > 0, 5).otherwise(F.col("id")).alias("to"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = components.with_least(rows, "to", "node", "least").withColumn("task", F.spark_partition_id())
+        big = found.where("to = 5").groupBy("task").agg(F.count("*").alias("n"), F.min("least"), F.max("least")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sum(r.n for r in big) == 40_000 and {tuple(r)[2:] for r in big} == {(1, 1)}
+    assert max(r.n for r in big) < 25_000
+
+
 def test_simhash_groups_equal_brute_force(docs):
     found = simhash.near_duplicate_groups(docs).collect()
     prints = {r.fp for r in found}
@@ -234,10 +252,9 @@ def test_language_on_held_out_texts(spark):
 def test_quality_dictionaries_are_of_one_kind():
     rng = random.Random(7)
     texts = [" ".join(f"{rng.choice('abcdef')}{rng.randrange(3000)}" for _ in range(300)).encode() for _ in range(900)]
-    trained = quality_model._dictionaries([texts, texts[:200]], 100 << 10)
-    assert [d[:4] for d in trained] == [b"\x37\xa4\x30\xec"] * 2  # how trained dictionaries begin
-    plain = quality_model._dictionaries([texts, texts[:2]], 100 << 10)
-    assert all(t[:50] in plain[0] for t in texts) and plain[1] == b"\n".join(texts[:2])
+    for sample in (texts, texts[:2], [b"x"], []):
+        trained = quality_model._dictionary(sample, 100 << 10)
+        assert trained[:4] == b"\x37\xa4\x30\xec" and len(trained) <= 100 << 10  # how trained dictionaries begin
 
 
 def test_quality_scores_on_held_out_texts(spark):
