@@ -45,14 +45,14 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
 
 def with_least(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Add ``name``, the smallest ``value`` (a long) of the row's ``group`` (a long, never null).
+    """Add ``name``, the smallest ``value`` of the row's ``group``, which is never null.
 
     A group may hold most of the rows. Its minimum is taken before the shuffle, and the
     join looks it up by an expression, so that both sides are dealt anew for the join: only
     then can adaptive execution split a large group over several tasks.
     """
-    least = rows.groupBy(group).agg(F.min(value).alias(name)).select(F.bitwise_not(F.col(group)).alias("_other"), name)
-    return rows.join(least, F.bitwise_not(F.col(group)) == F.col("_other")).drop("_other")
+    least = rows.groupBy(group).agg(F.min(value).alias(name)).select(F.array(group).alias("_group"), name)
+    return rows.join(least, F.array(group) == F.col("_group")).drop("_group")
 
 
 def _clean(edges: DataFrame) -> DataFrame:
