@@ -3,8 +3,15 @@ that determine others."""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from math import prod
+from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,57 +66,133 @@ def spelling_variants(names: DataFrame, start: int = 50) -> DataFrame:
                          F.col("x.lines").alias("name_lines"), F.col("y.lines").alias("variant_lines"))
 
 
-def _exceptions(rows: DataFrame, sets: list[tuple[int, ...]], wanted: set[tuple[tuple[int, ...], int]]) -> dict:
+def _contradicting(determinant: np.ndarray, others: dict[int, np.ndarray]) -> dict[int, int]:
+    """For each other column, how many lines do not hold the value that is most frequent
+    among the lines with the same determinant. All values are small whole numbers."""
+    _, group, size = np.unique(determinant, return_inverse=True, return_counts=True)
+    shared = size[group] > 1
+    group, found = group[shared], {}
+    for column, values in others.items():
+        width = int(values.max(initial=0)) + 1
+        both = np.sort(group * width + values[shared])
+        runs = np.flatnonzero(np.diff(both, prepend=-1))
+        groups = np.flatnonzero(np.diff(both[runs] // width, prepend=-1))
+        most = np.maximum.reduceat(np.diff(runs, append=len(both)), groups).sum() if len(both) else 0
+        found[column] = len(both) - int(most)
+    return found
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[np.ndarray]:
+    """Sorted rows in blocks of ``least`` rows or more, none of which ends between rows that
+    are equal in their first two columns."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.column_stack([c.to_numpy() for c in batch.columns]))
+        size += batch.num_rows
+        if size >= least:
+            block = np.concatenate(held)
+            end = int(np.flatnonzero((block[:, :2] != block[-1, :2]).any(axis=1)).max(initial=-1)) + 1
+            if end:
+                yield block[:end]
+            held, size = [block[end:]], len(block) - end
+    if size:
+        yield np.concatenate(held)
+
+
+def _exceptions(cells: DataFrame, wanted: dict[tuple[int, ...], list[int]], frequent: dict[int, list[int]],
+                order: list[int], block: int) -> dict:
     """For each wanted (determinant, column), how many lines would have to go for it to hold.
 
-    ``rows`` has the hashed ``cells`` of each line and ``n``, the number of such lines. Each
-    set of columns is counted once, and every way to take one of its columns as the
-    determined one is read off these counts."""
-    listed = F.array(*[F.array(*[F.lit(m) for m in members]) for members in sets])
-    each = rows.select("n", "cells", F.posexplode(listed).alias("set", "members"))
-    values = F.transform("members", lambda m: F.get("cells", m))
-    counts = each.select("n", "set", values.alias("values")).groupBy("set", "values").agg(F.sum("n").alias("n"))
-    ways = [(i, at, members[:at] + members[at + 1:], column) for i, members in enumerate(sets) for at, column in enumerate(members)]
-    ways = [w for w in ways if w[2:] in wanted]
-    by_set = [F.array(*[F.lit(at) for i, at, *_ in ways if i == s]).cast("array<int>") for s in range(len(sets))]
-    one_out = counts.withColumn("at", F.explode(F.get(F.array(*by_set), F.col("set"))))
-    rest = F.filter("values", lambda _, i: i != F.col("at"))
-    kept = one_out.groupBy("set", "at", rest.alias("rest")).agg((F.sum("n") - F.max("n")).alias("exceptions"))
-    found = {(r["set"], r["at"]): r["exceptions"] for r in kept.groupBy("set", "at").agg(F.sum("exceptions").alias("exceptions")).collect()}
-    return {(determinant, column): found[i, at] for i, at, determinant, column in ways}
-
-
-def column_dependencies(lines: DataFrame, columns: list[str] | None = None, most_pct: int = 5) -> DataFrame:
+    Lines are dealt out by each column's value, but for ``frequent`` ones. All lines with one
+    value are then in one task, which counts every determinant that the column is part of. A
+    pair is counted where the column that comes first in ``order`` puts it, or the other one
+    if the first has a frequent value. Determinants of frequent values only are few, and are
+    counted by grouping."""
+    count, place = len(cells.columns), {c: i for i, c in enumerate(order)}
+    names, sets = cells.columns, list(wanted)
+    often = [F.col(c).isin(frequent.get(i, [])) for i, c in enumerate(names)]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = Counter()
+        for rows in _whole_groups(batches, block):
+            codes = [np.unique(rows[:, 2 + c], return_inverse=True)[1] for c in range(count)]
+            for by in np.unique(rows[:, 0]).tolist():
+                own = rows[:, 0] == by
+                for at, members in enumerate(sets):
+                    if by not in members:
+                        continue
+                    here, value = own, codes[by]
+                    for other in set(members) - {by}:
+                        if place[other] < place[by]:
+                            here = own & np.isin(rows[:, 2 + other], frequent.get(other, []))
+                        value = value * len(rows) + codes[other]
+                    if here.any():
+                        others = {c: codes[c][here] for c in wanted[members]}
+                        total.update({(at, c): n for c, n in _contradicting(value[here], others).items()})
+        keys = list(total)
+        yield pa.RecordBatch.from_pydict({"set": pa.array([k[0] for k in keys], pa.int32()), "column": pa.array(
+            [k[1] for k in keys], pa.int32()), "exceptions": pa.array([total[k] for k in keys], pa.int64())})
+
+    used = sorted({c for members in sets for c in members})
+    dealt = cells.select(F.explode(F.array_compact(F.array(*[
+        F.when(~often[c], F.struct(F.lit(c).cast("long").alias("by"), F.col(names[c]).alias("value"))) for c in used]))).alias("d"), *names)
+    parts = dealt.select("d.by", "d.value", *names).repartition("by", "value").sortWithinPartitions("by", "value").mapInArrow(
+        tally, "set int, column int, exceptions long")
+    common = [(at, members) for at, members in enumerate(sets) if all(frequent.get(c) for c in members)]
+    if common:
+        held = F.array_compact(F.array(*[
+            F.when(reduce(and_, [often[c] for c in members]), F.struct(
+                F.lit(at).alias("set"), F.array(*[F.col(names[c]) for c in members]).alias("held"),
+                F.array(*[F.struct(F.lit(c).alias("column"), F.col(names[c]).alias("value")) for c in wanted[members]]).alias("others")))
+            for at, members in common]))
+        each = cells.select(F.inline(held)).select("set", "held", F.inline("others"))
+        counts = each.groupBy("set", "held", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+        parts = parts.unionByName(counts.groupBy("set", "held", "column").agg((F.sum("n") - F.max("n")).alias("exceptions")).drop("held"))
+    found = parts.groupBy("set", "column").agg(F.sum("exceptions").alias("exceptions")).collect()
+    return {(sets[r["set"]], r["column"]): r["exceptions"] for r in found}
+
+
+def column_dependencies(lines: DataFrame, columns: list[str] | None = None, most_pct: int = 5,
+                        most_rows: int = 100_000) -> DataFrame:
     """Sets of one or two columns that determine another, up to ``most_pct`` percent of
     lines that contradict it. Nulls are values.
 
-    The search goes level by level. A pair is tried only for a column that neither of its
-    two determines. No set is tried that cannot reach the mark: each combination of its
-    values keeps one value of the other column, so it keeps at most as many lines as there
-    are combinations times the lines of the most frequent value. Values are compared by
-    64-bit hashes; what reaches Spark's driver is a number for each set tried.
+    No set is tried that cannot reach the mark: each combination of its values keeps one
+    value of the other column, so all keep at most the lines of as many of its most frequent
+    values as there are combinations. Nor is a pair tried for a column that one value nearly
+    fills, as any single column determines it. Values are compared by 64-bit hashes; what
+    reaches Spark's driver is a number for each set tried, how many values occur how often,
+    and the values on more than ``most_rows`` lines, or on one in 200 of a smaller table.
     """
-    work_root(lines.sparkSession)
     columns = sorted(columns or DEPENDENCY_COLUMNS)
-    cells = F.array(*[F.xxhash64(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))) for c in columns])
-    rows = lines.groupBy(cells.alias("cells")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    by_value = rows.select("n", F.posexplode("cells").alias("column", "value")).groupBy("column", "value").agg(F.sum("n").alias("n"))
-    single = {r["column"]: r for r in by_value.groupBy("column").agg(
-        F.count(F.lit(1)).alias("values"), F.max("n").alias("largest"), F.sum("n").alias("n")).collect()}
-    spark, found, total = lines.sparkSession, {}, single[0]["n"] if single else 0
-    for size in (1, 2) if total else ():
-        wanted = set()
-        for determinant in combinations(range(len(columns)), size):
-            combined = 1
-            for c in determinant:
-                combined *= single[c]["values"]
-            for column in set(range(len(columns))) - set(determinant):
-                minimal = not any(((c,), column) in found for c in determinant)
-                if minimal and 100 * min(combined * single[column]["largest"], total) >= (100 - most_pct) * total:
-                    wanted.add((determinant, column))
-        sets = sorted({tuple(sorted((*determinant, column))) for determinant, column in wanted})
-        if sets:
-            found |= {k: n for k, n in _exceptions(rows, sets, wanted).items() if 100 * n <= most_pct * total}
+    cells = lines.select(*[F.xxhash64(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))).alias(f"c{i}")
+                           for i, c in enumerate(columns)])
+    by_value = cells.select(F.posexplode(F.array(*cells.columns)).alias("column", "value")).groupBy("column", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    sizes = by_value.groupBy("column", "n").agg(F.count(F.lit(1)).alias("values")).orderBy("column", F.desc("n")).collect()
+    spark, found = lines.sparkSession, {}
+    total = sum(r["n"] * r["values"] for r in sizes if r["column"] == 0)
+    if total:
+        runs = {c: np.array([(r["values"], r["n"]) for r in sizes if r["column"] == c]) for c in range(len(columns))}
+        values = {c: int(run[:, 0].sum()) for c, run in runs.items()}
+
+        def reaches(keys: int, column: int) -> bool:
+            many, n = runs[column].T
+            taken = np.clip(keys - (many.cumsum() - many), 0, many)
+            return 100 * int((taken * n).sum()) >= (100 - most_pct) * total
+
+        wanted = {}
+        for members in (m for size in (1, 2) for m in combinations(range(len(columns)), size)):
+            others = [c for c in range(len(columns)) if c not in members and reaches(prod(values[m] for m in members), c)
+                      and (len(members) == 1 or not reaches(1, c))]
+            if others:
+                wanted[members] = others
+        limit, frequent = min(most_rows, max(total // 200, 1000)), {}
+        for r in by_value.where(F.col("n") > limit).collect():
+            frequent.setdefault(r["column"], []).append(r["value"])
+        order = sorted(values, key=lambda c: -values[c])
+        good = {k: n for k, n in _exceptions(cells, wanted, frequent, order, most_rows).items() if 100 * n <= most_pct * total}
+        found = {(m, c): n for (m, c), n in good.items() if len(m) == 1 or not any(((one,), c) in good for one in m)}
     named = [(", ".join(columns[c] for c in determinant), columns[column], n) for (determinant, column), n in sorted(found.items())]
     return spark.createDataFrame(named, "determinant string, determined string, exceptions long").withColumn(
         "error_pct", pct("exceptions", F.lit(total)))

@@ -63,3 +63,30 @@ def test_dependencies_by_hand(spark):
     assert found["city", "state"] == (1, "2.50") and found["city, day", "price"] == (0, "0.00")
     assert ("city", "price") not in found and ("day", "price") not in found and ("city, day", "state") not in found
     assert profiling.column_dependencies(lines.limit(0), ["city", "state"]).count() == 0
+
+
+@pytest.mark.parametrize("most_rows", [3, 40, 10_000])
+def test_dependencies_hold_whatever_values_are_frequent(spark, most_rows):
+    """Against counting by hand: rare and frequent values, nulls, repeated lines, and groups
+    that are cut where blocks of ``most_rows`` lines end. The values are made up."""
+    rng = random.Random(5)
+    rows = []
+    for _ in range(900):
+        a, b = min(int(rng.expovariate(0.1)), 60), rng.choice([None, None, "x", *"abcdefghij"])
+        c = None if a == 3 else a // 4 if rng.random() < 0.97 else rng.randrange(9)
+        rows.append((a, b, c, f"{a}{b}" if rng.random() < 0.98 else "odd", rng.randrange(400)))
+    columns = ["a", "b", "c", "d", "e"]
+    expected, single = {}, set()
+    for size in (1, 2):
+        for members in combinations(range(5), size):
+            for column in set(range(5)) - set(members):
+                held = {}
+                for row in rows:
+                    held.setdefault(tuple(row[m] for m in members), []).append(row[column])
+                wrong = sum(len(v) - max(map(v.count, v)) for v in held.values())
+                if 100 * wrong <= 5 * len(rows) and not any((m, column) in single for m in members):
+                    expected[", ".join(columns[m] for m in members), columns[column]] = wrong
+                    single |= {(members[0], column)} if size == 1 else set()
+    lines = spark.createDataFrame(rows, "a int, b string, c int, d string, e int").repartition(3)
+    found = profiling.column_dependencies(lines, columns, most_rows=most_rows).collect()
+    assert {(r.determinant, r.determined): r.exceptions for r in found} == expected and len(found) == len(expected) > 4
