@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import has_noise, is_blank, is_cancellation
+from mercato.functions.grouping import together
 from mercato.functions.ranking import exact_quantiles
 from mercato.sources.tables import INVOICE_CONTENT, ORDER_CONTENT
 
@@ -35,10 +36,10 @@ def blank_cells(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
 
 def duplicate_groups(df: DataFrame, keys: list[str], line_key: str, first_name: str) -> DataFrame:
     """Groups of rows equal in ``keys`` (nulls equal) that occur more than once, with
-    the smallest ``line_key`` and the row count. Partial aggregation runs before the
-    shuffle, so a heavily repeated row costs one partial row per task."""
+    the smallest ``line_key`` and the row count. Few rows have an equal, so they are
+    brought together before they are grouped."""
     return (
-        df.groupBy(*keys)
+        together(df, *keys).groupBy(*keys)
         .agg(F.min(line_key).alias(first_name), F.count(F.lit(1)).alias("cnt"))
         .where(F.col("cnt") > 1)
         .select(first_name, "cnt")

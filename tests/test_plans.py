@@ -58,3 +58,16 @@ def test_no_report_has_a_cross_product_or_python(spark, sf_small):
         if hits:
             flagged[name] = hits
     assert len(reports()) >= 100 and flagged == {}
+
+
+def _first_above_scan(df, column: str) -> str:
+    """The first step above the scan of ``column`` that groups rows or deals them out."""
+    above = _plan(df).split("FileScan")
+    at = next(i for i, part in enumerate(above) if i and column in part.split("]")[0])
+    return re.findall(r"HashAggregate|Exchange [a-z]+", "".join(above[:at]))[-1]
+
+
+def test_duplicates_are_brought_together_before_they_are_counted(spark, sf_small):
+    """Nearly all lines differ, so a reading task that groups its own holds them all."""
+    assert _first_above_scan(quality.duplicate_invoice_lines(spark, sf_small), "stock_code") == "Exchange hashpartitioning"
+    assert _first_above_scan(quality.duplicate_order_lines(spark, sf_small), "ship_mode") == "Exchange hashpartitioning"
