@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import MONEY, RATE, pct, percent_text, ratio
+from mercato.functions.grouping import together
 
 
 # --- return flags ---------------------------------------------------------------------
@@ -410,9 +411,9 @@ def return_rate_by_category(lines: DataFrame, returns: DataFrame,
     """Per category and per sub-category (null is a value): distinct orders with a line
     in it, how many of those were returned and their share, and the share of its gross
     sales that was returned. One scan: each flagged line is expanded to its
-    (dimension, value) keys. Lines are summed up by order first, so that orders are then
-    counted as rows."""
-    flagged = flag_returns(lines, returns)
+    (dimension, value) keys. The lines of an order are brought together and summed up first,
+    so that orders are then counted as rows."""
+    flagged = flag_returns(together(lines.select("order_id", "sales", *dimensions), "order_id"), returns)
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions])
     long = flagged.select(F.explode(pairs).alias("d"), "order_id", "sales", "is_returned").select(
         "d.dimension", "d.value", "order_id", "sales", "is_returned")

@@ -71,3 +71,7 @@ def test_duplicates_are_brought_together_before_they_are_counted(spark, sf_small
     """Nearly all lines differ, so a reading task that groups its own holds them all."""
     assert _first_above_scan(quality.duplicate_invoice_lines(spark, sf_small), "stock_code") == "Exchange hashpartitioning"
     assert _first_above_scan(quality.duplicate_order_lines(spark, sf_small), "ship_mode") == "Exchange hashpartitioning"
+
+
+def test_orders_are_brought_together_before_return_rates(spark, sf_small):
+    assert _first_above_scan(sales.return_rate_by_category(spark, sf_small), "sub_category") == "Exchange hashpartitioning"
