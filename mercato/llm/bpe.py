@@ -85,7 +85,7 @@ class Vocabulary:
     """Tokens as bytes, by id, with their merge ranks and perfect hash."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
+        self.ranks, self.no_rank = ranks, max(ranks.values(), default=0) + 1
         self.tokens = {i: token for token, i in ranks.items()}
         self.slot_of = PerfectHash(list(ranks))
         self.in_slot: list[bytes] = [b""] * len(ranks)
@@ -131,6 +131,25 @@ class Vocabulary:
             at = end[at]
         return ids
 
+    def count(self, piece: bytes) -> int:
+        """The number of tokens of one pre-token. In a short one, looking through all pairs
+        for the next merge is faster than a heap."""
+        ranks, size = self.ranks, len(piece)
+        if piece in ranks:
+            return 1
+        if size > 40:
+            return len(self.merge(piece))
+        rank_of, none = ranks.get, self.no_rank
+        starts, pairs = list(range(size + 1)), [rank_of(piece[i:i + 2], none) for i in range(size - 1)]
+        while pairs and (lowest := min(pairs)) < none:
+            i = pairs.index(lowest)
+            del pairs[i], starts[i + 1]
+            if i < len(pairs):
+                pairs[i] = rank_of(piece[starts[i]:starts[i + 2]], none)
+            if i:
+                pairs[i - 1] = rank_of(piece[starts[i - 1]:starts[i + 1]], none)
+        return len(starts) - 1
+
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes of a row of ids; raises ``KeyError`` for an id that is no token."""
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -172,26 +191,26 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     return _for_texts(docs, vocabulary, text, "ids array<int>", arrays)
 
 
-class TokenCounter:
+class TokenCounter(dict):
     """Counts tokens and remembers the number for a bounded number of pre-tokens. A Python
     worker keeps what is broadcast, and so what it has learnt, from task to task."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.encoder, self.known = Encoder(vocabulary), {}
+        self.encoder = Encoder(vocabulary)
+
+    def __reduce__(self) -> tuple:
+        return TokenCounter, (self.encoder.vocabulary,)
+
+    def __missing__(self, piece: str) -> int:
+        number = self.encoder.vocabulary.count(piece.encode("utf-8", "replace"))
+        if len(piece) <= 40:
+            self[piece] = number
+        return number
 
     def count(self, text: str | None) -> int:
-        pieces, known = self.encoder.pieces(text), self.known
-        try:
-            return sum(map(known.__getitem__, pieces))
-        except KeyError:
-            if len(known) > COUNTED:
-                known.clear()
-            for piece in set(pieces).difference(known):
-                known[piece] = len(self.encoder.vocabulary.encode_piece(piece.encode("utf-8", "replace")))
-            total = sum(map(known.__getitem__, pieces))
-            for piece in [p for p in set(pieces) if len(p) > 40]:
-                del known[piece]
-            return total
+        if len(self) > COUNTED:
+            self.clear()
+        return sum(map(self.__getitem__, self.encoder.pieces(text)))
 
 
 def count_tokens(text: Column, vocabulary: Vocabulary) -> Column:

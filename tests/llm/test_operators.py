@@ -305,3 +305,12 @@ def test_columns_with_the_names_of_helpers_stay(spark, docs, tmp_path):
     assert quality_rules.keep_good(more).columns == more.columns
     for found in (quality_rules.judge(more), mixing.mix(more), mixing.take_copies(mixing.mix(more)), read):
         assert {tuple(r) for r in found.select(*names).distinct().collect()} == {tuple(names)}
+
+
+def test_counted_tokens_equal_the_merged_ones():
+    """Short and long pre-tokens of made-up letters; overlapping merges of equal rank too."""
+    ranks = {bytes([i]): i for i in range(256)} | {t: 256 + i for i, t in enumerate([b"aa", b"ab", b"aab", b"ba", b"bab", b"aaaa"])}
+    vocabulary, rng = bpe.Vocabulary(ranks), random.Random(3)
+    for size in [*range(1, 45)] * 10:
+        piece = "".join(rng.choice("aab") for _ in range(size)).encode()
+        assert vocabulary.count(piece) == len(vocabulary.encode_piece(piece))
